@@ -50,3 +50,18 @@ def has_no_null(a) -> Column:
     """True when the array itself and all its elements are non-null."""
     arr = col_of(a)
     return arr.isNotNull() & F.forall(arr, lambda x: x.isNotNull())
+
+
+def _double_sql(v: float) -> str:
+    return f"CAST('{float(v)!r}' AS DOUBLE)"
+
+
+def const_vector(values: Sequence[float]) -> Column:
+    """A constant ``array<double>`` built from one SQL expression (one call, exact values)."""
+    return F.expr("CAST(array(" + ", ".join(_double_sql(v) for v in values) + ") AS array<double>)")
+
+
+def const_matrix(rows: Sequence[Sequence[float]]) -> Column:
+    """A constant ``array<array<double>>``; folded by the optimizer into one literal."""
+    inner = ", ".join("array(" + ", ".join(_double_sql(v) for v in r) + ")" for r in rows)
+    return F.expr(f"CAST(array({inner}) AS array<array<double>>)")

@@ -16,21 +16,30 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators.text import LANGUAGES
+from kestrel.session import adaptive_off
 
 Centre = tuple[int, int]
 
 
+def centres_literal(centres: Sequence[Centre]) -> F.Column:
+    """Centres as one constant ``array<struct<cx, cy>>``.
+
+    The optimizer folds it into a single literal held by reference, so the generated code
+    is the same for every set of centres and is compiled once for the whole iteration.
+    """
+    items = ", ".join(f"named_struct('cx', {int(cx)}L, 'cy', {int(cy)}L)" for cx, cy in centres)
+    return F.expr(f"array({items})")
+
+
 def nearest_center(x: F.Column, y: F.Column, centres: Sequence[Centre]) -> F.Column:
     """Struct (distance, center) of the nearest centre; the lowest index wins ties."""
     x, y = x.cast("long"), y.cast("long")
-    cands = [
-        F.struct(
-            ((x - F.lit(int(cx))) * (x - F.lit(int(cx))) + (y - F.lit(int(cy))) * (y - F.lit(int(cy)))).alias("distance"),
-            F.lit(i).alias("center"),
-        )
-        for i, (cx, cy) in enumerate(centres)
-    ]
-    return F.array_min(F.array(*cands))
+
+    def cand(c, i):
+        dx, dy = x - c["cx"], y - c["cy"]
+        return F.struct((dx * dx + dy * dy).alias("distance"), i.alias("center"))
+
+    return F.array_min(F.transform(centres_literal(centres), cand))
 
 
 def collapse(points: DataFrame) -> DataFrame:
@@ -89,15 +98,16 @@ def integer_kmeans(points: DataFrame, centres: Sequence[Centre], max_steps: int
     """Repeat steps until the total squared shift is below ``eta`` or ``max_steps`` pass."""
     weighted = collapse(points).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        current = [tuple(map(int, c)) for c in centres]
-        steps, converged = 0, False
-        while steps < max_steps:
-            res = kmeans_step(weighted, current)
-            steps += 1
-            current = res.centres
-            if sum(res.shifts) < eta:
-                converged = True
-                break
+        with adaptive_off(points.sparkSession):
+            current = [tuple(map(int, c)) for c in centres]
+            steps, converged = 0, False
+            while steps < max_steps:
+                res = kmeans_step(weighted, current)
+                steps += 1
+                current = res.centres
+                if sum(res.shifts) < eta:
+                    converged = True
+                    break
         return KMeansRun(current, steps, converged)
     finally:
         weighted.unpersist()

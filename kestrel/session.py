@@ -59,3 +59,25 @@ def work_dir(spark: SparkSession, name: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Path of a named Parquet table inside a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")
+
+
+class adaptive_off:
+    """Turn adaptive execution off inside an iteration over tiny per-step aggregates.
+
+    Each step of such a loop aggregates to model-sized state (k centres, d x d sums); its
+    plan cannot improve at run time, while re-planning every stage costs more than the step.
+    The previous setting is restored on exit.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.prev: str | None = None
+
+    def __enter__(self):
+        self.prev = self.spark.conf.get("spark.sql.adaptive.enabled", "true")
+        self.spark.conf.set("spark.sql.adaptive.enabled", "false")
+        return self
+
+    def __exit__(self, *exc):
+        self.spark.conf.set("spark.sql.adaptive.enabled", self.prev or "true")
+        return False

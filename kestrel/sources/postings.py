@@ -40,9 +40,13 @@ def _optional_ok(raw: F.Column, value: F.Column) -> F.Column:
     return (raw == F.lit("")) | value.isNotNull()
 
 
-def parse_fields(line: F.Column) -> F.Column:
-    """A struct of the six typed fields plus ``ok``, computed from one line."""
-    fields = F.split(F.regexp_replace(line, ",+$", ""), ",", -1)
+def split_fields(line: F.Column) -> F.Column:
+    """Fields of a line, with trailing empty fields dropped."""
+    return F.split(F.regexp_replace(line, ",+$", ""), ",", -1)
+
+
+def parse_fields(fields: F.Column) -> F.Column:
+    """A struct of the six typed fields plus ``ok``, computed from a line's field array."""
     n = F.size(fields)
     f = [F.get(fields, k) for k in range(6)]
     ptype, pid, acc, par, score = (
@@ -61,7 +65,7 @@ def parse_fields(line: F.Column) -> F.Column:
         & _optional_ok(f[3], par)
     )
     return F.struct(
-        ok.alias("ok"),
+        F.coalesce(ok, F.lit(False)).alias("ok"),
         ptype.alias("posting_type"),
         pid.alias("id"),
         acc.alias("accepted_answer"),
@@ -72,10 +76,15 @@ def parse_fields(line: F.Column) -> F.Column:
 
 
 def parse_postings(lines: DataFrame, line_col: str = "line") -> tuple[DataFrame, DataFrame]:
-    """(distinct typed postings, quarantined raw lines)."""
-    parsed = lines.select(F.col(line_col).alias("line"), parse_fields(F.col(line_col)).alias("p"))
-    good = parsed.where(F.coalesce(F.col("p.ok"), F.lit(False))).select(
-        *[F.col(f"p.{c}").alias(c) for c in POSTING_SCHEMA.names]
+    """(distinct typed postings, quarantined raw lines).
+
+    The field array and the typed struct are separate projections, so each line is split
+    once and every field is parsed once.
+    """
+    parsed = (
+        lines.select(F.col(line_col).alias("line"), split_fields(F.col(line_col)).alias("_f"))
+        .select("line", parse_fields(F.col("_f")).alias("p"))
     )
-    bad = parsed.where(~F.coalesce(F.col("p.ok"), F.lit(False))).select("line")
+    good = parsed.where(F.col("p.ok")).select(*[F.col(f"p.{c}").alias(c) for c in POSTING_SCHEMA.names])
+    bad = parsed.where(~F.col("p.ok")).select("line")
     return good.distinct(), bad
