@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.vectors import as_vector
+from kestrel.operators import clustering, metrics, selection
 from kestrel.operators import features as feat
-from kestrel.operators import selection
+from kestrel.operators import neighbors as nb
+from kestrel.session import work_dir
 from kestrel.sources.tables import FLOWER_FEATURES, labelled_flowers, measured_flowers
 
 
@@ -100,3 +102,163 @@ r AS (SELECT split, flower_id,
 o AS (SELECT split, flower_id, CASE WHEN rk < ceil(0.2 * n) THEN 'test' WHEN rk < ceil(0.2 * n) + floor(0.5 * n) THEN 'train' END AS role FROM r)
 SELECT CAST(split AS INTEGER) AS split, flower_id, role FROM o WHERE role IS NOT NULL
 """
+
+
+def _knn_parts(spark: SparkSession, data_dir: str):
+    df = split_flowers(spark, data_dir).persist()
+    return df.where(F.col("split") == "test"), df.where(F.col("split") == "train")
+
+
+def knn_neighbours(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """For every test flower, its k nearest training flowers in (distance, id) order."""
+    test, train = _knn_parts(spark, data_dir)
+    return nb.knn_join(test, train, k, 4, "flower_id", "flower_id").select(
+        "query_id", "rank", "neighbour_id", "distance"
+    )
+
+
+def _classified(spark: SparkSession, data_dir: str, k: int) -> DataFrame:
+    test, train = _knn_parts(spark, data_dir)
+    neigh = nb.knn_join(test, train, k, 4, "flower_id", "flower_id", carry=["species"])
+    pred = nb.vote(neigh, "species", k)
+    return pred.join(test.select(F.col("flower_id").alias("query_id"), "species"), "query_id")
+
+
+def knn_classify(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """(flower_id, predicted, vote_share): majority species of the 3 nearest training flowers."""
+    return _classified(spark, data_dir, k).select(F.col("query_id").alias("flower_id"), "predicted", "vote_share")
+
+
+def classifier_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(n_test, accuracy) of the three-neighbour species predictions."""
+    return metrics.accuracy(_classified(spark, data_dir, 3), "species", "predicted")
+
+
+def flower_knn_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole first-notebook job: vectors, split, one-neighbour predictions, test accuracy, written."""
+    out = work_dir(spark, "flower_knn_job")
+    split_flowers(spark, data_dir).select("flower_id", "split").write.parquet(f"{out}/split")
+    pred = _classified(spark, data_dir, 1)
+    pred.select(F.col("query_id").alias("flower_id"), "predicted", "species").write.parquet(f"{out}/predictions")
+    acc = metrics.accuracy(spark.read.parquet(f"{out}/predictions"), "species", "predicted")
+    acc.write.parquet(f"{out}/accuracy")
+    return spark.read.parquet(f"{out}/accuracy")
+
+
+def _petal_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    return (
+        split_flowers(spark, data_dir)
+        .where(F.col("split") == "train")
+        .select("flower_id", "species", F.array("petal_length", "petal_width").alias("features"))
+    )
+
+
+def decision_grid(spark: SparkSession, data_dir: str, steps: int = 100) -> DataFrame:
+    """One-neighbour species prediction on a steps x steps grid over the petal measurements."""
+    train = _petal_train(spark, data_dir).persist()
+    b = train.select(F.col("features")[0].alias("x"), F.col("features")[1].alias("y")).agg(
+        F.min("x").alias("x0"), F.max("x").alias("x1"), F.min("y").alias("y0"), F.max("y").alias("y1")
+    ).collect()[0]
+    pooled = train.select(F.explode("features").alias("v")).agg(F.stddev_pop("v")).collect()[0][0]
+    eps = pooled / 2.0
+    x_lo, x_hi, y_lo, y_hi = b["x0"] - eps, b["x1"] + eps, b["y0"] - eps, b["y1"] + eps
+    pts = spark.range(steps * steps).select(
+        (F.col("id") / steps).cast("int").alias("gx"), (F.col("id") % steps).cast("int").alias("gy"), F.col("id")
+    )
+    last = float(steps - 1)
+    pts = pts.select(
+        "id", "gx", "gy",
+        (F.lit(x_lo) + F.col("gx") * F.lit((x_hi - x_lo)) / F.lit(last)).alias("x"),
+        (F.lit(y_lo) + F.col("gy") * F.lit((y_hi - y_lo)) / F.lit(last)).alias("y"),
+    ).withColumn("features", F.array("x", "y"))
+    neigh = nb.knn_join(pts, train, 1, 2, "id", "flower_id", carry=["species"])
+    return pts.join(neigh.select(F.col("query_id").alias("id"), F.col("species").alias("predicted")), "id").select(
+        "gx", "gy", "x", "y", "predicted"
+    )
+
+
+def grid_borders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grid cells with an edge neighbour of a different predicted species."""
+    return metrics.grid_borders(decision_grid(spark, data_dir))
+
+
+def kernel_density(spark: SparkSession, data_dir: str, bandwidth: float = 0.5) -> DataFrame:
+    """Log Gaussian kernel density of each species' training flowers at every test flower."""
+    df = split_flowers(spark, data_dir).select(
+        "flower_id", "species", "split", F.array("petal_length", "petal_width").alias("features")
+    ).persist()
+    test, train = df.where(F.col("split") == "test"), df.where(F.col("split") == "train")
+    return clustering.kernel_density(test, train, "flower_id", "species", 2, bandwidth).select(
+        "flower_id", "species", "log_density"
+    )
+
+
+_KNN_BASE = f"""
+f AS (SELECT *, [sepal_length, sepal_width, petal_length, petal_width] AS v FROM flowers WHERE {_LABELLED}),
+r AS (SELECT *, row_number() OVER (ORDER BY md5('0:' || flower_id::VARCHAR), flower_id) - 1 AS rk, count(*) OVER () AS n FROM f),
+te AS (SELECT * FROM r WHERE rk < ceil(n / 4)),
+tr AS (SELECT * FROM r WHERE rk >= ceil(n / 4)),
+d AS (
+  SELECT te.flower_id AS query_id, tr.flower_id AS neighbour_id, tr.species AS nspecies, te.species AS species,
+         round(sqrt((te.v[1] - tr.v[1]) * (te.v[1] - tr.v[1]) + (te.v[2] - tr.v[2]) * (te.v[2] - tr.v[2])
+                    + (te.v[3] - tr.v[3]) * (te.v[3] - tr.v[3]) + (te.v[4] - tr.v[4]) * (te.v[4] - tr.v[4])), 9) AS distance
+  FROM te, tr
+),
+nn AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY distance, neighbour_id) AS rank FROM d)
+"""
+
+KNN_NEIGHBOURS_SQL = f"""
+WITH {_KNN_BASE}
+SELECT query_id, CAST(rank AS INTEGER) AS rank, neighbour_id, distance FROM nn WHERE rank <= 3
+"""
+
+_KNN_VOTES = f"""
+WITH {_KNN_BASE},
+v AS (SELECT query_id, species, nspecies, count(*) AS votes FROM nn WHERE rank <= {{k}} GROUP BY ALL),
+p AS (SELECT query_id, species, nspecies AS predicted, votes,
+             row_number() OVER (PARTITION BY query_id ORDER BY votes DESC, nspecies) AS o FROM v)
+"""
+
+KNN_CLASSIFY_SQL = _KNN_VOTES.format(k=3) + "SELECT query_id AS flower_id, predicted, votes / 3 AS vote_share FROM p WHERE o = 1"
+
+CLASSIFIER_ACCURACY_SQL = _KNN_VOTES.format(k=3) + """
+SELECT CAST(count(*) AS BIGINT) AS n_test, avg(CASE WHEN predicted = species THEN 1.0 ELSE 0.0 END) AS accuracy FROM p WHERE o = 1
+"""
+
+FLOWER_KNN_JOB_SQL = _KNN_VOTES.format(k=1) + """
+SELECT CAST(count(*) AS BIGINT) AS n_test, avg(CASE WHEN predicted = species THEN 1.0 ELSE 0.0 END) AS accuracy FROM p WHERE o = 1
+"""
+
+_GRID_BASE = f"""
+f AS (SELECT * FROM flowers WHERE {_LABELLED}),
+r AS (SELECT *, row_number() OVER (ORDER BY md5('0:' || flower_id::VARCHAR), flower_id) - 1 AS rk, count(*) OVER () AS n FROM f),
+tr AS (SELECT flower_id, species, petal_length AS px, petal_width AS py FROM r WHERE rk >= ceil(n / 4)),
+e AS (SELECT stddev_pop(v) / 2 AS eps FROM (SELECT px AS v FROM tr UNION ALL SELECT py FROM tr) u),
+b AS (SELECT min(px) - eps AS x0, max(px) + eps AS x1, min(py) - eps AS y0, max(py) + eps AS y1 FROM tr, e GROUP BY eps),
+g AS (SELECT CAST(gx.i AS INTEGER) AS gx, CAST(gy.i AS INTEGER) AS gy, x0 + gx.i * (x1 - x0) / 99 AS x, y0 + gy.i * (y1 - y0) / 99 AS y
+      FROM b, range(100) gx(i), range(100) gy(i)),
+d AS (SELECT g.gx, g.gy, g.x, g.y, tr.species,
+             row_number() OVER (PARTITION BY g.gx, g.gy ORDER BY round(sqrt((g.x - tr.px) * (g.x - tr.px) + (g.y - tr.py) * (g.y - tr.py)), 9), tr.flower_id) AS o
+      FROM g, tr),
+p AS (SELECT gx, gy, x, y, species AS predicted FROM d WHERE o = 1)
+"""
+
+DECISION_GRID_SQL = f"WITH {_GRID_BASE} SELECT gx, gy, x, y, predicted FROM p"
+
+GRID_BORDERS_SQL = f"""
+WITH {_GRID_BASE}
+SELECT a.gx, a.gy, a.predicted FROM p a
+WHERE EXISTS (SELECT 1 FROM p b WHERE abs(a.gx - b.gx) + abs(a.gy - b.gy) = 1 AND a.predicted <> b.predicted)
+"""
+
+KERNEL_DENSITY_SQL = f"""
+WITH f AS (SELECT * FROM flowers WHERE {_LABELLED}),
+r AS (SELECT *, row_number() OVER (ORDER BY md5('0:' || flower_id::VARCHAR), flower_id) - 1 AS rk, count(*) OVER () AS n FROM f),
+te AS (SELECT * FROM r WHERE rk < ceil(n / 4)),
+tr AS (SELECT * FROM r WHERE rk >= ceil(n / 4)),
+e AS (SELECT te.flower_id, tr.species,
+             -((te.petal_length - tr.petal_length) ^ 2 + (te.petal_width - tr.petal_width) ^ 2) / (2 * 0.25) AS z FROM te, tr),
+m AS (SELECT flower_id, species, max(z) AS mz, count(*) AS k, sum(0) AS s0 FROM e GROUP BY ALL)
+SELECT e.flower_id, e.species, m.mz + ln(sum(exp(e.z - m.mz))) - ln(m.k) - ln(2 * pi() * 0.25) AS log_density
+FROM e JOIN m USING (flower_id, species) GROUP BY e.flower_id, e.species, m.mz, m.k
+"""
