@@ -94,11 +94,11 @@ def _cube(df: DataFrame, grid: Grid, level: int, radius_cells: F.Column | None =
     """Explode each row into the cells around its own at ``level``: ``_key`` = cell + offset."""
     out = df.withColumn("_cell", grid.cell("_qv", level))
     r = radius_cells if radius_cells is not None else F.lit(1)
-    out = out.withColumn("_R", r)
+    out = out.withColumn("_ring", r)
     for i in range(len(grid.dims)):
-        out = out.withColumn(f"_o{i}", F.explode(F.sequence(-F.col("_R"), F.col("_R"))))
+        out = out.withColumn(f"_o{i}", F.explode(F.sequence(-F.col("_ring"), F.col("_ring"))))
     key = F.array(*[F.get(F.col("_cell"), i) + F.col(f"_o{i}") for i in range(len(grid.dims))])
-    return out.withColumn("_key", key).drop(*[f"_o{i}" for i in range(len(grid.dims))], "_cell", "_R")
+    return out.withColumn("_key", key).drop(*[f"_o{i}" for i in range(len(grid.dims))], "_cell", "_ring")
 
 
 def _outside_box(grid: Grid, level: int) -> F.Column:
