@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from kestrel.functions import linalg
+from kestrel.operators import decomposition, metrics, models, selection
 from kestrel.operators import features as feat
-from kestrel.operators import selection
+from kestrel.operators import neighbors as nb
+from kestrel.session import work_dir
 from kestrel.sources.tables import BIOPSY_DIM, biopsies
 
 _OUT = ["biopsy_id", "features", "diagnosis"]
@@ -111,3 +116,219 @@ SELECT biopsy_id, diagnosis,
        CAST(CASE WHEN rk < rm * (q + 1) THEN rk // (q + 1) ELSE rm + (rk - rm * (q + 1)) // greatest(q, 1) END AS INTEGER) AS fold
 FROM q
 """
+
+
+def _standardised_parts(spark: SparkSession, data_dir: str):
+    """(train, test) with features standardised by the training rows' means and deviations."""
+    df = split_biopsies(spark, data_dir).persist()
+    train = df.where(F.col("split") == "train")
+    st = feat._stats_arrays(train, "features")
+    sd = np.where(st["sd"] == 0, 1.0, st["sd"])
+    scaled = feat.apply_affine(df, st["mean"], sd)
+    return scaled.where(F.col("split") == "train"), scaled.where(F.col("split") == "test")
+
+
+def _logistic(spark: SparkSession, data_dir: str):
+    train, test = _standardised_parts(spark, data_dir)
+    w, b = models.logistic(train, "features", "diagnosis", C=1.0)
+    return w, b, models.margins(test, "features", w, b)
+
+
+def logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Margin, probability and class for test biopsies; the fitted model is written as a table."""
+    w, b, scored = _logistic(spark, data_dir)
+    out = work_dir(spark, "logistic_fit")
+    spark.createDataFrame([(w.tolist(), b)], "weights array<double>, intercept double").write.parquet(f"{out}/model")
+    return scored.select("biopsy_id", "margin", "probability", "predicted")
+
+
+def threshold_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts of the logistic model at margin thresholds 0 and -0.8 and probability 0.5."""
+    _, _, scored = _logistic(spark, data_dir)
+    rules = [("margin", "margin", 0.0), ("margin", "margin", -0.8), ("probability", "probability", 0.5)]
+    return metrics.threshold_counts(scored, "diagnosis", rules)
+
+
+def linear_svm_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linear SVM weights and intercept for C = 0.01, 1 and 100 on standardised training rows."""
+    train, _ = _standardised_parts(spark, data_dir)
+    train = train.persist()
+    rows = []
+    for C in SVM_C:
+        w, b = models.linear_svm(train, "features", "diagnosis", C)
+        rows.append((C, w.tolist(), b))
+    return spark.createDataFrame(rows, "C double, weights array<double>, intercept double")
+
+
+def _knn_parts(spark: SparkSession, data_dir: str):
+    df = split_biopsies(spark, data_dir).persist()
+    return df.where(F.col("split") == "test"), df.where(F.col("split") == "train")
+
+
+def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(actual, predicted, n) for the three-neighbour classifier on the test biopsies."""
+    test, train = _knn_parts(spark, data_dir)
+    neigh = nb.knn_join(test, train, 3, BIOPSY_DIM, "biopsy_id", "biopsy_id", carry=["diagnosis"])
+    pred = nb.vote(neigh, "diagnosis", 3)
+    actual = test.select(F.col("biopsy_id").alias("query_id"), F.col("diagnosis").alias("actual"))
+    return metrics.confusion(pred.join(actual, "query_id"), "actual", "predicted")
+
+
+def _curve(neigh: DataFrame, truth: DataFrame, max_k: int) -> DataFrame:
+    votes = nb.cumulative_binary_votes(neigh, "diagnosis", max_k)
+    return votes.join(truth, "query_id").groupBy("k").agg(
+        F.avg((F.col("predicted") == F.col("actual")).cast("double")).alias("acc")
+    )
+
+
+def knn_validation_curve(spark: SparkSession, data_dir: str, max_k: int = 10) -> DataFrame:
+    """Training (self included) and test accuracy of k-NN diagnosis for k = 1..10."""
+    test, train = _knn_parts(spark, data_dir)
+    grid = nb.fit_grid(train, "features", BIOPSY_DIM, max_k)
+    truth_tr = train.select(F.col("biopsy_id").alias("query_id"), F.col("diagnosis").alias("actual"))
+    truth_te = test.select(F.col("biopsy_id").alias("query_id"), F.col("diagnosis").alias("actual"))
+    n_tr = nb.knn_join(train, train, max_k, BIOPSY_DIM, "biopsy_id", "biopsy_id", carry=["diagnosis"], grid=grid)
+    n_te = nb.knn_join(test, train, max_k, BIOPSY_DIM, "biopsy_id", "biopsy_id", carry=["diagnosis"], grid=grid)
+    tr = _curve(n_tr, truth_tr, max_k).withColumnRenamed("acc", "train_accuracy")
+    te = _curve(n_te, truth_te, max_k).withColumnRenamed("acc", "test_accuracy")
+    return tr.join(te, "k").select(F.col("k").cast("int"), "train_accuracy", "test_accuracy")
+
+
+def knn_grid_search(spark: SparkSession, data_dir: str, max_k: int = 10, n_folds: int = 5) -> DataFrame:
+    """Five-fold stratified CV of k = 1..10 on the training part, best k, refit test accuracy."""
+    test, train = _knn_parts(spark, data_dir)
+    folded = selection.kfold(train, "biopsy_id", n_folds, 0, group=["diagnosis"]).persist()
+    queries = folded.select("biopsy_id", "features", F.col("fold").alias("part"))
+    # Each training row serves every fold other than its own.
+    pool = folded.select(
+        "biopsy_id", "features", "diagnosis",
+        F.explode(F.filter(F.sequence(F.lit(0), F.lit(n_folds - 1)), lambda f: f != F.col("fold"))).alias("part"),
+    )
+    neigh = nb.knn_join(queries, pool, max_k, BIOPSY_DIM, "biopsy_id", "biopsy_id", part="part", carry=["diagnosis"])
+    votes = nb.cumulative_binary_votes(neigh, "diagnosis", max_k)
+    truth = folded.select(F.col("biopsy_id").alias("query_id"), F.col("diagnosis").alias("actual"), "fold")
+    per_fold = votes.join(truth, "query_id").groupBy("k", "fold").agg(
+        F.avg((F.col("predicted") == F.col("actual")).cast("double")).alias("acc")
+    )
+    cv = {r["k"]: r["m"] for r in per_fold.groupBy("k").agg(F.avg("acc").alias("m")).collect()}
+    best = min(cv, key=lambda k: (-cv[k], k))
+    n_te = nb.knn_join(test, train, best, BIOPSY_DIM, "biopsy_id", "biopsy_id", carry=["diagnosis"])
+    truth_te = test.select(F.col("biopsy_id").alias("query_id"), F.col("diagnosis").alias("actual"))
+    te = _curve(n_te, truth_te, best).where(F.col("k") == best).collect()[0]["acc"]
+    rows = [(k, float(cv[k]), k == best, float(te) if k == best else None) for k in sorted(cv)]
+    return spark.createDataFrame(rows, "k int, mean_cv_accuracy double, best boolean, test_accuracy double")
+
+
+def _pca(spark: SparkSession, data_dir: str, ddof: int):
+    scaled = feat.standard_scale(biopsies(spark, data_dir)).persist()
+    model = decomposition.fit_pca(scaled, "features", BIOPSY_DIM, 2, ddof=ddof)
+    return scaled, model
+
+
+def pca_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores on the first two principal components of the standardised features."""
+    scaled, model = _pca(spark, data_dir, 0)
+    out = work_dir(spark, "pca_scores")
+    spark.createDataFrame(
+        [(i, model.components[i].tolist(), float(model.variances[i])) for i in range(len(model.components))],
+        "component int, loadings array<double>, variance double",
+    ).write.parquet(f"{out}/model")
+    return decomposition.project(scaled, "features", model, ["pc1", "pc2"]).select("biopsy_id", "pc1", "pc2")
+
+
+def pca_whiten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two-component scores divided by their sample deviations (unit variance)."""
+    scaled, model = _pca(spark, data_dir, 1)
+    sd = np.sqrt(model.variances)
+    scores = decomposition.project(scaled, "features", model, ["pc1", "pc2"])
+    return scores.select("biopsy_id", (F.col("pc1") / F.lit(sd[0])).alias("pc1"), (F.col("pc2") / F.lit(sd[1])).alias("pc2"))
+
+
+def rbf_svm_approx(spark: SparkSession, data_dir: str, C: float = 1.0, n_features: int = 256) -> DataFrame:
+    """Gaussian-kernel SVM approximated by random Fourier features and a linear SVM.
+
+    Features are standardised on the training part; gamma is 1 / d (the inverse feature count
+    times the unit variance of standardised data). Returns every biopsy with its part, margin,
+    predicted diagnosis, and whether it is a support row (training row with s * margin <= 1).
+    """
+    train, test = _standardised_parts(spark, data_dir)
+    both = train.unionByName(test)
+    mapped = models.random_fourier(both, "features", BIOPSY_DIM, 1.0 / BIOPSY_DIM, n_features).persist()
+    w, b = models.linear_svm(mapped.where(F.col("split") == "train"), "features", "diagnosis", C)
+    scored = models.margins(mapped, "features", w, b)
+    s = F.when(F.col("diagnosis") == 1, F.lit(1.0)).otherwise(F.lit(-1.0))
+    return scored.select(
+        "biopsy_id", "split", "margin", "predicted",
+        ((F.col("split") == "train") & (s * F.col("margin") <= 1.0)).alias("support"),
+    )
+
+
+def svm_grid_search(spark: SparkSession, data_dir: str, n_folds: int = 5, n_features: int = 128) -> DataFrame:
+    """Grid search of a Gaussian-kernel classifier over C and gamma with five stratified folds.
+
+    The kernel is approximated by random Fourier features and the classifier is the
+    least-squares SVM (squared slack, C per row), whose fits for every fold and C come from one
+    pass of per-fold moments per gamma. Returns one row per (C, gamma) with the mean CV
+    accuracy, the best setting marked, and the refit model's test accuracy on that row.
+    """
+    train, test = _standardised_parts(spark, data_dir)
+    folded = selection.kfold(train, "biopsy_id", n_folds, 0, group=["diagnosis"])
+    both = folded.unionByName(test.withColumn("fold", F.lit(-1))).withColumn(
+        "_y", F.when(F.col("diagnosis") == 1, F.lit(1.0)).otherwise(F.lit(-1.0))
+    )
+    rows = []
+    best = None
+    for gamma in GRID:
+        mapped = models.random_fourier(both, "features", BIOPSY_DIM, gamma, n_features).persist()
+        per = {k[0]: m for k, m in linalg.moments(mapped, "features", n_features, "_y", ["fold"]).items()}
+        folds = [f for f in per if f >= 0]
+        models_by = {}
+        for C in GRID:
+            for f in folds:
+                tm = _sum([per[g] for g in folds if g != f])
+                models_by[(C, f)] = linalg.ridge_solve(tm, 1.0 / C)
+            models_by[(C, "all")] = linalg.ridge_solve(_sum([per[g] for g in folds]), 1.0 / C)
+        acc = models.grid_accuracy(mapped, "features", "_y", "fold", models_by, GRID, folds)
+        for C in GRID:
+            cv = float(np.mean([acc[(C, f)] for f in folds]))
+            rows.append([C, gamma, cv, False, acc[(C, "test")]])
+            if best is None or cv > best[0]:
+                best = (cv, len(rows) - 1)
+        mapped.unpersist()
+    for i, r in enumerate(rows):
+        r[3] = i == best[1]
+        r[4] = r[4] if i == best[1] else None
+    return spark.createDataFrame([tuple(r) for r in rows], "C double, gamma double, mean_cv_accuracy double, best boolean, test_accuracy double")
+
+
+def _sum(ms):
+    out = ms[0]
+    for m in ms[1:]:
+        out = out + m
+    return out
+
+
+# Regularisation strengths of the linear SVMs, and the C / gamma values of the kernel grid.
+SVM_C = [0.01, 1.0, 100.0]
+GRID = [0.001, 0.01, 0.1, 1.0, 10.0, 100.0]
+
+_KNN_BIOPSY = f"""
+b AS {_DISTINCT},
+r AS (SELECT *, row_number() OVER (PARTITION BY diagnosis ORDER BY md5('66:' || biopsy_id::VARCHAR), biopsy_id) - 1 AS rk,
+             count(*) OVER (PARTITION BY diagnosis) AS n FROM b),
+te AS (SELECT * FROM r WHERE rk < ceil(n / 4)),
+tr AS (SELECT * FROM r WHERE rk >= ceil(n / 4)),
+d AS (SELECT te.biopsy_id, te.diagnosis AS actual, tr.diagnosis,
+             row_number() OVER (PARTITION BY te.biopsy_id ORDER BY round(sqrt(list_sum(list_transform(list_zip(te.features, tr.features), p -> (p[1] - p[2]) * (p[1] - p[2])))), 9), tr.biopsy_id) AS o
+      FROM te, tr),
+v AS (SELECT biopsy_id, any_value(actual) AS actual, CASE WHEN sum(diagnosis) * 2 > count(*) THEN 1 ELSE 0 END AS predicted FROM d WHERE o <= 3 GROUP BY biopsy_id)
+"""
+
+CONFUSION_COUNTS_SQL = f"""
+WITH {_KNN_BIOPSY},
+pairs AS (SELECT a.a AS actual, p.p AS predicted FROM range(2) a(a), range(2) p(p))
+SELECT CAST(pairs.actual AS INTEGER) AS actual, CAST(pairs.predicted AS INTEGER) AS predicted,
+       CAST(count(v.biopsy_id) AS BIGINT) AS n
+FROM pairs LEFT JOIN v ON v.actual = pairs.actual AND v.predicted = pairs.predicted
+GROUP BY pairs.actual, pairs.predicted
+"""
