@@ -35,12 +35,12 @@ def logistic(train: DataFrame, features: str, label: str, C: float = 1.0) -> tup
     return np.array(model.coefficients.toArray()), float(model.intercept)
 
 
-def linear_svm(train: DataFrame, features: str, label: str, C: float) -> tuple[np.ndarray, float]:
+def linear_svm(train: DataFrame, features: str, label: str, C: float, max_iter: int = 100) -> tuple[np.ndarray, float]:
     """Weights and intercept minimising 0.5 |w|^2 + C * sum max(0, 1 - s (w.x + b))."""
     n = train.count()
     svc = LinearSVC(
         featuresCol="_v", labelCol=label, regParam=1.0 / (n * C), standardization=False,
-        fitIntercept=True, maxIter=2000, tol=1e-10,
+        fitIntercept=True, maxIter=max_iter, tol=1e-9,
     )
     model = svc.fit(_vec(train, features).withColumn(label, F.col(label).cast("double")))
     return np.array(model.coefficients.toArray()), float(model.intercept)

@@ -319,7 +319,7 @@ r AS (SELECT *, row_number() OVER (PARTITION BY diagnosis ORDER BY md5('66:' ||
 te AS (SELECT * FROM r WHERE rk < ceil(n / 4)),
 tr AS (SELECT * FROM r WHERE rk >= ceil(n / 4)),
 d AS (SELECT te.biopsy_id, te.diagnosis AS actual, tr.diagnosis,
-             row_number() OVER (PARTITION BY te.biopsy_id ORDER BY round(sqrt(list_sum(list_transform(list_zip(te.features, tr.features), p -> (p[1] - p[2]) * (p[1] - p[2])))), 9), tr.biopsy_id) AS o
+             row_number() OVER (PARTITION BY te.biopsy_id ORDER BY round(sqrt(list_sum(list_transform(list_zip(te.features, tr.features), lambda p: (p[1] - p[2]) * (p[1] - p[2])))), 9), tr.biopsy_id) AS o
       FROM te, tr),
 v AS (SELECT biopsy_id, any_value(actual) AS actual, CASE WHEN sum(diagnosis) * 2 > count(*) THEN 1 ELSE 0 END AS predicted FROM d WHERE o <= 3 GROUP BY biopsy_id)
 """

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.vectors import as_vector
-from kestrel.operators import clustering, metrics, selection
+from kestrel.operators import clustering, metrics, models, selection
 from kestrel.operators import features as feat
 from kestrel.operators import neighbors as nb
 from kestrel.session import work_dir
-from kestrel.sources.tables import FLOWER_FEATURES, labelled_flowers, measured_flowers
+from kestrel.sources.tables import FLOWER_FEATURES, flowers, labelled_flowers, measured_flowers
 
 
 def flower_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,3 +262,90 @@ m AS (SELECT flower_id, species, max(z) AS mz, count(*) AS k, sum(0) AS s0 FROM
 SELECT e.flower_id, e.species, m.mz + ln(sum(exp(e.z - m.mz))) - ln(m.k) - ln(2 * pi() * 0.25) AS log_density
 FROM e JOIN m USING (flower_id, species) GROUP BY e.flower_id, e.species, m.mz, m.k
 """
+
+
+def _tree_data(spark: SparkSession, data_dir: str):
+    df, classes = feat.feature_table(split_flowers(spark, data_dir).drop("features"), FLOWER_FEATURES, "species")
+    return df.persist(), classes
+
+
+def tree_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted species and leaf of every test flower for Gini trees of depth 1, 2 and 9."""
+    df, classes = _tree_data(spark, data_dir)
+    train, test = df.where(F.col("split") == "train"), df.where(F.col("split") == "test")
+    names = F.array(*[F.lit(c) for c in classes])
+    parts = []
+    for depth in TREE_DEPTHS:
+        model = models.decision_tree(train, "features", "label", depth)
+        pred = models.tree_predict(model, test, "features")
+        parts.append(
+            pred.select(
+                F.lit(depth).alias("max_depth"),
+                "flower_id",
+                F.element_at(names, F.col("prediction") + 1).alias("predicted"),
+                "leaf",
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def tree_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalised impurity reduction credited to each measurement in the depth-9 tree."""
+    df, _ = _tree_data(spark, data_dir)
+    model = models.decision_tree(df.where(F.col("split") == "train"), "features", "label", 9)
+    imp = model.featureImportances.toArray()
+    return spark.createDataFrame(
+        [(name, float(imp[i])) for i, name in enumerate(FLOWER_FEATURES)], "feature string, importance double"
+    )
+
+
+def kmeans_fit(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Lloyd k-means of the measurements from the first k distinct vectors in MD5 order."""
+    df = measured_flowers(spark, data_dir).withColumn("features", as_vector(FLOWER_FEATURES)).persist()
+    init = clustering.first_distinct_vectors(df, "features", "flower_id", k, seed=0)
+    run = clustering.lloyd(df, "features", 4, init, max_steps=300)
+    out = work_dir(spark, "kmeans_fit")
+    spark.createDataFrame(
+        [(i, c, run.steps, run.converged) for i, c in enumerate(run.centres)],
+        "cluster int, center array<double>, steps int, converged boolean",
+    ).write.parquet(f"{out}/centres")
+    a = clustering.assign_real(df, "features", run.centres)
+    return a.select("flower_id", F.col("cluster").cast("int"), F.sqrt("d2").alias("distance"))
+
+
+def density_clusters(spark: SparkSession, data_dir: str, eps: float = 0.5, min_samples: int = 5) -> DataFrame:
+    """Density-based clusters on petal length and width; core rows marked, noise as -1."""
+    pts = flowers(spark, data_dir).where(F.col("petal_length").isNotNull() & F.col("petal_width").isNotNull())
+    pts = pts.select("flower_id", F.array("petal_length", "petal_width").alias("features"))
+    return clustering.dbscan(pts, "flower_id", eps * eps + 1e-9, min_samples)
+
+
+def ward_clusters(spark: SparkSession, data_dir: str, n_clusters: int = 3, micro: int = 64) -> DataFrame:
+    """Ward clustering of the four measurements, with labels and sizes at cuts 1 .. n_clusters.
+
+    Rows are first summarised by k-means into ``micro`` weighted centroids (distributed);
+    Ward merges of those centroids (model-sized) give the tree, which is then cut. This is the
+    usual large-data approximation of Ward: exact when every micro-cluster lies inside one
+    final cluster.
+    """
+    df = measured_flowers(spark, data_dir).withColumn("features", as_vector(FLOWER_FEATURES)).persist()
+    init = clustering.first_distinct_vectors(df, "features", "flower_id", micro, seed=0)
+    run = clustering.lloyd(df, "features", 4, init, max_steps=100)
+    a = clustering.assign_real(df, "features", run.centres).persist()
+    sizes = {r["cluster"]: r["n"] for r in a.groupBy("cluster").agg(F.count(F.lit(1)).alias("n")).collect()}
+    cuts = clustering.ward_cuts(run.centres, sizes, n_clusters)
+    mapping = spark.createDataFrame(
+        [(c, micro_id, label) for c, labels in cuts.items() for micro_id, label in labels.items()],
+        "n_clusters int, cluster int, label int",
+    )
+    labelled = a.select("flower_id", "cluster").join(F.broadcast(mapping), "cluster")
+    size = labelled.groupBy("n_clusters", "label").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labelled.join(size, ["n_clusters", "label"]).select(
+        "n_clusters", "flower_id", F.col("label").alias("cluster"), F.col("cluster_size").cast("long")
+    )
+
+
+TREE_DEPTHS = [1, 2, 9]
