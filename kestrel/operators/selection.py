@@ -63,3 +63,23 @@ def shuffle_splits(
         .where(F.col("role").isNotNull())
         .select(F.col("split").cast("int").alias("split"), id_col, "role")
     )
+
+
+def group_folds(df: DataFrame, group: str, k: int) -> DataFrame:
+    """(group, fold): groups by size descending (ties by key), each to the least-filled fold.
+
+    Group sizes are one aggregated row per group; the greedy deal is sequential by nature and
+    runs over those rows on the driver.
+    """
+    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("n")).collect()
+    if len(sizes) < k:
+        raise ValueError(f"{len(sizes)} groups cannot fill {k} folds")
+    order = sorted(sizes, key=lambda r: (-r["n"], r[group]))
+    loads = [0] * k
+    out = []
+    for r in order:
+        f = min(range(k), key=lambda i: (loads[i], i))
+        loads[f] += r["n"]
+        out.append((r[group], f))
+    schema = f"{group} {df.schema[group].dataType.simpleString()}, fold int"
+    return df.sparkSession.createDataFrame(out, schema)
