@@ -82,10 +82,17 @@ def inverted_index(articles: DataFrame, vocab: Sequence[str], id_col: str = "lin
     ).select("term", "line_ids", F.size("line_ids").cast("long").alias("n_docs"))
 
 
-def rank_from_index(index: DataFrame) -> DataFrame:
-    """Ranking read off an inverted index: posting-list sizes, descending."""
-    w = Window.orderBy(F.col("n_docs").desc(), F.col("term"))
-    return index.select("term", "n_docs", F.row_number().over(w).cast("int").alias("rank"))
+def rank_counts(counts: DataFrame, vocab: Sequence[str]) -> DataFrame:
+    """Rank (term, n_docs) rows by count descending, ties by vocabulary position."""
+    pos = vocabulary_frame(counts.sparkSession, vocab)
+    # One row per mentioned term at most, so the ordering window is vocabulary-sized.
+    w = Window.orderBy(F.col("n_docs").desc(), F.col("pos"))
+    return counts.join(pos, "term").select("term", "n_docs", F.row_number().over(w).cast("int").alias("rank"))
+
+
+def rank_from_index(index: DataFrame, vocab: Sequence[str]) -> DataFrame:
+    """Ranking read off an inverted index: posting-list sizes, descending; unmatched terms absent."""
+    return rank_counts(index.select("term", F.size("line_ids").cast("long").alias("n_docs")), vocab)
 
 
 def top_words(articles: DataFrame, vocab: Sequence[str], n: int = 20) -> DataFrame:

@@ -81,3 +81,15 @@ class adaptive_off:
     def __exit__(self, *exc):
         self.spark.conf.set("spark.sql.adaptive.enabled", self.prev or "true")
         return False
+
+
+def spread(df):
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A small file with a single row group is read by one task; parsing it would then run on one
+    core. Larger inputs already have many splits and are returned unchanged (no shuffle).
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kestrel.session import table_path
+from kestrel.session import spread, table_path
 
 INTEGER = r"^[+-]?[0-9]+$"
 
@@ -29,7 +29,7 @@ POSTING_SCHEMA = T.StructType(
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw ``posting_lines`` table (line)."""
-    return spark.read.parquet(table_path(data_dir, "posting_lines")).select("line")
+    return spread(spark.read.parquet(table_path(data_dir, "posting_lines")).select("line"))
 
 
 def _typed(field: F.Column, kind: str) -> F.Column:
@@ -75,16 +75,20 @@ def parse_fields(fields: F.Column) -> F.Column:
     )
 
 
-def parse_postings(lines: DataFrame, line_col: str = "line") -> tuple[DataFrame, DataFrame]:
-    """(distinct typed postings, quarantined raw lines).
+def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """(line, ok, six typed fields) with every line split and parsed exactly once.
 
-    The field array and the typed struct are separate projections, so each line is split
-    once and every field is parsed once.
+    The typed fields come out of a generator, so the ``ok`` filters applied by callers stay
+    above it instead of being pushed into the scan with the parse expression inlined.
     """
-    parsed = (
-        lines.select(F.col(line_col).alias("line"), split_fields(F.col(line_col)).alias("_f"))
-        .select("line", parse_fields(F.col("_f")).alias("p"))
+    return lines.select(F.col(line_col).alias("line"), split_fields(F.col(line_col)).alias("_f")).select(
+        "line", F.inline(F.array(parse_fields(F.col("_f"))))
     )
-    good = parsed.where(F.col("p.ok")).select(*[F.col(f"p.{c}").alias(c) for c in POSTING_SCHEMA.names])
-    bad = parsed.where(~F.col("p.ok")).select("line")
+
+
+def parse_postings(lines: DataFrame, line_col: str = "line") -> tuple[DataFrame, DataFrame]:
+    """(distinct typed postings, quarantined raw lines)."""
+    parsed = parse_lines(lines, line_col)
+    good = parsed.where(F.col("ok")).select(*POSTING_SCHEMA.names)
+    bad = parsed.where(~F.col("ok")).select("line")
     return good.distinct(), bad

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.operators.survey import check_wide_schema
-from kestrel.session import table_path
+from kestrel.session import spread, table_path
 
 
 def read_survey(spark: SparkSession, data_dir: str) -> DataFrame:
     """``survey_responses`` with its schema checked: string id first, every other column double."""
-    df = spark.read.parquet(table_path(data_dir, "survey_responses"))
+    df = spread(spark.read.parquet(table_path(data_dir, "survey_responses")))
     check_wide_schema(df)
     return df

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.session import table_path
+from kestrel.session import spread, table_path
 
 # Flower measurements in feature order.
 FLOWER_FEATURES = ["sepal_length", "sepal_width", "petal_length", "petal_width"]
@@ -26,7 +26,7 @@ def _all_present(cols) -> F.Column:
 
 
 def flowers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, "flowers"))
+    return spread(spark.read.parquet(table_path(data_dir, "flowers")))
 
 
 def measured_flowers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,11 +41,11 @@ def labelled_flowers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def biopsies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct biopsies; rows sharing an id are copies, so one row per id is kept."""
-    return spark.read.parquet(table_path(data_dir, "biopsies")).dropDuplicates(["biopsy_id"])
+    return spread(spark.read.parquet(table_path(data_dir, "biopsies"))).dropDuplicates(["biopsy_id"])
 
 
 def houses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, "houses"))
+    return spread(spark.read.parquet(table_path(data_dir, "houses")))
 
 
 def complete_houses(spark: SparkSession, data_dir: str, with_price: bool = True) -> DataFrame:
@@ -56,6 +56,6 @@ def complete_houses(spark: SparkSession, data_dir: str, with_price: bool = True)
 
 def faces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Face images with pixels as ``array<double>``."""
-    return spark.read.parquet(table_path(data_dir, "faces")).withColumn(
+    return spread(spark.read.parquet(table_path(data_dir, "faces"))).withColumn(
         "pixels", F.col("pixels").cast("array<double>")
     )

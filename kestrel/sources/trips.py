@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from kestrel.session import table_path
+from kestrel.session import spread, table_path
 
 TRIP_SCHEMA = T.StructType(
     [
@@ -26,4 +26,4 @@ TRIP_SCHEMA = T.StructType(
 
 def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """``trips`` read with its declared schema (no inference)."""
-    return spark.read.schema(TRIP_SCHEMA).parquet(table_path(data_dir, "trips"))
+    return spread(spark.read.schema(TRIP_SCHEMA).parquet(table_path(data_dir, "trips")))

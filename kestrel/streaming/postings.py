@@ -6,17 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.session import work_dir
-from kestrel.sources.postings import POSTING_SCHEMA, parse_fields, split_fields
+from kestrel.sources.postings import POSTING_SCHEMA, parse_lines
 from kestrel.streaming.sinks import latest, start_append, start_upsert
 
 
 def _parse(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed postings without the batch de-duplication (the state below ignores repeats)."""
-    parsed = lines.select(F.col("line"), split_fields(F.col("line")).alias("_f")).select(
-        "line", parse_fields(F.col("_f")).alias("p")
-    )
-    good = parsed.where(F.col("p.ok")).select(*[F.col(f"p.{c}").alias(c) for c in POSTING_SCHEMA.names])
-    return good, parsed.where(~F.col("p.ok")).select("line")
+    parsed = parse_lines(lines)
+    good = parsed.where(F.col("ok")).select(*POSTING_SCHEMA.names)
+    return good, parsed.where(~F.col("ok")).select("line")
 
 
 def thread_state_stream(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

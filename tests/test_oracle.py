@@ -17,6 +17,8 @@ CASES = {
     "mention_filter": (articles.mention_filter, articles.MENTION_FILTER_SQL),
     "language_index": (articles.language_index, articles.LANGUAGE_INDEX_SQL),
     "top_words_per_language": (articles.top_words_per_language, articles.TOP_WORDS_SQL),
+    "rank_terms_from_index": (articles.rank_terms_from_index, articles.MENTIONED_RANKING_SQL),
+    "rank_terms_single_pass": (articles.rank_terms_single_pass, articles.MENTIONED_RANKING_SQL),
     "posting_scan": (postings.posting_scan, postings.POSTING_SCAN_SQL),
     "thread_pairs": (postings.thread_pairs, postings.THREAD_PAIRS_SQL),
     "best_answer_scores": (postings.best_answer_scores, postings.BEST_ANSWER_SCORES_SQL),
