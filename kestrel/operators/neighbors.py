@@ -166,7 +166,8 @@ def knn_join(
             | ((F.col("_found") >= k) & (F.col("_dk") + F.lit(ROUND_SLACK) <= F.lit(side)))
         )
         state = state.withColumn("_final", final).checkpoint()
-        done.append(top.join(state.where("_final").select("query_id"), "query_id", "left_semi").checkpoint())
+        # Reads only the persisted top-k and the checkpointed state, so its lineage stays flat.
+        done.append(top.join(state.where("_final").select("query_id"), "query_id", "left_semi"))
         need = F.ceil(F.log2((F.col("_dk") + F.lit(ROUND_SLACK)) / F.lit(grid.size)))
         retry = state.where(~F.col("_final")).select(
             "query_id",
