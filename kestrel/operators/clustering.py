@@ -176,31 +176,31 @@ def kernel_density(
 ) -> DataFrame:
     """(id, class, log_density): Gaussian KDE of each class's training rows at every query.
 
-    Per (query, class) the nearest training row gives the largest kernel term; only rows whose
-    term is within exp(-(40 + ln m)) of it can change the sum in double precision, so the sum
-    runs over a radius join of that reach. The log-sum-exp keeps far queries finite.
+    Identical training points are weighted locations and identical queries are evaluated once.
+    Per (query location, class) the nearest training location gives the largest kernel term;
+    only locations whose term is within exp(-(40 + ln m)) of it can change the sum in double
+    precision, so the sum runs over a radius join of that reach. The log-sum-exp keeps far
+    queries finite.
     """
     h2 = bandwidth * bandwidth
     sizes = {r[class_col]: int(r["m"]) for r in train.groupBy(class_col).agg(F.count(F.lit(1)).alias("m")).collect()}
     classes = sorted(sizes)
-    cls = F.explode(F.array(*[F.lit(c) for c in classes]))
-    q = queries.select(id_col, "features", cls.alias(class_col))
-    grid = nb.fit_grid(train, "features", dim, 8, p=dim)
-    near = nb.knn_join(q.withColumn("_qid", F.struct(id_col, class_col)), train, 1, dim, "_qid", id_col, part=class_col, grid=grid)
-    near = near.select(
-        F.col("query_id").getField(id_col).alias(id_col),
-        F.col("query_id").getField(class_col).alias(class_col),
-        (F.col("distance") * F.col("distance")).alias("dmin2"),
-    )
+    locs = train.groupBy(class_col, "features").agg(F.count(F.lit(1)).alias("w"), F.min(id_col).alias("_loc")).persist()
+    qlocs = queries.select("features").distinct().withColumn("_qloc", F.xxhash64("features"))
+    qlocs = qlocs.select("_qloc", "features", F.explode(F.array(*[F.lit(c) for c in classes])).alias(class_col)).persist()
+    grid = nb.fit_grid(locs, "features", dim, 8, p=dim)
+    qk = qlocs.withColumn("_qid", F.struct("_qloc", class_col, "features"))
+    near = nb.knn_join(qk, locs, 1, dim, "_qid", "_loc", part=class_col, grid=grid)
+    near = near.select(F.col("query_id").alias("_qid"), (F.col("distance") * F.col("distance")).alias("dmin2"))
     m_of = F.create_map(*[x for c in classes for x in (F.lit(c), F.lit(sizes[c]))])
     reach = F.sqrt(F.col("dmin2") + F.lit(2 * h2) * (F.lit(40.0) + F.log(m_of[F.col(class_col)]))) + F.lit(1e-6)
-    qr = q.join(near, [id_col, class_col]).withColumn("_r", reach).withColumn("_qid", F.struct(id_col, class_col))
-    pairs = nb.radius_join(qr, train, F.col("_r"), dim, "_qid", id_col, grid, part=class_col)
-    z = pairs.select(F.col("query_id").alias("_qid"), (-F.col("d2") / F.lit(2 * h2)).alias("z"))
+    qr = qk.join(near, "_qid").withColumn("_r", reach)
+    pairs = nb.radius_join(qr, locs, F.col("_r"), dim, "_qid", "_loc", grid, part=class_col, carry=["w"])
+    z = pairs.select(F.col("query_id").alias("_qid"), (-F.col("d2") / F.lit(2 * h2)).alias("z"), "w")
     mx = z.groupBy("_qid").agg(F.max("z").alias("mz"))
-    lse = z.join(mx, "_qid").groupBy("_qid", "mz").agg(F.sum(F.exp(F.col("z") - F.col("mz"))).alias("s"))
-    return lse.select(
-        F.col("_qid").getField(id_col).alias(id_col),
+    lse = z.join(mx, "_qid").groupBy("_qid", "mz").agg(F.sum(F.col("w") * F.exp(F.col("z") - F.col("mz"))).alias("s"))
+    dens = lse.select(
+        F.col("_qid.features").alias("features"),
         F.col("_qid").getField(class_col).alias(class_col),
         (
             F.col("mz")
@@ -209,37 +209,4 @@ def kernel_density(
             - F.lit(math.log(2 * math.pi * h2))
         ).alias("log_density"),
     )
-
-
-
-def ward_cuts(centres, sizes: dict[int, int], max_clusters: int) -> dict[int, dict[int, int]]:
-    """Ward merges of weighted centroids; for each cut 1..max_clusters, centroid -> label.
-
-    Labels are numbered by the smallest centroid index in each cluster, in order. The input
-    is model-sized (one row per centroid), so the merging runs on the driver.
-    """
-    live = {i: (np.asarray(centres[i], dtype=np.float64), float(sizes[i]), [i]) for i in sizes if sizes[i] > 0}
-    cuts: dict[int, dict[int, int]] = {}
-
-    def record():
-        groups = sorted(sorted(m) for _, _, m in live.values())
-        cuts[len(live)] = {i: g for g, members in enumerate(groups) for i in members}
-
-    if len(live) <= max_clusters:
-        record()
-    while len(live) > 1:
-        keys = sorted(live)
-        best = None
-        for x in range(len(keys)):
-            for y in range(x + 1, len(keys)):
-                a, b = live[keys[x]], live[keys[y]]
-                cost = a[1] * b[1] / (a[1] + b[1]) * float(((a[0] - b[0]) ** 2).sum())
-                if best is None or cost < best[0]:
-                    best = (cost, keys[x], keys[y])
-        _, i, j = best
-        a, b = live.pop(i), live.pop(j)
-        n = a[1] + b[1]
-        live[min(i, j)] = ((a[0] * a[1] + b[0] * b[1]) / n, n, a[2] + b[2])
-        if len(live) <= max_clusters:
-            record()
-    return {c: cuts[c] for c in sorted(cuts) if c <= max_clusters}
+    return queries.select(id_col, "features").join(dens, "features").select(id_col, class_col, "log_density")
