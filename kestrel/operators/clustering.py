@@ -210,3 +210,36 @@ def kernel_density(
         ).alias("log_density"),
     )
     return queries.select(id_col, "features").join(dens, "features").select(id_col, class_col, "log_density")
+
+
+def ward_cuts(centres, sizes: dict[int, int], max_clusters: int) -> dict[int, dict[int, int]]:
+    """Ward merges of weighted centroids; for each cut 1..max_clusters, centroid -> label.
+
+    Labels are numbered by the smallest centroid index in each cluster, in order. The input
+    is model-sized (one row per centroid), so the merging runs on the driver.
+    """
+    live = {i: (np.asarray(centres[i], dtype=np.float64), float(sizes[i]), [i]) for i in sizes if sizes[i] > 0}
+    cuts: dict[int, dict[int, int]] = {}
+
+    def record():
+        groups = sorted(sorted(m) for _, _, m in live.values())
+        cuts[len(live)] = {i: g for g, members in enumerate(groups) for i in members}
+
+    if len(live) <= max_clusters:
+        record()
+    while len(live) > 1:
+        keys = sorted(live)
+        best = None
+        for x in range(len(keys)):
+            for y in range(x + 1, len(keys)):
+                a, b = live[keys[x]], live[keys[y]]
+                cost = a[1] * b[1] / (a[1] + b[1]) * float(((a[0] - b[0]) ** 2).sum())
+                if best is None or cost < best[0]:
+                    best = (cost, keys[x], keys[y])
+        _, i, j = best
+        a, b = live.pop(i), live.pop(j)
+        n = a[1] + b[1]
+        live[min(i, j)] = ((a[0] * a[1] + b[0] * b[1]) / n, n, a[2] + b[2])
+        if len(live) <= max_clusters:
+            record()
+    return {c: cuts[c] for c in sorted(cuts) if c <= max_clusters}

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kestrel.functions.vectors import const_vector, dot
+from kestrel.session import checkpoint_root
 
 
 def _vec(df: DataFrame, features: str) -> DataFrame:
@@ -35,14 +36,25 @@ def logistic(train: DataFrame, features: str, label: str, C: float = 1.0) -> tup
     return np.array(model.coefficients.toArray()), float(model.intercept)
 
 
-def linear_svm(train: DataFrame, features: str, label: str, C: float, max_iter: int = 100) -> tuple[np.ndarray, float]:
-    """Weights and intercept minimising 0.5 |w|^2 + C * sum max(0, 1 - s (w.x + b))."""
-    n = train.count()
+def training_vectors(train: DataFrame, features: str, label: str) -> DataFrame:
+    """(vector, label) rows written once as a flat checkpoint, so each optimiser pass reads them
+    directly instead of re-planning the lineage that produced them."""
+    checkpoint_root(train.sparkSession)
+    return _vec(train, features).select("_v", F.col(label).cast("double").alias(label)).checkpoint()
+
+
+def linear_svm(train: DataFrame, features: str, label: str, C: float, max_iter: int = 50) -> tuple[np.ndarray, float]:
+    """Weights and intercept minimising 0.5 |w|^2 + C * sum max(0, 1 - s (w.x + b)).
+
+    ``train`` may already be the output of ``training_vectors``.
+    """
+    data = train if "_v" in train.columns else training_vectors(train, features, label)
+    n = data.count()
     svc = LinearSVC(
         featuresCol="_v", labelCol=label, regParam=1.0 / (n * C), standardization=False,
         fitIntercept=True, maxIter=max_iter, tol=1e-9,
     )
-    model = svc.fit(_vec(train, features).withColumn(label, F.col(label).cast("double")))
+    model = svc.fit(data)
     return np.array(model.coefficients.toArray()), float(model.intercept)
 
 
