@@ -193,3 +193,21 @@ def test_nmf_error_falls(spark):
     _, H, errors = decomposition.nmf(df, "face_id", "pixels", 8, 3, steps=15)
     assert (H >= 0).all() and all(b <= a + 1e-9 for a, b in zip(errors, errors[1:]))
     assert math.isfinite(errors[-1])
+
+
+def test_ward_cuts_merge_closest_weighted_centroids():
+    centres = [[0.0], [1.0], [10.0], [11.0], [30.0]]
+    sizes = {0: 1, 1: 1, 2: 1, 3: 1, 4: 5}
+    cuts = clustering.ward_cuts(centres, sizes, 3)
+    assert cuts[3] == {0: 0, 1: 0, 2: 1, 3: 1, 4: 2}
+    assert cuts[2] == {0: 0, 1: 0, 2: 0, 3: 0, 4: 1}
+    assert cuts[1] == {i: 0 for i in range(5)}
+
+
+def test_ward_query_labels_every_flower(spark):
+    d = os.path.join(data_root(), "sf0.001")
+    out = flowers.ward_clusters(spark, d).toPandas()
+    n = out[out.n_clusters == 1].shape[0]
+    assert set(out.n_clusters) == {1, 2, 3}
+    assert all(out[out.n_clusters == c].shape[0] == n for c in (1, 2, 3))
+    assert (out.groupby(["n_clusters", "cluster"]).size() == out.groupby(["n_clusters", "cluster"]).cluster_size.first()).all()
