@@ -28,11 +28,11 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "kestr
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint folder).
 
     On a cluster the folder must be configured (it has to be visible to every executor).
-    In local mode an unset value is replaced by a fresh folder, which is also set as the
-    context's checkpoint directory so that ``DataFrame.checkpoint`` works.
+    In local mode an unset value is replaced by a fresh folder, set as the context's
+    checkpoint directory so that ``DataFrame.checkpoint`` works.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -42,7 +42,6 @@ def checkpoint_root(spark: SparkSession) -> str:
             root = current.get()
         elif sc.master.startswith("local"):
             root = tempfile.mkdtemp(prefix="kestrel-ckpt-")
-            spark.conf.set("spark.checkpoint.dir", root)
         else:
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():

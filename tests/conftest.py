@@ -15,7 +15,7 @@ def data_root() -> str:
 def spark():
     s = local_session(cores=8, shuffle_partitions=8, app="kestrel-tests")
     if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="kestrel-test-ckpt-"))
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="kestrel-test-ckpt-"))
     s.sparkContext.setLogLevel("ERROR")
     yield s
 
