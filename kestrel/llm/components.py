@@ -1,0 +1,43 @@
+"""Connected components of a large graph by alternating star steps."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from kestrel.session import checkpoint_root
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component`` (smallest node reachable) for every node of ``edges`` (``a``, ``b``).
+
+    Each round points the larger neighbours of a node at its smallest one, then does the same
+    with the smaller neighbours, until no edge changes; every component is then a star around
+    its smallest node. Neighbours are only ever reduced to a minimum, never gathered, and each
+    round is written to the checkpoint folder. No edges give no rows; loops and nulls are ignored.
+    """
+    checkpoint_root(edges.sparkSession)
+    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    edges = edges.where("a > b").distinct().checkpoint()
+    before = None
+    while (now := _fingerprint(edges)) != before:
+        before = now
+        both = edges.union(edges.select("b", "a"))
+        edges = _star(both, F.col("a") > F.col("node"))
+        edges = _star(edges, F.lit(True)).checkpoint()
+    roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
+
+
+def _star(pairs: DataFrame, keep) -> DataFrame:
+    """Link the neighbours ``b`` of every node ``a``, and the node, to the smallest of them all."""
+    lowest = pairs.groupBy("a").agg(F.min("b").alias("low"))
+    lowest = lowest.select(F.col("a").alias("node"), F.least("a", "low").alias("low"))
+    linked = pairs.select(F.col("a").alias("node"), F.col("b").alias("a")).join(lowest, "node").where(keep)
+    linked = linked.select("a", F.col("low").alias("b"))
+    own = lowest.select(F.col("node").alias("a"), F.col("low").alias("b"))
+    return linked.union(own).where("a > b").distinct()
+
+
+def _fingerprint(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
