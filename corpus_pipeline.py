@@ -27,12 +27,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the passages that earlier ones hold; texts without any keep their layout."""
-    cut = repeats.remove_repeats(docs).where("n_removed > 0").select(F.col("doc_id").alias("_cut_id"), F.col("kept").alias("_kept"))
-    joined = docs.join(cut, F.col("doc_id") == F.col("_cut_id"), "left")
-    changed = {"text": F.coalesce("_kept", "text")}
-    if "n_chars" in docs.columns:
-        changed["n_chars"] = F.when(F.col("_kept").isNull(), F.col("n_chars")).otherwise(F.length("_kept").cast("long"))
-    return joined.withColumns(changed).select(docs.columns)
+    cut = repeats.cut_repeats(docs)
+    return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -89,11 +89,14 @@ class Parser:
     @staticmethod
     def _table(steps: list[dict[int, int]]) -> np.ndarray:
         """Next row times 2, plus 1 where the phrase ends and the next begins with this letter."""
-        restart = np.ones(STRIDE, np.int32)
+        # The row after the last stands behind a letter that the sample lacks: a phrase of its own.
+        alone = len(steps) * STRIDE * 2
+        restart = np.full(STRIDE, alone + 1, np.int32)
         restart[0] = 0
         for code, to in steps[0].items():
             restart[code] = to * STRIDE * 2 + 1
-        table = np.tile(restart, (len(steps), 1))
+        table = np.tile(restart, (len(steps) + 1, 1))
+        table[0, 1:] = alone
         for at, own in enumerate(steps):
             for code, to in own.items():
                 table[at, code] = to * STRIDE * 2

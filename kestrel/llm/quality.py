@@ -80,7 +80,7 @@ class Rule:
 # Rules with wide margins: they reject texts that are plainly not prose in any language.
 RULES = (
     Rule("symbols", lambda text, words: symbols(text) * 5 > F.size(words)),
-    Rule("word_length", lambda text, words: ~(word_chars(words) / F.size(words)).between(2, 20)),
+    Rule("word_length", lambda text, words: ~word_chars(words).between(2 * F.size(words), 20 * F.size(words))),
     Rule("repeated_lines", lambda text, words: repeated_lines(text) * 2 > F.size(F.split(text, "\n"))),
     Rule("few_distinct_words", lambda text, words: F.size(F.array_distinct(words)) * 20 < F.size(words)),
 )

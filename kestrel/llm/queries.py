@@ -51,8 +51,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document, learned from labels that are not held out."""
     docs = _table(spark, data_dir, "documents")
-    labels = _table(spark, data_dir, "labels").where(~held_out()).select("doc_id", "toxic")
-    scorer = toxicity.learn_toxicity(docs.join(labels, "doc_id"))
+    scorer = toxicity.learn_toxicity(docs, _table(spark, data_dir, "labels").where(~held_out()))
     scored = toxicity.score_toxicity(docs, scorer)
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

@@ -181,6 +181,23 @@ def sketch_bits(rows: DataFrame) -> int:
     return min(MAX_BITS, max(12, math.ceil(math.log2(size / 2 + 1))))
 
 
+def _repeat_starts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``marked`` id and ``starts``: the first words of its windows that earlier rows hold."""
+    checkpoint_root(docs.sparkSession)
+    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
+    bits = sketch_bits(rows)
+    marks = repeated_windows(rows, repeated_sketch(rows, bits), bits)
+    return marks.groupBy(F.col("id").alias("marked")).agg(F.collect_list("first").alias("starts"))
+
+
+def _stay(n_words: int, starts: np.ndarray) -> np.ndarray:
+    """Positions of the words that no window from ``starts`` covers."""
+    cover = np.zeros(n_words + 1, np.int64)
+    np.add.at(cover, starts, 1)
+    np.add.at(cover, np.minimum(starts + WINDOW, n_words), -1)
+    return np.flatnonzero(np.cumsum(cover[:-1]) == 0)
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each row's id, ``n_words``, ``n_removed`` and ``kept``: its remaining words joined by one space.
 
@@ -188,11 +205,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     the texts as given. Ids are integers and name one document each. Null and empty texts have no
     words; texts under 13 words stay whole. Other columns are not carried.
     """
-    checkpoint_root(docs.sparkSession)
-    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    bits = sketch_bits(rows)
-    marks = repeated_windows(rows, repeated_sketch(rows, bits), bits)
-    marks = marks.groupBy("id").agg(F.collect_list("first").alias("starts"))
+    marks = _repeat_starts(docs, id_col, text_col)
 
     def cut(batches):
         for batch in batches:
@@ -202,16 +215,36 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                     words = (text or "").encode().split()
                     n_words.append(len(words))
                     if starts.is_valid:
-                        first = starts.values.to_numpy()
-                        cover = np.zeros(len(words) + 1, np.int64)
-                        np.add.at(cover, first, 1)
-                        np.add.at(cover, np.minimum(first + WINDOW, len(words)), -1)
-                        stay = np.cumsum(cover[:-1]) == 0
-                        words = [words[i] for i in np.flatnonzero(stay)]
+                        words = [words[i] for i in _stay(len(words), starts.values.to_numpy())]
                     n_removed.append(n_words[-1] - len(words))
                     kept.append(b" ".join(words).decode())
                 columns = [part.column("id"), *(pa.array(x, pa.int64()) for x in (n_words, n_removed)), pa.array(kept, pa.string())]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "n_words", "n_removed", "kept"])
 
-    out = rows.join(marks, "id", "left").mapInArrow(cut, "id bigint, n_words bigint, n_removed bigint, kept string")
-    return out.withColumnRenamed("id", id_col)
+    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
+    out = rows.join(marks, F.col("id") == F.col("marked"), "left").select("id", "text", "starts")
+    return out.mapInArrow(cut, "id bigint, n_words bigint, n_removed bigint, kept string").withColumnRenamed("id", id_col)
+
+
+def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with all columns, its texts without the words that ``remove_repeats`` removes.
+
+    Texts that lose no word are unchanged, white space included; others are joined by single spaces.
+    """
+    marks = _repeat_starts(docs, id_col, text_col).select("marked", F.col("starts").alias("_starts"))
+    names = docs.columns
+
+    def cut(batches):
+        for batch in batches:
+            for part in pieces(batch):
+                texts = []
+                for text, starts in zip(part.column(text_col).to_pylist(), part.column("_starts")):
+                    if starts.is_valid:
+                        words = text.encode().split()
+                        text = b" ".join(words[i] for i in _stay(len(words), starts.values.to_numpy())).decode()
+                    texts.append(text)
+                columns = [pa.array(texts, pa.string()) if c == text_col else part.column(c) for c in names]
+                yield pa.RecordBatch.from_arrays(columns, names)
+
+    joined = docs.join(marks, F.col(id_col) == F.col("marked"), "left").select(*docs.columns, "_starts")
+    return joined.mapInArrow(cut, docs.schema)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.llm.bpe import Recent, pieces
+from kestrel.session import checkpoint_root
 
 # Labelled rows that the lexicon and the weights are learned from, drawn by a hash of the id.
 SAMPLE_ROWS = 20_000
@@ -138,18 +139,21 @@ def _fit(rows: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return np.append(weights[:1], np.maximum(weights[1:], 0))
 
 
-def learn_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> Scorer:
-    """A scorer from at most about ``SAMPLE_ROWS`` labelled rows (label 0 or 1; others are ignored).
+def learn_toxicity(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic"
+) -> Scorer:
+    """A scorer from the texts of at most about ``SAMPLE_ROWS`` labelled rows (0 or 1; others are ignored).
 
     Terms are words much more common in toxic texts. Words one edit away from a term that occur in
     other texts are kept as harmless. Without toxic rows the scorer finds nothing toxic.
     """
-    rows = labelled.where(F.col(label_col).isin(0, 1) & F.col(text_col).isNotNull())
-    rows = rows.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).alias("toxic"))
-    n = rows.count()
-    if n > SAMPLE_ROWS:
-        rows = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int((1 << 20) * SAMPLE_ROWS / n))
-    rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    checkpoint_root(docs.sparkSession)
+    marks = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).alias("toxic"))
+    share = min(1.0, SAMPLE_ROWS / max(1, marks.count()))
+    marks = marks.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int((1 << 20) * share))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
+    # The sample's ids and labels are bounded by SAMPLE_ROWS, so only they move.
+    rows = texts.join(F.broadcast(marks), "id").checkpoint()
     classes = dict(rows.groupBy("toxic").count().collect())
     toxic, clean = classes.get(1, 0), classes.get(0, 0)
     if not toxic:
