@@ -11,6 +11,7 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kestrel.functions.vectors import const_vector, dot
-from kestrel.session import checkpoint_root
+from kestrel.session import adaptive_off, checkpoint_root
 
 
 def _vec(df: DataFrame, features: str) -> DataFrame:
@@ -36,6 +37,94 @@ def logistic(train: DataFrame, features: str, label: str, C: float = 1.0) -> tup
     return np.array(model.coefficients.toArray()), float(model.intercept)
 
 
+def _hinge_sums(data: DataFrame, tries: dict[int, tuple[np.ndarray, float]]) -> dict[int, np.ndarray]:
+    """For each (weights, width): hinge loss, smoothed loss, and the latter's slope and curvature.
+
+    All are sums over the rows (``x``, ``y``), made in one pass. The smoothed form is quadratic
+    within ``width`` of the hinge's kink and equal to it elsewhere.
+    """
+
+    def partial(batches):
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            x = batch.column("x").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+            x = np.column_stack([x, np.ones(len(x))]) * np.where(batch.column("y").to_numpy() > 0, 1.0, -1.0)[:, None]
+            for fit, (theta, width) in tries.items():
+                short = 1 - x @ theta
+                near = np.abs(short) < width
+                smooth = np.where(near, (short + width) ** 2 / (4 * width), np.maximum(short, 0))
+                held = np.clip((short + width) / (2 * width), 0, 1)
+                curve = (x[near].T @ x[near] / (2 * width)).ravel()
+                parts = [np.maximum(short, 0).sum()], [smooth.sum()], -held @ x, curve
+                totals[fit] = totals.get(fit, 0) + np.concatenate(parts)
+        for fit, total in totals.items():
+            columns = [pa.array([fit] * len(total), pa.int32()), pa.array(range(len(total)), pa.int32()), pa.array(total)]
+            yield pa.RecordBatch.from_arrays(columns, ["fit", "k", "v"])
+
+    sums = data.mapInArrow(partial, "fit int, k int, v double").groupBy("fit", "k").agg(F.sum("v").alias("v"))
+    table = sums.toPandas().sort_values(["fit", "k"])
+    return {fit: part["v"].to_numpy() for fit, part in table.groupby("fit")}
+
+
+# Shares of a Newton step that are tried in one pass.
+SHARES = (1.0, 0.5, 0.2, 0.05, 0.01, 1e-3, 1e-4, 1e-5)
+# A pass that improves the smoothed objective by less than this share ends a width.
+STALL = 1e-9
+
+
+def _newton(size: int, C: float, gap: float):
+    """Steps of one fit: yields a list of (weights, width) to try, is sent their sums, and returns the weights."""
+    penalty = np.diag([1.0] * (size - 1) + [0.0])
+    norm = lambda theta: 0.5 * theta @ penalty @ theta
+    theta, width, before, stalled = np.zeros(size), 2.0, math.inf, False
+    sums = (yield [(theta, width)])[0]
+    for _ in range(1000):
+        value = norm(theta) + C * sums[1]
+        gradient = penalty @ theta + C * sums[2 : 2 + size]
+        step = -np.linalg.solve(penalty + C * sums[2 + size :].reshape(size, size) + 1e-9 * np.eye(size), gradient)
+        if stalled or -gradient @ step / 2 <= gap / 10 * value:
+            # The error falls with the width, so the last gain is about three times what is left.
+            exact = norm(theta) + C * sums[0]
+            if before - exact <= gap * exact:
+                return theta
+            before, width, stalled = exact, width / 4, False
+            sums = (yield [(theta, width)])[0]
+            continue
+        tries = [theta + share * step for share in SHARES]
+        found = yield [(one, width) for one in tries]
+        values = [norm(one) + C * own[1] for one, own in zip(tries, found)]
+        best = int(np.argmin(values))
+        stalled = values[best] >= value * (1 - STALL)
+        if values[best] < value:
+            theta, sums = tries[best], found[best]
+    raise RuntimeError("the support-vector fit did not reach its bound")
+
+
+def linear_svms(train: DataFrame, features: str, label: str, strengths: Sequence[float], gap: float = 1e-3) -> list[tuple[np.ndarray, float]]:
+    """For each C, weights and intercept minimising 0.5 |w|^2 + C * sum max(0, 1 - s (w.x + b)).
+
+    Newton steps on a smoothed hinge whose width shrinks until that improves the objective by no
+    more than the share ``gap``. A step is one pass over the rows for
+    all C together.
+    """
+    checkpoint_root(train.sparkSession)
+    data = train.select(F.col(features).alias("x"), F.col(label).cast("double").alias("y")).checkpoint()
+    size = len(data.first()["x"]) + 1
+    fits = {k: _newton(size, C, gap) for k, C in enumerate(strengths)}
+    tries, found = {k: next(fit) for k, fit in fits.items()}, {}
+    with adaptive_off(train.sparkSession):
+        while tries:
+            flat = {k * len(SHARES) + i: one for k, each in tries.items() for i, one in enumerate(each)}
+            sums, after = _hinge_sums(data, flat), {}
+            for k, each in tries.items():
+                try:
+                    after[k] = fits[k].send([sums[k * len(SHARES) + i] for i in range(len(each))])
+                except StopIteration as done:
+                    found[k] = done.value
+            tries = after
+    return [(found[k][:-1], float(found[k][-1])) for k in range(len(strengths))]
+
+
 def training_vectors(train: DataFrame, features: str, label: str) -> DataFrame:
     """(vector, label) rows written once as a flat checkpoint, so each optimiser pass reads them
     directly instead of re-planning the lineage that produced them."""
@@ -44,7 +133,8 @@ def training_vectors(train: DataFrame, features: str, label: str) -> DataFrame:
 
 
 def linear_svm(train: DataFrame, features: str, label: str, C: float, max_iter: int = 50) -> tuple[np.ndarray, float]:
-    """Weights and intercept minimising 0.5 |w|^2 + C * sum max(0, 1 - s (w.x + b)).
+    """Approximate weights and intercept for many mapped features, by at most ``max_iter`` steps, for
+    0.5 |w|^2 + C * sum max(0, 1 - s (w.x + b)); ``linear_svms`` reaches the minimum on few features.
 
     ``train`` may already be the output of ``training_vectors``.
     """

@@ -61,8 +61,16 @@ class Grid:
         return self.size * (2.0**level)
 
     def cell(self, features: str, level: int = 0) -> F.Column:
+        """Cell of a row, after moving it to the nearest point of the training box.
+
+        That move brings it no further from any training row in any coordinate, so the cells
+        around it still hold every training row within one side of the original row.
+        """
         s = F.lit(self.side(level))
-        return F.array(*[F.floor(F.get(F.col(features), j) / s).cast("long") for j in self.dims])
+        inside = [
+            F.greatest(F.least(F.get(F.col(features), j), F.lit(hi)), F.lit(lo)) for j, lo, hi in zip(self.dims, self.lo, self.hi)
+        ]
+        return F.array(*[F.floor(x / s).cast("long") for x in inside])
 
     def top_level(self) -> int:
         """A level whose side exceeds the whole extent: its 3^p cube around any cell of the
@@ -104,9 +112,9 @@ def _cube(df: DataFrame, grid: Grid, level: int, radius_cells: F.Column | None =
 def _outside_box(grid: Grid, level: int) -> F.Column:
     """True when the 3^p cube of the query's cell at ``level`` covers every training cell."""
     side = grid.side(level)
-    conds = []
-    for i, j in enumerate(grid.dims):
-        c = F.floor(F.get(F.col("_qv"), j) / F.lit(side))
+    conds, cell = [], grid.cell("_qv", level)
+    for i in range(len(grid.dims)):
+        c = F.get(cell, i)
         conds.append((c - F.lit(math.floor(grid.lo[i] / side)) <= 1) & (F.lit(math.floor(grid.hi[i] / side)) - c <= 1))
     out = F.lit(True)
     for c in conds:
@@ -173,7 +181,7 @@ def knn_join(
             "query_id",
             "_qv",
             *keys,
-            F.when(F.col("_found") >= k, F.greatest(need, F.lit(level + 1)))
+            F.when(F.col("_found") >= k, F.least(F.greatest(need, F.lit(level + 1)), F.lit(top_level)))
             .otherwise(F.lit(level + 1))
             .cast("int")
             .alias("_level"),

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -154,10 +153,7 @@ def threshold_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def linear_svm_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear SVM weights and intercept for C = 0.01, 1 and 100 on standardised training rows."""
     train, _ = _standardised_parts(spark, data_dir)
-    data = models.training_vectors(train, "features", "diagnosis")
-    # The fits are independent; submitting them together lets Spark schedule their jobs at once.
-    with ThreadPoolExecutor(max_workers=len(SVM_C)) as pool:
-        fits = list(pool.map(lambda C: models.linear_svm(data, "features", "diagnosis", C), SVM_C))
+    fits = models.linear_svms(train, "features", "diagnosis", SVM_C)
     rows = [(C, w.tolist(), b) for C, (w, b) in zip(SVM_C, fits)]
     return spark.createDataFrame(rows, "C double, weights array<double>, intercept double")
 

@@ -60,6 +60,20 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """Path of a named table as a streaming source, whether it is one file or a folder of part files.
+
+    A pattern, because Spark rejects the path of a single file as a stream's base folder.
+    """
+    return table_path(data_dir, name)[:-1] + "[t]"
+
+
+def stream_files(reader, schema, source: str, files_per_batch: int | None):
+    """A stream over the Parquet files of ``source``, in batches of at most ``files_per_batch`` files."""
+    reader = reader.schema(schema)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(source)
+
+
 class adaptive_off:
     """Turn adaptive execution off inside an iteration over tiny per-step aggregates.
 

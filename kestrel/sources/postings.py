@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from kestrel.session import spread, table_path
 
-INTEGER = r"^[+-]?[0-9]+$"
+INTEGER = r"\A[+-]?[0-9]+\z"
 
 POSTING_SCHEMA = T.StructType(
     [
@@ -42,7 +42,7 @@ def _optional_ok(raw: F.Column, value: F.Column) -> F.Column:
 
 def split_fields(line: F.Column) -> F.Column:
     """Fields of a line, with trailing empty fields dropped."""
-    return F.split(F.regexp_replace(line, ",+$", ""), ",", -1)
+    return F.split(F.regexp_replace(line, r",+\z", ""), ",", -1)
 
 
 def parse_fields(fields: F.Column) -> F.Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators.text import LANGUAGES, mentioned_terms
-from kestrel.session import work_dir
+from kestrel.session import stream_files, stream_path, work_dir
 from kestrel.sources.articles import parse_articles
 from kestrel.streaming.sinks import latest, start_append, start_upsert
 
@@ -25,9 +25,9 @@ def article_counts_stream(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return counts, quarantine
 
 
-def run(spark: SparkSession, source: str, out: str, pattern: str = "*.parquet") -> DataFrame:
-    """Stream the files under the folder ``source`` matching ``pattern``; return the counts."""
-    lines = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", 1).option("pathGlobFilter", pattern).parquet(source)
+def run(spark: SparkSession, source: str, out: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the files of ``source``, a folder or pattern, and return the counts."""
+    lines = stream_files(spark.readStream, LINE_SCHEMA, source, files_per_batch)
     counts, quarantine = article_counts_stream(lines)
     q1 = start_upsert(counts, f"{out}/counts", f"{out}/_ckpt/counts")
     q2 = start_append(quarantine, f"{out}/quarantine", f"{out}/_ckpt/quarantine")
@@ -38,7 +38,7 @@ def run(spark: SparkSession, source: str, out: str, pattern: str = "*.parquet")
 
 def article_rank_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-language article counts after the whole dump has streamed through."""
-    return run(spark, data_dir, pattern="wiki_lines.parquet", out=work_dir(spark, "article_rank_stream"))
+    return run(spark, stream_path(data_dir, "wiki_lines"), out=work_dir(spark, "article_rank_stream"))
 
 
 # Final counts in DuckDB: distinct valid line_ids per mentioned term.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.session import work_dir
+from kestrel.session import stream_files, stream_path, work_dir
 from kestrel.sources.postings import POSTING_SCHEMA, parse_lines
 from kestrel.streaming.sinks import latest, start_append, start_upsert
 
@@ -45,8 +45,8 @@ def finish(state: DataFrame) -> DataFrame:
     )
 
 
-def run(spark: SparkSession, source: str, out: str, pattern: str = "*.parquet") -> DataFrame:
-    lines = spark.readStream.schema("line string").option("maxFilesPerTrigger", 1).option("pathGlobFilter", pattern).parquet(source)
+def run(spark: SparkSession, source: str, out: str, files_per_batch: int | None = None) -> DataFrame:
+    lines = stream_files(spark.readStream, "line string", source, files_per_batch)
     state, quarantine = thread_state_stream(lines)
     q1 = start_upsert(state, f"{out}/state", f"{out}/_ckpt/state")
     q2 = start_append(quarantine, f"{out}/quarantine", f"{out}/_ckpt/quarantine")
@@ -62,4 +62,4 @@ def run(spark: SparkSession, source: str, out: str, pattern: str = "*.parquet")
 
 def best_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best answer score per answered question after the whole dump has streamed through."""
-    return run(spark, data_dir, pattern="posting_lines.parquet", out=work_dir(spark, "best_score_stream"))
+    return run(spark, stream_path(data_dir, "posting_lines"), out=work_dir(spark, "best_score_stream"))

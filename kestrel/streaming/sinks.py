@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,7 +37,9 @@ def latest(spark: SparkSession, out: str, keys: Sequence[str], values: Sequence[
     """The newest row per key in an upsert log (empty with ``schema`` if nothing was written)."""
     try:
         log = spark.read.parquet(out)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return spark.createDataFrame([], schema)
     pick = F.max_by(F.struct(*[F.col(v) for v in values]), F.col("batch_id")).alias("_v")
     return log.groupBy(*keys).agg(pick).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators.timeseries import bucket_start
-from kestrel.session import work_dir
+from kestrel.session import stream_files, stream_path, work_dir
 from kestrel.sources.trips import TRIP_SCHEMA
 from kestrel.streaming.sinks import latest, start_append, start_upsert
 
@@ -53,8 +53,8 @@ def trip_counts_stream(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
     return kept, late
 
 
-def run(spark: SparkSession, source: str, out: str, pattern: str = "*.parquet") -> DataFrame:
-    trips = spark.readStream.schema(TRIP_SCHEMA).option("maxFilesPerTrigger", 1).option("pathGlobFilter", pattern).parquet(source)
+def run(spark: SparkSession, source: str, out: str, files_per_batch: int | None = None) -> DataFrame:
+    trips = stream_files(spark.readStream, TRIP_SCHEMA, source, files_per_batch)
     counts, late = trip_counts_stream(trips)
     q1 = start_upsert(counts, f"{out}/counts", f"{out}/_ckpt/counts")
     q2 = start_append(late, f"{out}/late", f"{out}/_ckpt/late")
@@ -65,7 +65,7 @@ def run(spark: SparkSession, source: str, out: str, pattern: str = "*.parquet")
 
 def trip_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per bucket after the whole feed has streamed, late records dropped and counted aside."""
-    return run(spark, data_dir, pattern="trips.parquet", out=work_dir(spark, "trip_count_stream"))
+    return run(spark, stream_path(data_dir, "trips"), out=work_dir(spark, "trip_count_stream"))
 
 
 # Final counts in DuckDB: distinct trips per bucket logged within the allowed lateness.

@@ -211,3 +211,30 @@ def test_ward_query_labels_every_flower(spark):
     assert set(out.n_clusters) == {1, 2, 3}
     assert all(out[out.n_clusters == c].shape[0] == n for c in (1, 2, 3))
     assert (out.groupby(["n_clusters", "cluster"]).size() == out.groupby(["n_clusters", "cluster"]).cluster_size.first()).all()
+
+
+def test_neighbours_of_rows_far_outside_the_training_data(spark):
+    line = [(i, [i / 10]) for i in range(10)]
+    same = [(i, [3.0]) for i in range(10)]
+    for train, far in ((line, [50.0]), (line, [-50.0]), (same, [9.0]), (line[:2], [7.0])):
+        got = nb.knn_join(
+            spark.createDataFrame([(1, far)], "q long, features array<double>"),
+            spark.createDataFrame(train, "t long, features array<double>"), 3, 1, "q", "t",
+        ).orderBy("rank").collect()
+        want = sorted((round(abs(x[0] - far[0]), 9), i) for i, x in train)[:3]
+        assert [(r["distance"], r["neighbour_id"]) for r in got] == want
+
+
+def test_linear_svm_is_within_a_thousandth_of_the_minimum(spark):
+    """For one feature, every slope of a fine grid is tried with its best intercept, which puts a row on the margin."""
+    rng = np.random.default_rng(11)
+    x = rng.standard_normal(60)
+    s = np.where(x + 0.7 * rng.standard_normal(60) > 0.2, 1.0, -1.0)
+    strengths = (0.01, 1.0, 100.0)
+    slopes = np.linspace(-1, 6, 3001)[:, None, None]
+    edges = s[None, :, None] - slopes * x[None, :, None]
+    loss = np.concatenate([np.maximum(0, 1 - s * (part * x + e)).sum(axis=2) for part, e in zip(np.split(slopes, 3001), np.split(edges, 3001))])
+    fits = models.linear_svms(_points(spark, x[:, None], (s > 0).astype(float)), "features", "y", strengths)
+    for C, (w, b) in zip(strengths, fits):
+        value = 0.5 * w @ w + C * np.maximum(0, 1 - s * (x * w[0] + b)).sum()
+        assert value <= 1.001 * (0.5 * slopes[:, 0, 0] ** 2 + C * loss.min(axis=1)).min()

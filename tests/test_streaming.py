@@ -1,11 +1,15 @@
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from kestrel.operators import text
 from kestrel.sources.articles import format_article_line, parse_articles
 from kestrel.streaming import articles as article_stream
+from kestrel.sources.postings import parse_lines
 from kestrel.streaming import postings as posting_stream
+from kestrel.streaming import trips as trip_stream
 
 
 def _lines(spark, rows):
@@ -36,3 +40,23 @@ def test_best_score_stream_answers_before_questions(spark):
     spark.read.parquet(f"{src}/b").write.mode("append").parquet(f"{src}/a")
     got = {r["question_id"]: (r["tags"], r["high_score"]) for r in posting_stream.run(spark, f"{src}/a", out).collect()}
     assert got == {1: ("Java", 3), 4: (None, 0)}
+
+
+@pytest.mark.parametrize(
+    "table, stream",
+    [
+        ("wiki_lines", article_stream.article_rank_stream),
+        ("posting_lines", posting_stream.best_score_stream),
+        ("trips", trip_stream.trip_count_stream),
+    ],
+)
+def test_streams_read_tables_stored_as_folders(spark, sf0001, table, stream):
+    folder = tempfile.mkdtemp(prefix="parts-")
+    spark.read.parquet(f"{sf0001}/{table}.parquet").repartition(3).write.parquet(f"{folder}/{table}.parquet")
+    whole, parts = (sorted(map(tuple, stream(spark, d).collect()), key=str) for d in (sf0001, folder))
+    assert whole and parts == whole
+
+
+def test_integers_with_a_line_break_are_rejected(spark):
+    lines = spark.createDataFrame([("1,1,,,5\r",), ("1,1,,,5\n",), ("1,1,,,5",)], "line string")
+    assert [r["ok"] for r in parse_lines(lines).collect()] == [False, False, True]
