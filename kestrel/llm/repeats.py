@@ -144,7 +144,10 @@ def _settle(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     new[1:] = (a[1:] != a[:-1]) | (b[1:] != b[:-1])
     starts = np.flatnonzero(new)
     lowest = np.repeat(ids[starts], np.diff(np.append(starts, len(a))))
-    columns = [a.view(np.int64), b.view(np.int64), ids, first.astype(np.int32), ids > lowest]
+    settled = ids > lowest
+    # Settled windows need no partner, so a key of their own spreads them over all tasks.
+    a = np.where(settled, (ids.astype(np.uint64) << np.uint64(20)) + first.astype(np.uint64), a)
+    columns = [a.view(np.int64), b.view(np.int64), ids, first.astype(np.int32), settled]
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "id", "first", "settled"])
 
 
