@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -56,11 +57,12 @@ def merge(parts: list, rank_of) -> list:
 class _State(dict):
     """Byte -> (next state, tokens emitted), with what the pending bytes determine so far.
 
-    ``last[i]`` is where the last token of the first i pending bytes starts, ``cuts[i]`` the set
-    (as bits) of token boundaries up to i, and ``open`` the starts from which a token may still grow.
+    ``last[i]`` is the last token of the first i pending bytes (for i = 0 the one emitted before
+    them), ``cuts[i]`` the set (as bits) of token boundaries up to i, and ``open`` the starts from
+    which a token may still grow, each with its place in the tree of tokens.
     """
 
-    __slots__ = ("before", "pending", "last", "cuts", "open")
+    __slots__ = ("pending", "last", "cuts", "open")
 
 
 class Transducer:
@@ -68,20 +70,36 @@ class Transducer:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.prefixes = {token[:i] for token in ranks for i in range(1, len(token))}
-        self.pairs: dict[tuple[bytes | None, bytes], bool] = {}
+        self.tokens = {rank: token for token, rank in ranks.items()}
         self.halves: dict[bytes, tuple[bytes, ...]] = {}
+        # The tree of tokens: (node << 8 | byte) -> node, the token that ends at a node, and whether longer ones pass it.
+        self.arcs: dict[int, int] = {}
+        self.ends: list[int | None] = [None]
+        self.grows = [True]
+        for token, rank in ranks.items():
+            node = 0
+            for byte in token:
+                self.grows[node] = True
+                arc = node << 8 | byte
+                node = self.arcs.get(arc)
+                if node is None:
+                    node = self.arcs[arc] = len(self.ends)
+                    self.ends.append(None)
+                    self.grows.append(False)
+            self.ends[node] = rank
         self.reset()
 
     def reset(self) -> None:
-        self.states: dict[tuple[bytes | None, bytes], _State] = {}
-        self.start = self._state(None, b"", (0,), (1,), (0,))
+        self.pairs: dict[tuple[int | None, int], bool] = {}
+        self.states: dict[tuple[int | None, bytes], _State] = {}
+        self.start = self._state(b"", (None,), (1,), ((0, 0),))
 
-    def _state(self, before, pending, last, cuts, starts) -> _State:
-        found = self.states.get((before, pending))
+    def _state(self, pending, last, cuts, starts) -> _State:
+        key = last[0], pending
+        found = self.states.get(key)
         if found is None:
-            found = self.states[before, pending] = _State()
-            found.before, found.pending, found.last, found.cuts, found.open = before, pending, last, cuts, starts
+            found = self.states[key] = _State()
+            found.pending, found.last, found.cuts, found.open = pending, last, cuts, starts
         return found
 
     def _halves(self, token: bytes) -> tuple[bytes, ...]:
@@ -93,17 +111,14 @@ class Transducer:
             found = self.halves[token] = tuple(merge([token[i : i + 1] for i in range(len(token))], earlier))
         return found
 
-    def _follows(self, before: bytes | None, token: bytes) -> bool:
+    def _follows(self, before: int | None, token: int) -> bool:
         """Whether merging the joined bytes keeps these two tokens (or makes this one, at the start).
 
         Undoes the merges on both sides of the boundary, the latest first, and looks for a merge
         across it that would have come earlier than the one undone.
         """
-        known = self.pairs.get((before, token))
-        if known is None:
-            known = len(self._halves(token)) <= 2 and (before is None or not self._crossed(before, token))
-            self.pairs[before, token] = known
-        return known
+        right = self.tokens[token]
+        return len(self._halves(right)) <= 2 and (before is None or not self._crossed(self.tokens[before], right))
 
     def _crossed(self, left: bytes, right: bytes) -> bool:
         rank, limit = self.ranks, None
@@ -120,52 +135,61 @@ class Transducer:
                 limit, right = rank[right] + 1, self._halves(right)[0]
 
     def _step(self, state: _State, byte: int) -> tuple[_State, tuple[int, ...]]:
-        text, last, cuts = state.pending + bytes((byte,)), state.last, state.cuts
-        end = len(text)
-        for start in state.open:
-            token = text[start:]
-            if token in self.ranks and self._follows(text[last[start] : start] if start else state.before, token):
-                break
-        else:
+        last, cuts, arcs, pairs = state.last, state.cuts, self.arcs, self.pairs
+        end, newest, starts = len(last), None, []
+        # What every later token's boundaries have in common is certain.
+        fixed = -1
+        for start, node in state.open:
+            node = arcs.get(node << 8 | byte)
+            if node is None:
+                continue
+            if newest is None and (token := self.ends[node]) is not None:
+                pair = last[start], token
+                follows = pairs.get(pair)
+                if follows is None:
+                    follows = pairs[pair] = self._follows(*pair)
+                if follows:
+                    newest, bounds = token, cuts[start] | 1 << end
+            # A later token starts at the end or where the rest still begins some longer token.
+            if self.grows[node]:
+                starts.append((start, node))
+                fixed &= cuts[start]
+        if newest is None:
             raise ValueError("the vocabulary lacks a single byte")
-        last, cuts = (*last, start), (*cuts, cuts[start] | 1 << end)
-        # A later token starts at the end or where the rest still begins some longer token.
-        starts = (*(s for s in state.open if text[s:] in self.prefixes), end)
-        fixed = cuts[end]
-        for s in starts:
-            fixed &= cuts[s]
-        cut, before, out = fixed.bit_length() - 1, state.before, ()
+        starts.append((end, 0))
+        text, last, cuts, out = state.pending + bytes((byte,)), (*last, newest), (*cuts, bounds), ()
+        cut = (fixed & bounds).bit_length() - 1
         if cut:
-            before, out = text[last[cut] : cut], self._tokens(text, last, cut)
-            text, starts = text[cut:], tuple(s - cut for s in starts)
-            last, cuts = (0, *(max(0, s - cut) for s in last[cut + 1 :])), tuple(c >> cut for c in cuts[cut:])
-        found = state[byte] = self._state(before, text, last, cuts, starts), out
+            out = self._tokens(last, cut)
+            text, last, cuts = text[cut:], last[cut:], tuple([c >> cut for c in cuts[cut:]])
+            starts = [(s - cut, node) for s, node in starts]
+        found = state[byte] = self._state(text, last, cuts, starts), out
         return found
 
-    def _tokens(self, text: bytes, last: tuple[int, ...], end: int) -> tuple[int, ...]:
+    def _tokens(self, last: tuple[int | None, ...], end: int) -> tuple[int, ...]:
         out = []
         while end:
-            out.append(self.ranks[text[last[end] : end]])
-            end = last[end]
-        return tuple(reversed(out))
-
-    def stream(self, data: Iterable[int]) -> Iterator[int]:
-        """Token ids of one word, each as soon as later bytes cannot change it."""
-        state = self.start
-        for byte in data:
-            state, out = state.get(byte) or self._step(state, byte)
-            if out:
-                yield from out
-        yield from self._tokens(state.pending, state.last, len(state.pending))
+            out.append(last[end])
+            end -= len(self.tokens[last[end]])
+        return tuple(out[::-1])
 
     def word(self, data: bytes) -> list[int]:
-        """Token ids of one word; a word that is itself a token stays whole."""
+        """Token ids of one word, each taken as soon as later bytes cannot change it.
+
+        A word that is itself a token stays whole.
+        """
         whole = self.ranks.get(data)
         if whole is not None:
             return [whole]
         if len(self.states) > MAX_STATES:
             self.reset()
-        return list(self.stream(data))
+        state, ids = self.start, []
+        for byte in data:
+            state, out = state.get(byte) or self._step(state, byte)
+            if out:
+                ids += out
+        ids += self._tokens(state.last, len(state.pending))
+        return ids
 
 
 class Recent(dict):
@@ -199,13 +223,16 @@ class Codec:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.transducer = Transducer(ranks)
         self.split = regex.compile(pattern)
-        self.tokens = {rank: token for token, rank in ranks.items()}
+        self.tokens = self.transducer.tokens
         self.chunks = Recent(self._chunk)
         self.spaced = Recent(lambda chunk: self._chunk(" " + chunk))
 
     def _chunk(self, chunk: str) -> bytes:
-        word = self.transducer.word
-        return np.array([i for piece in self.split.findall(chunk) for i in word(piece.encode())], "<u4").tobytes()
+        word, letters = self.transducer.word, chunk[1:] if chunk[:1] == " " else chunk
+        # Plain letters, with or without a space before them, are always one piece.
+        pieces = (chunk,) if letters.isascii() and letters.isalpha() else self.split.findall(chunk)
+        ids = [i for piece in pieces for i in word(piece.encode())]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
         out, start = [], 0
