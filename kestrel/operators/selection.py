@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.functions.ordering import consecutive_fold, md5_rank
+from kestrel.functions.ordering import consecutive_fold, exact_rank, md5_rank
 
 
 def _ceil_frac(n: F.Column, frac: float) -> F.Column:
@@ -47,6 +47,15 @@ def kfold(df: DataFrame, id_col: str, k: int = 5, seed: int = 0, group: Sequence
     return r.withColumn("fold", consecutive_fold(F.col("_rank"), F.col("_n"), k)).drop("_rank", "_n")
 
 
+def contiguous_kfold(df: DataFrame, id_col: str, k: int = 5) -> DataFrame:
+    """Add ``fold``: consecutive runs of the rows in ascending order of an integer id, first n mod k runs one larger.
+
+    Ids are unique, so a range of 2**16 ids, the share of one task, holds at most that many rows.
+    """
+    r = exact_rank(df, [F.col(id_col)], F.shiftright(F.col(id_col), 16))
+    return r.withColumn("fold", consecutive_fold(F.col("_rank"), F.col("_n"), k)).drop("_rank", "_n")
+
+
 def shuffle_splits(
     df: DataFrame, id_col: str, n_splits: int = 4, seed: int = 0, train_size: float = 0.5, test_size: float = 0.2
 ) -> DataFrame:

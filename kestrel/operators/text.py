@@ -70,6 +70,30 @@ def rank_terms(articles: DataFrame, vocab: Sequence[str], id_col: str = "line_id
     return joined.select("term", "n_docs", F.row_number().over(w).cast("int").alias("rank"))
 
 
+def term_pairs(articles: DataFrame, vocab: Sequence[str]) -> DataFrame:
+    """(term_a, term_b, n_both, n_either, overlap) for every two vocabulary terms, zero counts kept.
+
+    Articles are counted per distinct set of mentioned terms first, so pairs are formed from few
+    rows; no article or posting list is shuffled.
+    """
+    # Intersecting from the vocabulary's side gives equal sets the same order.
+    mentioned = F.array_intersect(vocabulary_array(vocab), tokens("text"))
+    sets = articles.groupBy(mentioned.alias("terms")).agg(F.count(F.lit(1)).alias("n"))
+    one = sets.select("n", "terms", F.explode("terms").alias("term_a"))
+    both = one.select("n", "term_a", F.explode("terms").alias("term_b")).groupBy("term_a", "term_b").agg(F.sum("n").alias("n_both"))
+    names = list(vocab)
+    pairs = [(a, b) for i, a in enumerate(names) for b in names[i + 1 :]]
+    frame = articles.sparkSession.createDataFrame(pairs, "term_a string, term_b string")
+    single = both.where("term_a = term_b")
+    n_a = single.select("term_a", F.col("n_both").alias("n_a"))
+    n_b = single.select("term_b", F.col("n_both").alias("n_b"))
+    count = lambda name: F.coalesce(F.col(name), F.lit(0)).cast("long")
+    joined = frame.join(both, ["term_a", "term_b"], "left").join(n_a, "term_a", "left").join(n_b, "term_b", "left")
+    counted = joined.select("term_a", "term_b", count("n_both").alias("n_both"), (count("n_a") + count("n_b") - count("n_both")).alias("n_either"))
+    overlap = F.when(F.col("n_either") > 0, F.col("n_both") / F.col("n_either")).otherwise(F.lit(0.0))
+    return counted.withColumn("overlap", overlap)
+
+
 def inverted_index(articles: DataFrame, vocab: Sequence[str], id_col: str = "line_id") -> DataFrame:
     """Nested inverted index: term -> ascending ids of mentioning articles; unmatched terms absent.
 

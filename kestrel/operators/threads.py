@@ -36,14 +36,14 @@ def answers(postings: DataFrame) -> DataFrame:
     )
 
 
-def thread_pairs(postings: DataFrame) -> DataFrame:
+def thread_pairs(q: DataFrame, a: DataFrame) -> DataFrame:
     """One row per (question, answer) with answer.parent_id = question.id.
 
-    A question with very many answers is a skewed join key; adaptive execution splits the
-    hot partition of the answer side while the question side holds one row per key.
+    ``q`` and ``a`` are rows as from ``questions`` and ``answers``. A question with very many answers
+    is a skewed join key. Adaptive execution splits its answers over several tasks if the questions
+    reach the join through a shuffle of their own, so pass them from a stored table, not straight
+    from the aggregate.
     """
-    q = questions(postings)
-    a = answers(postings)
     return q.join(a, q.question_id == a.parent_id, "inner").select(
         "question_id", F.col("tags").alias("question_tags"), "answer_id", F.col("score").alias("answer_score")
     )

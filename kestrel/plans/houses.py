@@ -30,6 +30,11 @@ def kfold_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.kfold(complete_houses(spark, data_dir), "house_id", 5, 0).select("house_id", "fold")
 
 
+def contiguous_kfold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(house_id, fold): five unshuffled folds of the complete priced houses, each a run of consecutive ids."""
+    return selection.contiguous_kfold(complete_houses(spark, data_dir), "house_id", 5).select("house_id", "fold")
+
+
 _COMPLETE = " AND ".join(f"{c} IS NOT NULL" for c in HOUSE_FEATURES)
 
 POLYNOMIAL_FEATURES_SQL = f"""
@@ -52,6 +57,11 @@ q AS (SELECT *, n // 5 AS q, n % 5 AS rm FROM r)
 SELECT house_id, CAST(CASE WHEN rk < rm * (q + 1) THEN rk // (q + 1) ELSE rm + (rk - rm * (q + 1)) // greatest(q, 1) END AS INTEGER) AS fold FROM q
 """
 
+CONTIGUOUS_KFOLD_SQL = f"""
+SELECT house_id, CAST(ntile(5) OVER (ORDER BY house_id) - 1 AS INTEGER) AS fold
+FROM houses WHERE {_COMPLETE} AND price IS NOT NULL
+"""
+
 
 def _priced(spark: SparkSession, data_dir: str) -> DataFrame:
     return complete_houses(spark, data_dir).withColumn("features", as_vector(HOUSE_FEATURES))

@@ -40,7 +40,9 @@ def posting_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def thread_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """(question_id, question_tags, answer_id, answer_score) for every question-answer pair."""
-    return threads.thread_pairs(_postings(spark, data_dir))
+    postings, out = _postings(spark, data_dir), work_dir(spark, "thread_pairs")
+    threads.questions(postings).write.parquet(f"{out}/questions")
+    return threads.thread_pairs(spark.read.parquet(f"{out}/questions"), threads.answers(postings))
 
 
 def best_answer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,12 +51,17 @@ def best_answer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Integer points of answered questions with a known tag; unknown tags are reported."""
-    vectors, unknown = threads.language_vectors(threads.best_answer_scores(_postings(spark, data_dir)))
+    """Integer points of answered questions with a known tag.
+
+    Questions with unknown tags go to the table ``unknown_tags``, their number per tag to
+    ``unknown_tag_counts``. The lines are parsed once, for the table of best scores.
+    """
     out = work_dir(spark, "language_vectors")
+    threads.best_answer_scores(_postings(spark, data_dir)).write.parquet(f"{out}/best_scores")
+    vectors, unknown = threads.language_vectors(spark.read.parquet(f"{out}/best_scores"))
     unknown.write.parquet(f"{out}/unknown_tags")
-    vectors.write.parquet(f"{out}/vectors")
-    return spark.read.parquet(f"{out}/vectors")
+    unknown.groupBy("tags").agg(F.count(F.lit(1)).alias("n_questions")).write.parquet(f"{out}/unknown_tag_counts")
+    return vectors
 
 
 def score_sum_max(spark: SparkSession, data_dir: str) -> DataFrame:

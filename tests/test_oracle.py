@@ -15,6 +15,7 @@ CASES = {
     "wiki_rank_job": (articles.wiki_rank_job, articles.LANGUAGE_RANKING_SQL),
     "article_scan": (articles.article_scan, articles.ARTICLE_SCAN_SQL),
     "mention_filter": (articles.mention_filter, articles.MENTION_FILTER_SQL),
+    "language_pairs": (articles.language_pairs, articles.LANGUAGE_PAIRS_SQL),
     "language_index": (articles.language_index, articles.LANGUAGE_INDEX_SQL),
     "top_words_per_language": (articles.top_words_per_language, articles.TOP_WORDS_SQL),
     "rank_terms_from_index": (articles.rank_terms_from_index, articles.MENTIONED_RANKING_SQL),
@@ -48,6 +49,7 @@ CASES = {
     "stratified_kfold": (biopsies.stratified_kfold, biopsies.STRATIFIED_KFOLD_SQL),
     "polynomial_features": (houses.polynomial_features, houses.POLYNOMIAL_FEATURES_SQL),
     "kfold_assign": (houses.kfold_assign, houses.KFOLD_ASSIGN_SQL),
+    "contiguous_kfold": (houses.contiguous_kfold, houses.CONTIGUOUS_KFOLD_SQL),
     "knn_neighbours": (flowers.knn_neighbours, flowers.KNN_NEIGHBOURS_SQL),
     "knn_classify": (flowers.knn_classify, flowers.KNN_CLASSIFY_SQL),
     "classifier_accuracy": (flowers.classifier_accuracy, flowers.CLASSIFIER_ACCURACY_SQL),

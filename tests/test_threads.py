@@ -18,7 +18,7 @@ def _postings(spark, lines):
 def test_pairs_scores_and_vectors(spark):
     postings, bad = _postings(spark, LINES)
     assert bad.count() == 0
-    pairs = sorted((r["question_id"], r["answer_id"]) for r in threads.thread_pairs(postings).collect())
+    pairs = sorted((r["question_id"], r["answer_id"]) for r in threads.thread_pairs(threads.questions(postings), threads.answers(postings)).collect())
     assert pairs == [(1, 2), (1, 3), (4, 5), (7, 8)]
     best = {r["question_id"]: r["high_score"] for r in threads.best_answer_scores(postings).collect()}
     assert best == {1: 8, 4: 0, 7: 4}
