@@ -1,8 +1,12 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from kestrel.operators import integer_kmeans as ikm
 from kestrel.operators import sampling, threads
+from kestrel.operators.text import LANGUAGES
+from kestrel.plans import postings as plans
 from kestrel.sources.postings import parse_postings
 
 LINES = [
@@ -77,3 +81,12 @@ def test_per_group_sample_checks(spark):
         sampling.per_group_sample(df, 7, 3, "lang_index", "question_id")
     with pytest.raises(ValueError):
         sampling.per_group_sample(df.where(F.col("question_id") < 4), 6, 3, "lang_index", "question_id")
+
+
+def test_unknown_tags_are_counted(spark, sf001, monkeypatch, tmp_path):
+    monkeypatch.setattr(plans, "work_dir", lambda spark, name: str(tmp_path / name))
+    plans.language_vectors(spark, sf001)
+    scored = plans.best_answer_scores(spark, sf001).collect()
+    want = Counter(r["tags"] for r in scored if r["tags"] is not None and r["tags"] not in LANGUAGES)
+    got = spark.read.parquet(str(tmp_path / "language_vectors" / "unknown_tag_counts")).collect()
+    assert {r["tags"]: r["n_questions"] for r in got} == want and want
