@@ -13,8 +13,9 @@ TREES = 64
 BITS = 24
 # Rows of the vectors' and the queries' blocks; each pair of blocks is one task's unit of work.
 BLOCK, QUERIES = 16_384, 4_096
-# Candidates a query gathers over all trees of a block, repeats included, as a share of the block.
-SHARE = 0.4
+# Different candidates that a query gathers in a block at least: a share of the block, and so many per
+# neighbour wanted. A block with fewer vectors is compared whole.
+SHARE, LEAST = 0.4, 200
 
 
 class Forest:
@@ -32,30 +33,34 @@ class Forest:
         sides = (vectors @ self.planes > 0).reshape(len(vectors), TREES, BITS)
         return sides @ (1 << np.arange(BITS - 1, -1, -1))
 
-    def candidates(self, queries: np.ndarray, share: float = SHARE):
-        """For each query, the vectors that share a prefix with it in some tree.
+    def candidates(self, queries: np.ndarray, k: int = 5):
+        """Each query's position, in no order, with the vectors that share a prefix with it in some tree.
 
         Starts at the longest prefixes and climbs all trees together, a bit at a time, until the
-        runs hold ``share`` of the block.
+        runs hold enough different vectors or the whole block. The query itself may be one of them
+        and is not counted.
         """
-        strings, wanted = self.strings(queries), max(20, share * self.size)
-        low, high = np.zeros_like(strings), np.full_like(strings, self.size)
-        climbing = np.ones(len(queries), bool)
+        strings = self.strings(queries)
+        wanted = min(self.size, 1 + max(LEAST * k, math.ceil(SHARE * self.size)))
+        climbing = np.arange(len(queries))
         for cut in range(BITS + 1):
             own = strings[climbing] >> cut << cut
-            a, b = np.empty_like(own), np.empty_like(own)
+            low, high = np.empty_like(own), np.empty_like(own)
             for t in range(TREES):
-                a[:, t] = np.searchsorted(self.sorted[:, t], own[:, t])
-                b[:, t] = np.searchsorted(self.sorted[:, t], own[:, t] + (1 << cut))
-            low[climbing], high[climbing] = a, b
-            climbing[climbing] = (b - a).sum(axis=1) < wanted
-            if not climbing.any():
+                low[:, t] = np.searchsorted(self.sorted[:, t], own[:, t])
+                high[:, t] = np.searchsorted(self.sorted[:, t], own[:, t] + (1 << cut))
+            on = np.ones(len(climbing), bool)
+            # Runs overlap, so they hold at most as many different vectors as rows.
+            for i in np.flatnonzero((high - low).sum(axis=1) >= wanted):
+                found = np.zeros(self.size, bool)
+                for t in range(TREES):
+                    found[self.order[low[i, t] : high[i, t], t]] = True
+                if np.count_nonzero(found) >= wanted:
+                    on[i] = False
+                    yield climbing[i], np.flatnonzero(found)
+            climbing = climbing[on]
+            if not len(climbing):
                 break
-        for a, b in zip(low, high):
-            found = np.zeros(self.size, bool)
-            for t in range(TREES):
-                found[self.order[a[t] : b[t], t]] = True
-            yield np.flatnonzero(found)
 
 
 def usable(vector: Column) -> Column:
@@ -96,7 +101,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "v
             asked_ids, wanted = right.column("id").to_numpy(), _matrix(right)
             norms = np.sqrt((rows * rows).sum(axis=1))
             forest = Forest(rows / norms[:, None])
-            for query, vector, found in zip(asked_ids, wanted, forest.candidates(wanted)):
+            for at, found in forest.candidates(wanted, k):
+                query, vector = asked_ids[at], wanted[at]
                 found = found[ids[found] != query]
                 scores = (rows[found] * vector).sum(axis=1) / (norms[found] * np.sqrt((vector * vector).sum()))
                 best = np.lexsort((ids[found], -scores))[:k]

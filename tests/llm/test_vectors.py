@@ -25,3 +25,15 @@ def test_recall_ties_and_unusable_vectors(spark):
     assert hits / total >= 0.9
     assert got[got.query_id == 0].sort_values("rank").vec_id.tolist() == [2000, 2001, 2002, 2003, 2004]
     assert not got.query_id.isin([3000]).any()
+
+
+def test_small_tables_are_searched_whole(spark):
+    x = np.random.default_rng(8).standard_normal((150, 64))
+    # Three vectors of another length form a block of their own.
+    rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(1000 + i, [1.0, float(i)]) for i in range(3)]
+    df = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    got = nearest(df, df).toPandas().sort_values(["query_id", "rank"]).groupby("query_id").vec_id.agg(list)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    score = x @ x.T - 9 * np.eye(len(x))
+    assert [got[i] for i in range(150)] == np.argsort(-score, axis=1)[:, :5].tolist()
+    assert got[1000] == [1001, 1002] and got[1002] == [1001, 1000]
