@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, data_dir) and returns a table; ``run`` writes every stage's table as
 Parquet to the shared work folder and reads it for the next, so a lost executor never repeats more
-than one stage. All stages but the last keep the columns of the input table.
+than one stage. All stages but the last keep the columns of the input table. Any column may hold
+nulls, ids included, and rows may be repeated.
 """
 
 from __future__ import annotations
@@ -14,6 +15,22 @@ from kestrel.llm import bpe, mixing, quality, queries, repeats, simhash
 from kestrel.session import table_path, work_dir
 
 
+def with_row_key(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` and the name of an integer column that differs in every row.
+
+    That is ``doc_id`` where it is never null nor repeated. Else rows are numbered in its order, nulls
+    last, and stored, so that every later reading sees the same numbers.
+    """
+    ids = docs.groupBy("doc_id").count()
+    if ids.where("doc_id is null or count > 1").isEmpty():
+        return docs, "doc_id"
+    # The place in the input spreads rows of the same id over the sorted parts.
+    placed = docs.withColumn("_row", F.monotonically_increasing_id()).orderBy(F.col("doc_id").asc_nulls_last(), "_row")
+    folder = work_dir(spark, "rows")
+    placed.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    return spark.read.parquet(folder), "_row"
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass every quality rule."""
     return quality.keep_good(docs)
@@ -21,20 +38,23 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group."""
-    first = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    rows, key = with_row_key(spark, docs)
+    first = simhash.near_duplicates(rows, key).where(F.col(key) == F.col("component_id")).select(key)
+    return rows.join(first, key, "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the passages that earlier ones hold; texts without any keep their layout."""
-    cut = repeats.cut_repeats(docs)
+    rows, key = with_row_key(spark, docs)
+    cut = repeats.cut_repeats(rows, key).select(docs.columns)
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Every document as often as the mix of sources takes it."""
-    mix = mixing.mix_sources(docs).where("times > 0").select(F.col("doc_id").alias("_mix_id"), "times")
-    joined = docs.join(mix, F.col("doc_id") == F.col("_mix_id"))
+    rows, key = with_row_key(spark, docs)
+    mix = mixing.mix_sources(rows, key).where("times > 0").select(F.col(key).alias("_mix_id"), "times")
+    joined = rows.join(mix, F.col(key) == F.col("_mix_id"))
     return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), "times"))).select(docs.columns)
 
 
