@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,35 +47,67 @@ COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER I
 ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
     ),
 )
-# Spellings that mean the same in a licence, as pattern and replacement.
+# Wordings that mean the same in a licence, owners' names included, as pattern and replacement. They
+# apply to text in lower case, without punctuation and singly spaced.
 SPELLINGS = (
     (r"\blicence", "license"),
-    (r"\bsub[- ]license", "sublicense"),
-    (r"\bnon[- ]?infringement\b", "noninfringement"),
-    (r"\bcopyright (owner|holder)", "copyright holder"),
+    (r"\bsub license", "sublicense"),
+    (r"\bnon infringement\b", "noninfringement"),
+    (r"\bcopyright owner", "copyright holder"),
     (r"\bmerchantibility\b", "merchantability"),
-    (r"\bhttps://", "http://"),
+    (r"\bhttps\b", "http"),
+    (r"\bneither the names? .{1,100}? nor ", "neither the name of the copyright holder nor "),
+    (r"\bprovided by .{1,100}? as is\b", "provided by the copyright holder as is"),
+    (r"\bas is and .{1,100}? disclaims?\b", "as is and the author disclaims"),
+    (r"\bin no event shall .{1,100}? be liable\b", "in no event shall the copyright holder be liable"),
+    (r"\b(51 franklin|59 temple|675 mass) [a-z0-9 ]{1,40}? ma \d{5}( \d{4})?( usa)?\b", ""),
 )
 # A line that only says who holds the rights, and the words that any licence text has at least one of.
-COPYRIGHT_LINE = r"(?im)^\W*(copyright\b|\(c\)|©)[^\n]*(\d{4}|all rights reserved)[^\n]*$"
-MARKERS = r"(?i)licen[cs]|permission|copyright"
+COPYRIGHT_LINE = r"(?im)^\W*(copyright\b|\(c\)|©)[^\n]*(\d{4}|\d\dyy|yyyy|[<\[]year|all rights reserved)[^\n]*$"
+MARKERS = r"(?i)licen[cs]|permission|copyright|redistribution"
+# Lines above the terms: the licence's name, version, date and address, and owners named without a year.
+# Within the terms, a wrapped line may begin with "copyright", so only the first lines are judged so.
+_NAMES = (
+    r"the|mit|x11|expat|isc|0?bsd|zero|two|three|clause|simplified|new|modified|revised|free|apache|software|mozilla|gnu|lesser"
+    r"|general|public|licen[cs]e|version|v?\d+|january|february|june"
+)
+_RULE = r"[\s=*#/-]*"
+HEADING = (
+    rf"(?i)\A{_RULE}(?:(?:(?:(?:{_NAMES})\b[^\w\n]*){{1,15}}|https?://\S*[^\w\n]*|<https?://\S*[^\w\n]*"
+    rf"|(?:copyright\b|\(c\)|©)[^\n]*|all rights reserved\W*?)\n{_RULE}){{1,20}}"
+)
 
 
 def canonical(text: Column) -> Column:
-    """The text in lower case, without copyright lines and punctuation, in common spelling, singly spaced."""
-    text = F.lower(F.regexp_replace(text, COPYRIGHT_LINE, ""))
+    """The text in lower case, without title, copyright lines and punctuation, in common wording, singly spaced."""
+    text = F.lower(F.regexp_replace(F.regexp_replace(text, COPYRIGHT_LINE, ""), HEADING, ""))
+    text = F.regexp_replace(text, r"[^\p{L}\p{N}]+", " ")
     for pattern, common in SPELLINGS:
         text = F.regexp_replace(text, pattern, common)
-    return F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
+    return F.trim(F.regexp_replace(text, " +", " "))
+
+
+def whole_licenses() -> list[tuple[str, str]]:
+    """Identifier and text of the licences in ``license_texts``, in the forms that they are passed on in.
+
+    That is with and without the advice after the terms, and with and without numbers before the clauses.
+    """
+    found = []
+    for file in sorted((files("kestrel.llm") / "license_texts").iterdir(), key=lambda file: file.name):
+        text, name = file.read_text("utf-8"), file.name.removesuffix(".txt")
+        terms = re.split(r"(?<=END OF TERMS AND CONDITIONS)", text)[0]
+        found += [(name, form) for whole in (text, terms) for form in (whole, re.sub(r"(?m)^ *\d+\. ", "", whole))]
+    return found
 
 
-def known_digests(spark: SparkSession, known=KNOWN_TEXTS) -> DataFrame:
-    """``digest`` of each known text's canonical form, with its ``license``."""
-    texts = spark.createDataFrame(list(known), "license string, text string")
+def known_digests(spark: SparkSession, known=None) -> DataFrame:
+    """``digest`` of each known text's canonical form, with its ``license``; ``known`` replaces the library's texts."""
+    known = [*KNOWN_TEXTS, *whole_licenses()] if known is None else list(known)
+    texts = spark.createDataFrame(known, "license string, text string")
     return texts.select(F.sha2(canonical(F.col("text")), 256).alias("digest"), "license").dropDuplicates(["digest"])
 
 
-def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", known=KNOWN_TEXTS) -> DataFrame:
+def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", known=None) -> DataFrame:
     """Each row's id, ``license`` if its entire text is a known one, and ``notices``, the sorted
     licences that a line of it names in full.
 

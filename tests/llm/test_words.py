@@ -172,6 +172,20 @@ def test_licenses_ignore_case_spelling_and_owner(spark):
     }
 
 
+def test_whole_licenses_with_title_and_owner(spark):
+    whole = {name: text for name, text in reversed(licenses.whole_licenses())}
+    mit, bsd = licenses.KNOWN_TEXTS[-1][1], whole["BSD-3-Clause"]
+    rows = [("MIT", f"{title}\n\n{owner}\n\n{mit}") for title in ("MIT License", "The MIT License (MIT)") for owner in ("Copyright Somebody", "(c) Some Body\nAll rights reserved.")]
+    rows += [("ISC", "ISC License\n\nCopyright (c) 2020, Somebody\n\n" + licenses.KNOWN_TEXTS[-2][1])]
+    rows += [("BSD-3-Clause", "BSD 3-Clause License\n\nCopyright Somebody\n" + re.sub(r"(?m)^\d\.", " *", bsd).replace("the copyright holder nor", "Somebody nor"))]
+    rows += [(name, re.sub(r"(?<=\S)\n(?=\S)", " ", text)) for name, text in whole.items()]
+    rows += [(None, whole["GPL-3.0"] + "\nand more"), (None, "MIT License\n"), (None, "Copyright Somebody\n")]
+    df = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id bigint, text string")
+    got = by_id(licenses.scan_licenses(df))
+    assert [got[i]["license"] for i in range(len(rows))] == [name for name, _ in rows]
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "BSD-2-Clause"} < set(whole)
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     path = queries.tokenizer_file("byte_bpe_multi_50k.tiktoken")
