@@ -21,6 +21,10 @@ MOST_TERMS = 5000
 # Terms from this length on match with one letter changed, added or left out.
 FUZZY_LENGTH = 5
 WORD = re.compile(r"[^\W\d_]+")
+# Digits and symbols that can stand for a letter, or part two, inside a word.
+MARKS = r"[\d_*@$!#%&+=|^~.'’-]"
+# Words with such marks between their letters, as one unit.
+UNIT = re.compile(rf"[^\W\d_]+(?:{MARKS}[^\W\d_]+)*")
 QUOTES = "\"“”„«»‹›"
 # Characters on either side of a term that tell a quotation from direct speech.
 CONTEXT = 60
@@ -101,21 +105,36 @@ class Scorer:
 
     def __post_init__(self):
         self.matcher = Matcher(self.terms, self.harmless)
-        self.words = Recent(self.matcher.matches)
+        self.units = Recent(self._terms)
 
     def __reduce__(self):
         return Scorer, (self.terms, self.harmless, self.weights)
 
+    def _terms(self, unit: str) -> tuple[tuple[int, int], ...]:
+        """Start and end of the terms in a unit: words, and two words with the mark between them."""
+        words = [found.span() for found in WORD.finditer(unit)]
+        plain = [self.matcher.matches(unit[a:b]) for a, b in words]
+        spans = [span for span, one in zip(words, plain) if one]
+        joined = False
+        for k in range(1, len(words)):
+            a, b = words[k - 1][0], words[k][1]
+            # A word counts once, whether it is a term itself or only together with its neighbour.
+            joined = not (joined or plain[k - 1] or plain[k]) and self.matcher.matches(unit[a:b])
+            if joined:
+                spans.append((a, b))
+        return tuple(sorted(spans))
+
     def features(self, text: str) -> tuple[float, float]:
         """Log counts of terms said directly and of terms in quotation."""
         lowered = text.lower()
-        if not any(map(self.words.__getitem__, WORD.findall(lowered))):
+        if not any(map(self.units.__getitem__, UNIT.findall(lowered))):
             return 0.0, 0.0
         direct = quoted = 0
-        for found in WORD.finditer(lowered):
-            if self.words[found[0]]:
-                before = lowered[max(0, found.start() - CONTEXT) : found.start()].rpartition("\n")[2]
-                after = lowered[found.end() : found.end() + CONTEXT].partition("\n")[0]
+        for found in UNIT.finditer(lowered):
+            for a, b in self.units[found[0]]:
+                start, end = found.start() + a, found.start() + b
+                before = lowered[max(0, start - CONTEXT) : start].rpartition("\n")[2]
+                after = lowered[end : end + CONTEXT].partition("\n")[0]
                 inside = sum(map(before.count, QUOTES)) % 2 and any(q in after for q in QUOTES)
                 quoted += bool(inside)
                 direct += not inside
@@ -158,7 +177,10 @@ def learn_toxicity(
     toxic, clean = classes.get(1, 0), classes.get(0, 0)
     if not toxic:
         return Scorer([])
-    found = rows.select("toxic", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word"))
+    # Words with a mark inside are counted too: "who're" is one edit from another word, and harmless.
+    marked = F.regexp_extract_all(F.lower("text"), F.lit(rf"\p{{L}}+{MARKS}\p{{L}}+"), F.lit(0))
+    spoken = F.concat(F.split(F.lower("text"), r"[^\p{L}]+"), marked)
+    found = rows.select("toxic", F.explode(F.array_distinct(spoken)).alias("word"))
     counts = found.where("word <> ''").groupBy("word").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
     ratio = (F.col("bad") / toxic) / ((F.col("good") + 0.5) / max(clean, 1))
     strong = (F.col("bad") >= max(3, LEAST_SHARE * toxic)) & (ratio >= LEAST_RATIO)

@@ -155,6 +155,15 @@ def test_misspelled_terms():
     assert all(map(matcher.matches, near)) and not any(map(matcher.matches, ["glorgen", "zor", "blogn", "", "zorks"]))
 
 
+def test_terms_with_a_letter_replaced_or_parted_by_a_mark():
+    # Invented words stand for a lexicon.
+    scorer = toxicity.Scorer(["blorgen", "zork"], frozenset(["blor'gen"]))
+    for text in ("you blo7gen", "a bl*rgen!", "Blor-gen.", "blorgen-like", "x-blo_gen"):
+        assert scorer.features(text) == (np.log1p(1), 0), text
+    assert scorer.features('they said "bl@rgen" once') == (0, np.log1p(1))
+    assert scorer.features("blor'gen bl**gen z-ork blo gen") == (0, 0)
+
+
 def test_toxicity_by_held_out_labels(spark):
     data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     got = queries.document_toxicity(spark, data).where("held_out").toPandas()
