@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.ordering import md5_key
 from kestrel.functions.vectors import const_matrix
+from kestrel.llm.components import connected_components
 from kestrel.operators import neighbors as nb
 from kestrel.session import adaptive_off, checkpoint_root
 
@@ -110,8 +111,7 @@ def dbscan(points: DataFrame, id_col: str, eps2: float, min_samples: int, dim: i
 
     Identical points are collapsed to weighted locations first; neighbours are pairs of
     locations with squared distance <= eps2 (grid cells of side sqrt(eps2)). Clusters are the
-    connected components of core locations by iterative min-label propagation with pointer
-    jumping; labels are checkpointed to keep lineage short.
+    connected components of core locations, however long their chains are.
     """
     checkpoint_root(points.sparkSession)
     locs = points.groupBy("features").agg(F.count(F.lit(1)).alias("w"), F.min(id_col).alias("loc")).persist()
@@ -128,22 +128,11 @@ def dbscan(points: DataFrame, id_col: str, eps2: float, min_samples: int, dim: i
         .select("a", "b")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    labels = core.select("loc", F.col("loc").alias("label"))
-    for i in range(200):
-        prop = edges.join(labels.withColumnRenamed("loc", "b"), "b").groupBy("a").agg(F.min("label").alias("m"))
-        new = labels.join(prop.withColumnRenamed("a", "loc"), "loc", "left").select(
-            "loc", F.least("label", F.coalesce("m", "label")).alias("label")
-        )
-        hop = new.alias("x").join(new.alias("y"), F.col("x.label") == F.col("y.loc"), "left").select(
-            F.col("x.loc").alias("loc"), F.least(F.col("x.label"), F.coalesce(F.col("y.label"), F.col("x.label"))).alias("label")
-        )
-        # Each step reads the previous labels several times; checkpointing keeps the plan flat.
-        hop = hop.checkpoint()
-        moved = hop.join(labels.withColumnRenamed("label", "old"), "loc").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = hop
-        if moved == 0:
-            break
-    core_labels = labels.withColumnRenamed("label", "cluster")
+    # Core locations without another one in reach are clusters of their own.
+    groups = connected_components(edges)
+    core_labels = core.join(groups, F.col("loc") == F.col("node"), "left").select(
+        "loc", F.coalesce("component", "loc").alias("cluster")
+    )
     border = (
         pairs.join(core_labels.withColumnRenamed("loc", "b"), "b")
         .groupBy("a")

@@ -106,6 +106,14 @@ def test_dbscan_matches_brute_force(spark):
     assert got == {i: (int(label[i]), bool(core[i])) for i in range(len(X))}
 
 
+def test_dbscan_joins_a_long_chain(spark):
+    # The smallest id lies at one end and all others fall towards the far end.
+    rows = [(0, [0.0, 0.0])] + [(300 - i, [float(i), 0.0]) for i in range(1, 300)] + [(900, [900.0, 0.0])]
+    df = spark.createDataFrame(rows, "flower_id bigint, features array<double>")
+    got = {r["flower_id"]: r["cluster"] for r in clustering.dbscan(df, "flower_id", 1.0, 2).collect()}
+    assert got == {i: 0 for i in range(300)} | {900: -1}
+
+
 def test_exact_quantiles_match_numpy(spark):
     rng = np.random.default_rng(4)
     v = np.r_[rng.lognormal(size=997), [0.0, 0.0, 0.0]]
