@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.ordering import md5_key
 from kestrel.functions.vectors import const_matrix
-from kestrel.llm.components import connected_components
+from kestrel.operators.components import connected_components
 from kestrel.operators import neighbors as nb
 from kestrel.session import adaptive_off, checkpoint_root
 
