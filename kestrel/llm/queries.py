@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import bpe, language, licenses, mixing, neighbours, quality, repeats, simhash, token_count, toxicity
+from kestrel.llm import bpe, language, licenses, minhash, mixing, neighbours, quality, repeats, simhash, token_count, toxicity
 from kestrel.session import table_path
 
 
@@ -85,3 +85,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest embeddings found for every fiftieth one."""
     vectors = _table(spark, data_dir, "embeddings")
     return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their runs of three words."""
+    return minhash.similar_texts(_table(spark, data_dir, "documents"), shingle=3, percent=85)
