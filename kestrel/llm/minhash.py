@@ -104,56 +104,55 @@ def _with_values(pairs: DataFrame, table: DataFrame) -> DataFrame:
     return pairs
 
 
-def _estimated(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+def _estimated(pairs: DataFrame, percent: int) -> DataFrame:
     """Pairs whose union sketch, the smallest values of both texts together, holds enough shared ones."""
-    union = F.slice(F.array_sort(F.array_union("of_a", "of_b")), 1, SKETCH)
-    shared = F.size(F.array_intersect(F.array_intersect("of_a", "of_b"), "union"))
+    a, b = (F.slice(f"of_{side}", 1, SKETCH) for side in ("a", "b"))
+    pairs = pairs.withColumn("union", F.slice(F.array_sort(F.array_union(a, b)), 1, SKETCH))
+    shared = F.size(F.array_intersect(F.array_intersect(a, b), "union"))
     whole = F.size("union") < SKETCH
     enough = F.when(whole, 100 * shared >= percent * F.size("union")).otherwise(shared >= _expected(percent))
-    return _with_values(pairs, sketches).withColumn("union", union).where(enough).select("a", "b")
+    return pairs.where(enough).drop("union")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs whose full sets are similar enough."""
-    both = F.size(F.array_intersect("of_a", "of_b"))
-    found = _with_values(pairs, sets).withColumn("both", both)
+    found = _estimated(_with_values(pairs, sets), percent).withColumn("both", F.size(F.array_intersect("of_a", "of_b")))
     return found.where(100 * F.col("both") >= percent * (F.col("n_a") + F.col("n_b") - F.col("both"))).select("a", "b")
 
 
-def _groups(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``node`` and ``component`` of all ``nodes``."""
-    found = connected_components(links)
-    return nodes.join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+def _link_crowded(lists: DataFrame, links: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``node`` and ``component`` of all ``nodes``, by ``links`` and those still to be found within ``lists`` of any length.
 
-
-def _link_crowded(lists: DataFrame, links: DataFrame, confirm, percent: int) -> DataFrame:
-    """``links`` with those that join further groups within ``lists`` of any length.
-
-    In every list that still holds several groups, the texts with the fewest rare values are compared with
-    all members of other groups, then leave the list: first one, then sixteen times as many each round.
-    As similar texts gather around such central ones, most lists soon hold one group or no possible pair.
+    In every list the texts with the fewest rare values are compared with all members of other groups, then
+    leave it: first one, then sixty-four times as many each round, until each list holds only one group.
+    Similar texts gather around such central ones, so most lists are done after the first.
     """
-    hubs = 1
-    lists = lists.checkpoint()
-    groups = _groups(links, lists.select("node").distinct()).checkpoint()
+    # What a text has left must do for the smallest text of the list at least.
+    room = lambda left, n: (100 + percent) * left >= percent * n
+    least = lists.groupBy("value").agg(F.min("n").alias("least"))
+    live = lists.join(least, "value").where(room(F.col("left"), F.col("n") + F.col("least"))).drop("least")
+    live = live.withColumn("component", F.col("node")).checkpoint()
+    groups, hubs = nodes.select("node", F.col("node").alias("component")), 1
     while True:
-        live = lists.join(groups, "node")
-        open_lists = live.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("n").alias("least"))
-        live = live.join(open_lists.where("low < high").drop("low", "high"), "value")
-        # What a text has left must still do for the smallest text of the list.
-        live = live.where((100 + percent) * F.col("left") >= percent * (F.col("n") + F.col("least"))).drop("least").checkpoint()
-        if live.isEmpty():
-            return links
         central = Window.partitionBy("value").orderBy(F.col("n") - F.col("left"), "node")
         chosen = live.withColumn("place", F.row_number().over(central)).where(F.col("place") <= hubs).drop("place").checkpoint()
         apart = F.col("x.component") != F.col("y.component")
-        enough = (100 + percent) * F.least("x.left", "y.left") >= percent * (F.col("x.n") + F.col("y.n"))
-        found = confirm(_pairs(chosen, live, percent, apart, enough)).checkpoint()
-        if not found.isEmpty():
-            links = links.union(found)
-            groups = _groups(links, groups.select("node")).checkpoint()
-        lists = live.join(chosen.select("value", "node"), ["value", "node"], "left_anti").drop("component")
-        hubs *= 16
+        enough = room(F.least("x.left", "y.left"), F.col("x.n") + F.col("y.n"))
+        links = links.union(_similar(_pairs(chosen, live, percent, apart, enough), sets, percent)).checkpoint()
+        if not links.isEmpty():
+            # Links between groups found earlier join these as a whole.
+            for side in ("a", "b"):
+                links = links.join(groups.select(F.col("node").alias(side), F.col("component").alias(f"of_{side}")), side)
+            joined = connected_components(links.select(F.col("of_a").alias("a"), F.col("of_b").alias("b")))
+            joined = joined.select(F.col("node").alias("component"), F.col("component").alias("wider"))
+            groups = groups.join(joined, "component", "left").select("node", F.coalesce("wider", "component").alias("component"))
+            groups = groups.checkpoint()
+        live = live.join(chosen.select("value", "node"), ["value", "node"], "left_anti").drop("component").join(groups, "node")
+        several = live.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        live = live.join(several.select("value"), "value").checkpoint()
+        if live.isEmpty():
+            return groups
+        links, hubs = links.select("a", "b").limit(0), hubs * 64
 
 
 def similar_texts(
@@ -184,7 +183,7 @@ def similar_texts(
     lists = _rare_first(nodes).checkpoint()
     ordered = F.col("x.node") < F.col("y.node")
     short = lists.where(F.col("texts") <= SHORT)
-    pairs = _estimated(_pairs(short, short, percent, ordered), nodes, percent).checkpoint()
+    pairs = _estimated(_with_values(_pairs(short, short, percent, ordered), nodes), percent).select("a", "b").checkpoint()
     crowded = lists.where(F.col("texts") > SHORT).select("node").distinct().checkpoint()
 
     # Full sets, for the texts that need them.
@@ -197,12 +196,10 @@ def similar_texts(
     # Texts of long lists meet again by their full sets, where far fewer values can differ.
     full = _rare_first(sets.join(crowded, "node", "left_semi")).checkpoint()
     short = full.where(F.col("texts") <= SHORT)
-    more = _estimated(_pairs(short, short, percent, ordered), nodes, percent)
-    links = _similar(pairs.union(more).distinct(), sets, percent).checkpoint()
-    confirm = lambda found: _similar(_estimated(found, nodes, percent), sets, percent)
-    links = _link_crowded(full.where(F.col("texts") > SHORT), links, confirm, percent)
+    links = _similar(pairs.union(_pairs(short, short, percent, ordered)).distinct(), sets, percent)
+    groups = _link_crowded(full.where(F.col("texts") > SHORT), links, nodes, sets, percent)
 
-    groups = nodes.select("node", "digest", "id").join(_groups(links, nodes.select("node")), "node").checkpoint()
+    groups = nodes.select("node", "digest", "id").join(groups, "node").checkpoint()
     lowest = groups.groupBy("component").agg(F.min("id").alias("component_id"))
     named = groups.join(lowest, "component").select("digest", "component_id")
     out = marks.join(named, "digest", "left").withColumn("component_id", F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")))
