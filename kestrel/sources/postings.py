@@ -92,3 +92,25 @@ def parse_postings(lines: DataFrame, line_col: str = "line") -> tuple[DataFrame,
     good = parsed.where(F.col("ok")).select(*POSTING_SCHEMA.names)
     bad = parsed.where(~F.col("ok")).select("line")
     return good.distinct(), bad
+
+
+def read_line_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``line``: every line of the UTF-8 text files of a folder. Only a line feed ends a line."""
+    return spark.read.option("lineSep", "\n").text(folder).withColumnRenamed("value", "line")
+
+
+# Kinds of line in the order in which they are tried; the last three are accepted.
+LINE_KINDS = ("empty", "short", "bad number", "question", "answer", "other type")
+
+
+def line_kind(line: F.Column, fields: F.Column) -> F.Column:
+    """Which of ``LINE_KINDS`` a line is, by its ``split_fields``. Numbers may be of any length."""
+    whole = [F.get(fields, F.lit(k)).rlike(INTEGER) for k in (0, 1, 4)]
+    optional = [F.get(fields, F.lit(k)).rlike(INTEGER + r"|\A\z") for k in (2, 3)]
+    numbers = whole[0] & whole[1] & whole[2] & optional[0] & optional[1]
+    of_type = lambda digit: F.get(fields, F.lit(0)).rlike(rf"\A\+?0*{digit}\z")
+    tests = (line == "", F.size(fields) < 5, ~numbers, of_type(1), of_type(2))
+    kind = F
+    for test, name in zip(tests, LINE_KINDS):
+        kind = kind.when(test, F.lit(name))
+    return kind.otherwise(F.lit(LINE_KINDS[-1]))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from kestrel.session import spread, table_path
+from kestrel.sources.delimited import read_headed_csv
 
 TRIP_SCHEMA = T.StructType(
     [
@@ -27,3 +28,11 @@ TRIP_SCHEMA = T.StructType(
 def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """``trips`` read with its declared schema (no inference)."""
     return spread(spark.read.schema(TRIP_SCHEMA).parquet(table_path(data_dir, "trips")))
+
+
+def read_trips_csv(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Trips from headed CSV files in the types of ``TRIP_SCHEMA``, and the lines that do not fit.
+
+    Times keep their wall-clock reading, whatever the session's time zone.
+    """
+    return read_headed_csv(spark, folder, lambda k, name: TRIP_SCHEMA[name].dataType)
