@@ -94,10 +94,14 @@ def assign_real(df: DataFrame, features: str, centres: Sequence[Sequence[float]]
     ).drop("_n")
 
 
-def exemplars(assigned: DataFrame, id_col: str, n: int = 5) -> DataFrame:
-    """(cluster, kind, rank, id, distance): the n nearest and n farthest members per cluster."""
-    near = Window.partitionBy("cluster").orderBy(F.col("d2"), F.col(id_col))
-    far = Window.partitionBy("cluster").orderBy(F.col("d2").desc(), F.col(id_col))
+def exemplars(assigned: DataFrame, id_col: str, n: int = 5, digits: int | None = None) -> DataFrame:
+    """(cluster, kind, rank, id, distance): the n nearest and n farthest members per cluster.
+
+    Equal distances go by id; with ``digits``, those equal to so many decimals.
+    """
+    distance = F.col("d2") if digits is None else F.round(F.sqrt("d2"), digits)
+    near = Window.partitionBy("cluster").orderBy(distance, F.col(id_col))
+    far = Window.partitionBy("cluster").orderBy(distance.desc(), F.col(id_col))
     a = assigned.select("cluster", id_col, "d2")
     lo = a.withColumn("rank", F.row_number().over(near)).where(F.col("rank") <= n).withColumn("kind", F.lit("nearest"))
     hi = a.withColumn("rank", F.row_number().over(far)).where(F.col("rank") <= n).withColumn("kind", F.lit("farthest"))

@@ -176,8 +176,8 @@ def approx_quartiles(df: DataFrame, features: str = "features", accuracy: int =
     )
 
 
-def feature_histograms(df: DataFrame, columns: Sequence[str], group: str, bins: int = 20) -> DataFrame:
-    """Equal-width histograms per named column and group value (null is a group), empty bins kept."""
+def bin_bounds(df: DataFrame, columns: Sequence[str], bins: int) -> dict[str, tuple[float, float, float]]:
+    """Lower bound, upper bound and bin width of every column; a constant column gets half a unit on either side."""
     aggs = []
     for c in columns:
         aggs += [F.min(c).alias(f"lo_{c}"), F.max(c).alias(f"hi_{c}")]
@@ -188,6 +188,30 @@ def feature_histograms(df: DataFrame, columns: Sequence[str], group: str, bins:
         if lo == hi:
             lo, hi = lo - 0.5, hi + 0.5
         bounds[c] = (lo, hi, (hi - lo) / bins)
+    return bounds
+
+
+def pair_histograms(df: DataFrame, columns: Sequence[str], group: str, bins: int = 20) -> DataFrame:
+    """Joint histograms of every two columns per group value (null is a group), empty cells kept."""
+    bounds = bin_bounds(df, columns, bins)
+    place = {c: F.least(F.floor((F.col(c) - F.lit(lo)) / F.lit(w)), F.lit(bins - 1)).cast("int") for c, (lo, _, w) in bounds.items()}
+    pairs = [(x, y) for k, x in enumerate(columns) for y in columns[k + 1 :]]
+    cells = F.array(*(F.struct(F.lit(x).alias("feature_x"), F.lit(y).alias("feature_y"), place[x].alias("bin_x"), place[y].alias("bin_y")) for x, y in pairs))
+    counts = df.select(F.col(group).alias("species"), F.inline(cells)).groupBy("species", "feature_x", "feature_y", "bin_x", "bin_y")
+    every = F.array(*(F.struct(F.lit(x).alias("feature_x"), F.lit(y).alias("feature_y")) for x, y in pairs))
+    # Every cell of every group once with a count of zero, so that empty ones are kept.
+    spine = df.select(F.col(group).alias("species")).distinct().select("species", F.inline(every))
+    for axis in ("bin_x", "bin_y"):
+        spine = spine.withColumn(axis, F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
+    zero = spine.withColumn("n", F.lit(0).cast("bigint"))
+    found = counts.agg(F.count("*").alias("n")).unionByName(zero)
+    keys = ["feature_x", "feature_y", "species", "bin_x", "bin_y"]
+    return found.groupBy(*keys).agg(F.sum("n").alias("n"))
+
+
+def feature_histograms(df: DataFrame, columns: Sequence[str], group: str, bins: int = 20) -> DataFrame:
+    """Equal-width histograms per named column and group value (null is a group), empty bins kept."""
+    bounds = bin_bounds(df, columns, bins)
     long = df.select(
         F.col(group).alias("species"),
         F.explode(

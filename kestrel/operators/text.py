@@ -126,6 +126,17 @@ def top_words(articles: DataFrame, vocab: Sequence[str], n: int = 20) -> DataFra
     Counting aggregates map-side before the shuffle, and the per-term top-n is a group limit
     applied before and after the exchange.
     """
+    counts = word_counts(articles, vocab)
+    w = Window.partitionBy("term").orderBy(F.col("n").desc(), F.col("token"))
+    return (
+        counts.withColumn("rank", F.row_number().over(w).cast("int"))
+        .where(F.col("rank") <= n)
+        .select("term", "rank", "token", "n")
+    )
+
+
+def word_counts(articles: DataFrame, vocab: Sequence[str]) -> DataFrame:
+    """(term, token, n): how often each other non-empty token occurs in the articles mentioning a term."""
     vocab_arr = vocabulary_array(vocab)
     with_terms = articles.select(tokens("text").alias("toks"), mentioned_terms("text", vocab).alias("terms")).where(
         F.size("terms") > 0
@@ -135,13 +146,7 @@ def top_words(articles: DataFrame, vocab: Sequence[str], n: int = 20) -> DataFra
         .where((F.col("token") != F.lit("")) & ~F.array_contains(vocab_arr, F.col("token")))
         .select(F.explode("terms").alias("term"), "token")
     )
-    counts = words.groupBy("term", "token").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("term").orderBy(F.col("n").desc(), F.col("token"))
-    return (
-        counts.withColumn("rank", F.row_number().over(w).cast("int"))
-        .where(F.col("rank") <= n)
-        .select("term", "rank", "token", "n")
-    )
+    return words.groupBy("term", "token").agg(F.count(F.lit(1)).alias("n"))
 
 
 def approx_distinct_titles(articles: DataFrame, vocab: Sequence[str], rsd: float = 0.01) -> DataFrame:

@@ -49,3 +49,11 @@ def resample_counts(df: DataFrame, ts: str, keys: Sequence[str] = (), hours: int
     return spine.join(counts, [*keys, "bucket_start"], "left").select(
         *keys, "bucket_start", F.coalesce(F.col("n_trips"), F.lit(0)).cast("long").alias("n_trips")
     )
+
+
+def weekly_indicators(bucket: str, hours: int = 3) -> Column:
+    """0/1 features of a bucket start: its weekday, its place in the day, and each combination of both."""
+    slots = 24 // hours
+    day, slot = F.weekday(bucket), F.floor(F.hour(bucket) / hours)
+    one = lambda value, size: F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda k: (k == value).cast("double"))
+    return F.concat(one(day, 7), one(slot, slots), one(day * slots + slot, 7 * slots))

@@ -150,6 +150,11 @@ def threshold_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.threshold_counts(scored, "diagnosis", rules)
 
 
+def confusion_counts_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(actual, predicted, n) for the logistic model on the test biopsies."""
+    return metrics.confusion(_logistic(spark, data_dir)[2], "diagnosis", "predicted")
+
+
 def linear_svm_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear SVM weights and intercept for C = 0.01, 1 and 100 on standardised training rows."""
     train, _ = _standardised_parts(spark, data_dir)

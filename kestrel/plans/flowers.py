@@ -24,6 +24,11 @@ def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.feature_histograms(measured_flowers(spark, data_dir), FLOWER_FEATURES, "species", 20)
 
 
+def feature_pair_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Joint 20 by 20 histograms of every two measurements per species (unlabelled as its own group)."""
+    return feat.pair_histograms(measured_flowers(spark, data_dir), FLOWER_FEATURES, "species", 20)
+
+
 def split_flowers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled flowers with ``features`` and a reproducible quarter ``split``."""
     df = labelled_flowers(spark, data_dir).withColumn("features", as_vector(FLOWER_FEATURES))
@@ -302,11 +307,22 @@ def tree_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def kmeans_fit(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
-    """Lloyd k-means of the measurements from the first k distinct vectors in MD5 order."""
+def _kmeans(spark: SparkSession, data_dir: str, k: int):
+    """Measured flowers with ``features``, and their k-means run."""
     df = measured_flowers(spark, data_dir).withColumn("features", as_vector(FLOWER_FEATURES)).persist()
     init = clustering.first_distinct_vectors(df, "features", "flower_id", k, seed=0)
-    run = clustering.lloyd(df, "features", 4, init, max_steps=300)
+    return df, clustering.lloyd(df, "features", 4, init, max_steps=300)
+
+
+def cluster_exemplars(spark: SparkSession, data_dir: str, k: int = 3, n: int = 5) -> DataFrame:
+    """The ``n`` flowers nearest to and farthest from the centre of each k-means cluster."""
+    df, run = _kmeans(spark, data_dir, k)
+    return clustering.exemplars(clustering.assign_real(df, "features", run.centres), "flower_id", n, digits=9)
+
+
+def kmeans_fit(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Lloyd k-means of the measurements from the first k distinct vectors in MD5 order."""
+    df, run = _kmeans(spark, data_dir, k)
     out = work_dir(spark, "kmeans_fit")
     spark.createDataFrame(
         [(i, c, run.steps, run.converged) for i, c in enumerate(run.centres)],
@@ -349,3 +365,20 @@ def ward_clusters(spark: SparkSession, data_dir: str, n_clusters: int = 3, micro
 
 
 TREE_DEPTHS = [1, 2, 9]
+
+# Joint bins of each two measurements, in DuckDB; null species are one group.
+FEATURE_PAIR_HISTOGRAMS_SQL = f"""
+WITH f AS (SELECT * FROM flowers WHERE {_COMPLETE}),
+l AS (UNPIVOT (SELECT flower_id, species, sepal_length, sepal_width, petal_length, petal_width FROM f)
+      ON sepal_length, sepal_width, petal_length, petal_width INTO NAME feature VALUE x),
+b AS (SELECT feature, CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+      CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi,
+      list_position(['sepal_length', 'sepal_width', 'petal_length', 'petal_width'], feature) AS pos FROM l GROUP BY feature),
+p AS (SELECT flower_id, species, feature, pos, CAST(least(floor((x - lo) / ((hi - lo) / 20)), 19) AS INTEGER) AS bin FROM l JOIN b USING (feature)),
+c AS (SELECT x.feature AS fx, y.feature AS fy, x.species AS s, x.bin AS cx, y.bin AS cy, count(*) AS n
+      FROM p x JOIN p y ON x.flower_id = y.flower_id AND x.pos < y.pos GROUP BY ALL),
+e AS (SELECT x.feature AS fx, y.feature AS fy, s.species AS s, u.i AS cx, v.i AS cy FROM b x JOIN b y ON x.pos < y.pos,
+      (SELECT DISTINCT species FROM f) s, range(20) u(i), range(20) v(i))
+SELECT e.fx AS feature_x, e.fy AS feature_y, e.s AS species, CAST(e.cx AS INTEGER) AS bin_x, CAST(e.cy AS INTEGER) AS bin_y, coalesce(n, 0) AS n
+FROM e LEFT JOIN c ON e.fx = c.fx AND e.fy = c.fy AND e.s IS NOT DISTINCT FROM c.s AND e.cx = c.cx AND e.cy = c.cy
+"""

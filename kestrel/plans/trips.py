@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kestrel.operators.timeseries import resample_counts
+from kestrel.functions.linalg import moments, r2_from_moments, ridge_solve
+from kestrel.functions.vectors import const_vector, dot
+from kestrel.operators.timeseries import resample_counts, weekly_indicators
 from kestrel.session import work_dir
 from kestrel.sources.trips import read_trips
 
@@ -28,6 +31,31 @@ def station_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     return resample_counts(trips, "starttime", keys=["start_station_id"])
 
 
+def trip_forecast_job(spark: SparkSession, data_dir: str, alpha: float = 1.0) -> DataFrame:
+    """Trips per 3-hour bucket in the last quarter of the series, predicted from the weekly pattern of the rest.
+
+    Ridge regression on indicators of weekday, time of day and both together. Writes the series, the
+    model and its R^2 on the predicted buckets. Fewer than two buckets raise an error.
+    """
+    out = work_dir(spark, "trip_forecast_job")
+    resample_counts(_distinct_starts(spark, data_dir), "starttime").write.parquet(f"{out}/series")
+    series = spark.read.parquet(f"{out}/series")
+    # The bound travels as text, which keeps wall-clock values exact whatever the session zone.
+    n, first = series.agg(F.count("*"), F.min("bucket_start").cast("string")).first()
+    if n < 2:
+        raise ValueError("a forecast needs at least two buckets")
+    # Buckets are evenly spaced, so the place of the split is a time.
+    cut = F.lit(first).cast("timestamp_ntz") + F.expr(f"INTERVAL {3 * (3 * n // 4)} HOURS")
+    rows = series.withColumn("features", weekly_indicators("bucket_start")).withColumn("test", F.col("bucket_start") >= cut)
+    parts = moments(rows, "features", 71, "n_trips", ["test"])
+    weights, intercept = ridge_solve(parts[(False,)], alpha)
+    r2 = r2_from_moments(parts[(True,)], weights, intercept)
+    model = spark.createDataFrame([(weights.tolist(), float(intercept), r2)], "weights array<double>, intercept double, test_r2 double")
+    model.write.parquet(f"{out}/model")
+    predicted = dot("features", const_vector(weights)) + F.lit(float(intercept))
+    return rows.where("test").select("bucket_start", "n_trips", predicted.alias("predicted"))
+
+
 _BUCKET = "date_trunc('day', starttime) + to_hours(CAST(floor(hour(starttime) / 3) * 3 AS BIGINT))"
 
 TRIP_RESAMPLE_SQL = f"""

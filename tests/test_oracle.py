@@ -60,6 +60,9 @@ CASES = {
     "confusion_counts": (biopsies.confusion_counts, biopsies.CONFUSION_COUNTS_SQL),
     "article_rank_stream": (article_stream.article_rank_stream, article_stream.ARTICLE_COUNTS_SQL),
     "best_score_stream": (posting_stream.best_score_stream, postings.BEST_ANSWER_SCORES_SQL),
+    "topic_top_terms": (articles.topic_top_terms, articles.TOPIC_TOP_TERMS_SQL),
+    "feature_pair_histograms": (flowers.feature_pair_histograms, flowers.FEATURE_PAIR_HISTOGRAMS_SQL),
+    "trip_station_stream": (trip_stream.trip_station_stream, trip_stream.TRIP_STATION_COUNTS_SQL),
     "trip_count_stream": (trip_stream.trip_count_stream, trip_stream.TRIP_COUNTS_SQL),
 }
 
