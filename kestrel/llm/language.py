@@ -7,7 +7,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.llm.bpe import pieces
@@ -15,6 +15,7 @@ from kestrel.llm.bpe import pieces
 # The labelled sample per language: rows drawn by a hash of their id, and characters used of each.
 SAMPLE_ROWS = 50
 SAMPLE_CHARS = 400
+SAMPLE_PLACES = 8
 # Letters with an own code; codes 0 to 2 are padding, a break between words, and any other letter.
 LETTERS = 61
 STRIDE = 64
@@ -131,16 +132,26 @@ class Parser:
         return names, [0.0 if no else float(s) for no, s in zip(blank, score)]
 
 
+def _spread(text: Column, id: Column) -> Column:
+    """``SAMPLE_CHARS`` characters of a text, from ``SAMPLE_PLACES`` places all over it, or all of a shorter one.
+
+    So an opening that texts of all languages share takes only its own part of the sample.
+    """
+    each, part = SAMPLE_CHARS // SAMPLE_PLACES, F.length(text) / SAMPLE_PLACES
+    shift = F.pmod(F.xxhash64(F.lit("place"), id), F.lit(1000)) / 1000
+    cut = lambda k: F.substr(text, (1 + k * part + shift * (part - each)).cast("int"), F.lit(each))
+    places = F.transform(F.sequence(F.lit(0), F.lit(SAMPLE_PLACES - 1)), cut)
+    return F.when(F.length(text) <= SAMPLE_CHARS, text).otherwise(F.array_join(places, " "))
+
+
 def learn_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> Parser:
     """A parser from at most ``SAMPLE_ROWS`` x ``SAMPLE_CHARS`` characters of each language in ``labelled``."""
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
     drawn = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    rows = rows.select(
-        F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.substring(text_col, 1, SAMPLE_CHARS).alias("text")
-    )
+    rows = rows.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     rows = rows.withColumn("draw", F.row_number().over(drawn)).where(F.col("draw") <= SAMPLE_ROWS)
     samples: dict[str, list[str]] = {}
-    for row in rows.orderBy("lang", "draw").collect():
+    for row in rows.withColumn("text", _spread(F.col("text"), F.col("id"))).orderBy("lang", "draw").collect():
         samples.setdefault(row["lang"], []).append(row["text"])
     return Parser({lang: " ".join(texts) for lang, texts in samples.items()})
 

@@ -13,6 +13,9 @@ MOST_EPOCHS = 3
 BUCKETS = 4096
 SEED = 17
 
+# Up to this many sources, their plan is sent to every executor.
+FEW_SOURCES = 10_000
+
 
 def prose_weight(text: Column, size: Column) -> Column:
     """Sampling weight of a text, between 1/3 and 1: less for each symbol such as # or | per word."""
@@ -94,6 +97,10 @@ def copies(rows: DataFrame, plan: DataFrame) -> DataFrame:
     """``rows`` of ``measured`` with ``source_size``, ``target`` and ``times``, how often the mix takes each."""
     drawn = F.struct(F.col("key"), (-F.col("id")).alias("id")) >= F.col("cut")
     times = F.col("epochs") + F.coalesce(drawn.cast("int"), F.lit(0))
+    # The plan has one row per source: with few sources every task gets it whole, and no source's rows must meet.
+    plan = plan.checkpoint()
+    if plan.count() <= FEW_SOURCES:
+        plan = F.broadcast(plan)
     joined = rows.join(plan, F.col("of").eqNullSafe(F.col("source")))
     return joined.select("id", "source", "size", "source_size", "target", times.alias("times"))
 

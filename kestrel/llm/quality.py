@@ -92,18 +92,25 @@ BASE_RULES = (
 
 
 def order_rules(docs: DataFrame, rules: tuple[Rule, ...], text_col: str = "text") -> tuple[Rule, ...]:
-    """Rules by rejections per second on a sample of ``SAMPLE_ROWS`` rows, the best first.
+    """Rules by rejections per second on a sample of about ``SAMPLE_ROWS`` rows from the whole table, the best first.
 
     The order changes how soon a text is rejected, never whether it is.
     """
     checkpoint_root(docs.sparkSession)
-    text = F.col(text_col)
-    sample = docs.select(text.alias("text")).limit(SAMPLE_ROWS).select("text", words(F.col("text")).alias("words")).checkpoint()
+    drawn = docs.select(F.col(text_col).alias("text")).sample(min(1.0, SAMPLE_ROWS / max(1, docs.count())), seed=0)
+    sample = drawn.select("text", words(F.col("text")).alias("words")).checkpoint()
 
-    def rate(rule: Rule) -> float:
+    def run(test: Column) -> tuple[int, float]:
         began = time.perf_counter()
-        rejected = sample.agg(F.count_if(rule.rejects(F.col("text"), F.col("words")))).first()[0]
-        return rejected / (time.perf_counter() - began)
+        return sample.agg(F.count_if(test)).first()[0], time.perf_counter() - began
+
+    # What any job takes, a test of nothing included, says nothing about a rule.
+    nothing = F.size("words") < 0
+    start = min(run(nothing)[1] for _ in range(3))
+
+    def rate(rule: Rule) -> float:
+        rejected, seconds = run(rule.rejects(F.col("text"), F.col("words")))
+        return rejected / max(seconds - start, 1e-3)
 
     rates = {rule.name: rate(rule) for rule in rules}
     return tuple(sorted(rules, key=lambda rule: (-rates[rule.name], rule.name)))

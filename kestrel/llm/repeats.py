@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.llm.bpe import pieces
-from kestrel.session import checkpoint_root
+from kestrel.session import checkpoint_root, unused_name
 
 WINDOW = 13
 # Odd multipliers of the two rolling hashes.
@@ -234,14 +234,15 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
     Texts that lose no word are unchanged, white space included; others are joined by single spaces.
     """
-    marks = _repeat_starts(docs, id_col, text_col).select("marked", F.col("starts").alias("_starts"))
     names = docs.columns
+    marked, place = unused_name(docs, "marked"), unused_name(docs, "starts")
+    marks = _repeat_starts(docs, id_col, text_col).toDF(marked, place)
 
     def cut(batches):
         for batch in batches:
             for part in pieces(batch):
                 texts = []
-                for text, starts in zip(part.column(text_col).to_pylist(), part.column("_starts")):
+                for text, starts in zip(part.column(text_col).to_pylist(), part.column(place)):
                     if starts.is_valid:
                         words = text.encode().split()
                         text = b" ".join(words[i] for i in _stay(len(words), starts.values.to_numpy())).decode()
@@ -249,5 +250,5 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                 columns = [pa.array(texts, pa.string()) if c == text_col else part.column(c) for c in names]
                 yield pa.RecordBatch.from_arrays(columns, names)
 
-    joined = docs.join(marks, F.col(id_col) == F.col("marked"), "left").select(*docs.columns, "_starts")
+    joined = docs.join(marks, F.col(id_col) == F.col(marked), "left").select(*names, place)
     return joined.mapInArrow(cut, docs.schema)

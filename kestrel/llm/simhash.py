@@ -10,6 +10,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.llm.bpe import pieces
 from kestrel.operators.components import connected_components
 from kestrel.session import checkpoint_root
 
@@ -40,8 +41,9 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     def sketch(batches):
         for batch in batches:
-            found = [fingerprint(text, shingle) for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.int64())], ["id", "fingerprint"])
+            for part in pieces(batch):
+                found = [fingerprint(text, shingle) for text in part.column("text").to_pylist()]
+                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(found, pa.int64())], ["id", "fingerprint"])
 
     return rows.mapInArrow(sketch, f"id {rows.schema['id'].dataType.simpleString()}, fingerprint bigint")
 

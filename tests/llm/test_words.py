@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 import tiktoken
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from kestrel.llm import bpe, language, licenses, mixing, quality, queries, repeats, simhash, token_count, toxicity
@@ -202,3 +203,14 @@ def test_empty_tables(spark, docs):
         assert operator(none).count() == 0
     assert bpe.encode_documents(none, path).count() == 0
     assert language.identify_languages(docs, language.learn_languages(none.withColumn("lang", docs.text))).count() == len(TEXTS)
+
+
+def test_languages_are_learned_from_whole_texts(spark):
+    # Every training text opens with the same made-up English notice, longer than what is drawn from it.
+    notice = "please read this common notice before the text that follows it, which is kept as it was sent to us. " * 6
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
+    opened = docs.where(~queries.held_out()).withColumn("text", F.concat(F.lit(notice), "text"))
+    held = docs.where(queries.held_out() & F.col("lang").isNotNull() & (F.length("text") > 100))
+    found = language.identify_languages(held, language.learn_languages(opened)).join(held.select("doc_id", "lang"), "doc_id")
+    right, n = found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int")), F.count("*")).first()
+    assert n > 50 and right > 0.97
