@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm import bpe, mixing, quality, queries, repeats, simhash
-from kestrel.session import table_path, work_dir
+from kestrel.session import table_path, unused_name, work_dir
+
+# Bytes of a row group of stored texts: a task that writes or reads one holds it in memory.
+ROW_GROUP = 32 << 20
 
 
 def with_row_key(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
@@ -25,10 +28,11 @@ def with_row_key(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
     if ids.where("doc_id is null or count > 1").isEmpty():
         return docs, "doc_id"
     # The place in the input spreads rows of the same id over the sorted parts.
-    placed = docs.withColumn("_row", F.monotonically_increasing_id()).orderBy(F.col("doc_id").asc_nulls_last(), "_row")
+    key = unused_name(docs, "row")
+    placed = docs.withColumn(key, F.monotonically_increasing_id()).orderBy(F.col("doc_id").asc_nulls_last(), key)
     folder = work_dir(spark, "rows")
-    placed.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
-    return spark.read.parquet(folder), "_row"
+    placed.withColumn(key, F.monotonically_increasing_id()).write.option("parquet.block.size", ROW_GROUP).parquet(folder)
+    return spark.read.parquet(folder), key
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -53,9 +57,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Every document as often as the mix of sources takes it."""
     rows, key = with_row_key(spark, docs)
-    mix = mixing.mix_sources(rows, key).where("times > 0").select(F.col(key).alias("_mix_id"), "times")
-    joined = rows.join(mix, F.col(key) == F.col("_mix_id"))
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), "times"))).select(docs.columns)
+    times = unused_name(rows, "times")
+    mix = mixing.mix_sources(rows, key).where("times > 0").select(key, F.col("times").alias(times))
+    joined = rows.join(mix, key)
+    return joined.withColumn(times, F.explode(F.sequence(F.lit(1), times))).select(docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -77,6 +82,6 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(table_path(data_dir, "documents"))
     folder = work_dir(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, data_dir).write.parquet(f"{folder}/{number}")
+        stage(spark, docs, data_dir).write.option("parquet.block.size", ROW_GROUP).parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
     return docs
