@@ -205,34 +205,99 @@ def kernel_density(
     return queries.select(id_col, "features").join(dens, "features").select(id_col, class_col, "log_density")
 
 
-def ward_cuts(centres, sizes: dict[int, int], max_clusters: int) -> dict[int, dict[int, int]]:
-    """Ward merges of weighted centroids; for each cut 1..max_clusters, centroid -> label.
+# Up to this many clusters left, Ward merging ends on the driver.
+WARD_FINISH = 2000
 
-    Labels are numbered by the smallest centroid index in each cluster, in order. The input
-    is model-sized (one row per centroid), so the merging runs on the driver.
+
+def ward_cuts(points: DataFrame, id_col: str, dim: int, max_clusters: int, finish: int = WARD_FINISH) -> DataFrame:
+    """(n_clusters, id, cluster) of Ward's hierarchical clustering of all rows, cut into 1 .. ``max_clusters`` clusters.
+
+    A cluster is named by its smallest id. Merging two clusters costs w_a w_b / (w_a + w_b) times the squared
+    distance of their centroids. Clusters that are each other's cheapest partner can merge at once without
+    changing the tree, so every round merges all such pairs whose cost is within reach. The reach grows once
+    few are left. The last ``finish`` clusters merge the same way on the driver. Equal rows start as one
+    cluster; equal costs go to the smaller id. Fewer different rows than clusters end the cuts earlier.
     """
-    live = {i: (np.asarray(centres[i], dtype=np.float64), float(sizes[i]), [i]) for i in sizes if sizes[i] > 0}
-    cuts: dict[int, dict[int, int]] = {}
-
-    def record():
-        groups = sorted(sorted(m) for _, _, m in live.values())
-        cuts[len(live)] = {i: g for g, members in enumerate(groups) for i in members}
-
-    if len(live) <= max_clusters:
-        record()
-    while len(live) > 1:
-        keys = sorted(live)
-        best = None
-        for x in range(len(keys)):
-            for y in range(x + 1, len(keys)):
-                a, b = live[keys[x]], live[keys[y]]
-                cost = a[1] * b[1] / (a[1] + b[1]) * float(((a[0] - b[0]) ** 2).sum())
-                if best is None or cost < best[0]:
-                    best = (cost, keys[x], keys[y])
-        _, i, j = best
-        a, b = live.pop(i), live.pop(j)
-        n = a[1] + b[1]
-        live[min(i, j)] = ((a[0] * a[1] + b[0] * b[1]) / n, n, a[2] + b[2])
-        if len(live) <= max_clusters:
-            record()
-    return {c: cuts[c] for c in sorted(cuts) if c <= max_clusters}
+    checkpoint_root(points.sparkSession)
+    live = points.groupBy("features").agg(F.min(id_col).alias("node"), F.count("*").cast("double").alias("w"))
+    leaves = live.withColumn("height", F.lit(0.0)).checkpoint()
+    live, n, merges = leaves, leaves.count(), []
+    if n > finish:
+        grid = nb.fit_grid(live, "features", dim, 2)
+        reach = grid.size**2 / 2
+    while n > finish:
+        joined = _mutual_merges(live, dim, grid, reach).checkpoint()
+        found = joined.count()
+        reach *= 4 if found < n / 10 else 1
+        if found:
+            merges.append(joined.select("node", "other", "height", F.lit(len(merges)).alias("step")))
+            gone = joined.select("node").union(joined.select("other"))
+            live = live.join(gone, "node", "left_anti").unionByName(joined.drop("other")).checkpoint()
+            n -= found
+    rest = live.orderBy("node").collect()
+    last = [(a, b, height, len(merges) + step) for a, b, height, step in _finish_ward(rest)]
+    edges = points.sparkSession.createDataFrame(last, "node bigint, other bigint, height double, step int")
+    for each in merges:
+        edges = edges.union(each)
+
+    # Undoing the highest merges leaves the finest cut; the coarser ones put them back one by one.
+    top = edges.orderBy(F.desc("height"), F.desc("step"), "other").limit(max_clusters - 1).collect()
+    kept = edges.where(~F.col("other").isin([r["other"] for r in top])) if top else edges
+    groups = connected_components(kept.select(F.col("node").alias("a"), F.col("other").alias("b")))
+    fine = leaves.join(groups, "node", "left").select("features", F.coalesce("component", "node").alias("fine"))
+    names = []
+    for cut in range(1, len(top) + 2):
+        into = {r["other"]: r["node"] for r in top[cut - 1 :]}
+        for name in {r["other"] for r in top}:
+            whole = name
+            while whole in into:
+                whole = into[whole]
+            names.append((cut, name, whole))
+    spark = points.sparkSession
+    names = spark.createDataFrame(names, "n_clusters int, fine bigint, cluster bigint")
+    cuts = fine.withColumn("n_clusters", F.explode(F.sequence(F.lit(1), F.lit(len(top) + 1))))
+    cuts = cuts.join(F.broadcast(names), ["n_clusters", "fine"], "left")
+    cuts = cuts.select("features", "n_clusters", F.coalesce("cluster", "fine").alias("cluster"))
+    return points.select(id_col, "features").join(cuts, "features").select("n_clusters", id_col, "cluster")
+
+
+def _mutual_merges(live: DataFrame, dim: int, grid: nb.Grid, reach: float) -> DataFrame:
+    """Merged clusters ``node``, ``features``, ``w``, ``height`` with the ``other`` node taken in, for all pairs
+    that are each other's cheapest partner at a cost of at most ``reach``."""
+    # The factor before the distance is at least half the lighter weight, which bounds the distance to search.
+    radius = F.sqrt(F.lit(2 * reach) / F.col("w")) * (1 + 1e-9)
+    lighter = live.withColumn("own", F.struct("node", "w"))
+    near = nb.radius_join(lighter, live, radius, dim, "own", "node", grid, carry=["w"])
+    a, wa, b = F.col("query_id.node"), F.col("query_id.w"), F.col("neighbour_id")
+    near = near.where((a != b) & (F.col("w") >= wa)).withColumn("cost", wa * F.col("w") / (wa + F.col("w")) * F.col("d2"))
+    sides = F.explode(F.array(F.struct(a.alias("a"), b.alias("b")), F.struct(b.alias("a"), a.alias("b"))))
+    best = near.where(F.col("cost") <= reach).select("cost", sides.alias("p")).groupBy("p.a").agg(F.min(F.struct("cost", "p.b")).alias("m"))
+    pairs = best.groupBy(F.least("a", "m.b").alias("first"), F.greatest("a", "m.b").alias("other"))
+    pairs = pairs.agg(F.count("*").alias("sides"), F.min("m.cost").alias("cost")).where("sides = 2")
+    members = pairs.select("first", "other", "cost", F.explode(F.array("first", "other")).alias("node")).join(live, "node")
+    centre = F.array(*[F.sum(F.col("w") * F.get("features", F.lit(j))) / F.sum("w") for j in range(dim)])
+    return members.groupBy(F.col("first").alias("node"), "other").agg(
+        centre.alias("features"), F.sum("w").alias("w"), F.greatest(F.max("height"), F.max("cost")).alias("height")
+    )
+
+
+def _finish_ward(clusters: Sequence) -> list[tuple[int, int, float, int]]:
+    """(node, other, height, step) of all merges of a bounded list of clusters in order of ``node``."""
+    ids = np.array([r["node"] for r in clusters], dtype=np.int64)
+    x = np.array([r["features"] for r in clusters], dtype=np.float64)
+    w, height = (np.array([r[name] for r in clusters], dtype=np.float64) for name in ("w", "height"))
+    merges, step = [], 0
+    while len(ids) > 1:
+        d2 = sum((column[:, None] - column[None, :]) ** 2 for column in x.T)
+        cost = w[:, None] * w[None, :] / (w[:, None] + w[None, :]) * d2
+        np.fill_diagonal(cost, np.inf)
+        best = cost.argmin(axis=1)
+        a = np.flatnonzero((best[best] == np.arange(len(ids))) & (best > np.arange(len(ids))))
+        b = best[a]
+        height[a] = np.maximum(np.maximum(height[a], height[b]), cost[a, b])
+        merges += [(int(ids[i]), int(ids[j]), float(height[i]), step) for i, j in zip(a, b)]
+        x[a] = (x[a] * w[a, None] + x[b] * w[b, None]) / (w[a] + w[b])[:, None]
+        w[a] += w[b]
+        ids, x, w, height = (np.delete(each, b, axis=0) for each in (ids, x, w, height))
+        step += 1
+    return merges

@@ -339,29 +339,15 @@ def density_clusters(spark: SparkSession, data_dir: str, eps: float = 0.5, min_s
     return clustering.dbscan(pts, "flower_id", eps * eps + 1e-9, min_samples)
 
 
-def ward_clusters(spark: SparkSession, data_dir: str, n_clusters: int = 3, micro: int = 64) -> DataFrame:
-    """Ward clustering of the four measurements, with labels and sizes at cuts 1 .. n_clusters.
+def ward_clusters(spark: SparkSession, data_dir: str, n_clusters: int = 3) -> DataFrame:
+    """Ward clustering of the four measurements, with labels and sizes at the cuts into 1 .. ``n_clusters``.
 
-    Rows are first summarised by k-means into ``micro`` weighted centroids (distributed);
-    Ward merges of those centroids (model-sized) give the tree, which is then cut. This is the
-    usual large-data approximation of Ward: exact when every micro-cluster lies inside one
-    final cluster.
+    The tree is built over all flowers. ``cluster`` is the smallest flower_id in a cluster.
     """
-    df = measured_flowers(spark, data_dir).withColumn("features", as_vector(FLOWER_FEATURES)).persist()
-    init = clustering.first_distinct_vectors(df, "features", "flower_id", micro, seed=0)
-    run = clustering.lloyd(df, "features", 4, init, max_steps=100)
-    a = clustering.assign_real(df, "features", run.centres).persist()
-    sizes = {r["cluster"]: r["n"] for r in a.groupBy("cluster").agg(F.count(F.lit(1)).alias("n")).collect()}
-    cuts = clustering.ward_cuts(run.centres, sizes, n_clusters)
-    mapping = spark.createDataFrame(
-        [(c, micro_id, label) for c, labels in cuts.items() for micro_id, label in labels.items()],
-        "n_clusters int, cluster int, label int",
-    )
-    labelled = a.select("flower_id", "cluster").join(F.broadcast(mapping), "cluster")
-    size = labelled.groupBy("n_clusters", "label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labelled.join(size, ["n_clusters", "label"]).select(
-        "n_clusters", "flower_id", F.col("label").alias("cluster"), F.col("cluster_size").cast("long")
-    )
+    df = measured_flowers(spark, data_dir).select("flower_id", as_vector(FLOWER_FEATURES).alias("features"))
+    cuts = clustering.ward_cuts(df, "flower_id", len(FLOWER_FEATURES), n_clusters).persist()
+    size = cuts.groupBy("n_clusters", "cluster").agg(F.count("*").alias("cluster_size"))
+    return cuts.join(F.broadcast(size), ["n_clusters", "cluster"]).select("n_clusters", "flower_id", "cluster", "cluster_size")
 
 
 TREE_DEPTHS = [1, 2, 9]

@@ -203,13 +203,36 @@ def test_nmf_error_falls(spark):
     assert math.isfinite(errors[-1])
 
 
-def test_ward_cuts_merge_closest_weighted_centroids():
-    centres = [[0.0], [1.0], [10.0], [11.0], [30.0]]
-    sizes = {0: 1, 1: 1, 2: 1, 3: 1, 4: 5}
-    cuts = clustering.ward_cuts(centres, sizes, 3)
-    assert cuts[3] == {0: 0, 1: 0, 2: 1, 3: 1, 4: 2}
-    assert cuts[2] == {0: 0, 1: 0, 2: 0, 3: 0, 4: 1}
-    assert cuts[1] == {i: 0 for i in range(5)}
+def _greedy_ward(X, cuts):
+    """Labels per cut by always merging the cheapest pair of clusters, named by their smallest row."""
+    groups, out = [[i] for i in range(len(X))], {}
+    while groups:
+        if len(groups) <= cuts:
+            out[len(groups)] = {i: min(g) for g in groups for i in g}
+        if len(groups) == 1:
+            return out
+        cost = lambda a, b: len(a) * len(b) / (len(a) + len(b)) * ((X[a].mean(0) - X[b].mean(0)) ** 2).sum()
+        _, i, j = min((cost(a, b), i, j) for i, a in enumerate(groups) for j, b in enumerate(groups) if i < j)
+        groups[i] += groups.pop(j)
+
+
+@pytest.mark.parametrize("finish", [1, 20, 2000])
+def test_ward_cuts_match_greedy_merging(spark, finish):
+    rng = np.random.default_rng(8)
+    # Two far rows merge early at a cost above most others; some rows repeat.
+    X = np.r_[rng.normal(0, 1, (30, 2)), rng.normal(4, 1, (20, 2)), [[40.0, 0.0], [47.0, 0.0]]]
+    X[:3] = X[0]
+    got = clustering.ward_cuts(_points(spark, X), "id", 2, 5, finish).collect()
+    want = _greedy_ward(X, 5)
+    assert {(r["n_clusters"], r["id"], r["cluster"]) for r in got} == {(c, i, g) for c, own in want.items() for i, g in own.items()}
+    assert len(got) == 5 * len(X)
+
+
+def test_ward_cuts_of_few_or_no_rows(spark):
+    points = _points(spark, [[1.0], [1.0], [5.0]])
+    got = sorted(tuple(r) for r in clustering.ward_cuts(points, "id", 1, 4).collect())
+    assert got == [(1, 0, 0), (1, 1, 0), (1, 2, 0), (2, 0, 0), (2, 1, 0), (2, 2, 2)]
+    assert clustering.ward_cuts(points.limit(0), "id", 1, 4).count() == 0
 
 
 def test_ward_query_labels_every_flower(spark):
