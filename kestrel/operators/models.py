@@ -12,8 +12,9 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, LogisticRegression
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,11 +38,11 @@ def logistic(train: DataFrame, features: str, label: str, C: float = 1.0) -> tup
     return np.array(model.coefficients.toArray()), float(model.intercept)
 
 
-def _hinge_sums(data: DataFrame, tries: dict[int, tuple[np.ndarray, float]]) -> dict[int, np.ndarray]:
-    """For each (weights, width): hinge loss, smoothed loss, and the latter's slope and curvature.
+def _hinge_sums(data: DataFrame, tries: dict[int, tuple[np.ndarray, float, int | None]]) -> dict[int, np.ndarray]:
+    """For each (weights, width, fold): hinge loss, smoothed loss, and the latter's slope and curvature.
 
-    All are sums over the rows (``x``, ``y``), made in one pass. The smoothed form is quadratic
-    within ``width`` of the hinge's kink and equal to it elsewhere.
+    All are sums over the rows (``x``, ``y``) outside the fold, made in one pass. The smoothed form is
+    quadratic within ``width`` of the hinge's kink and equal to it elsewhere.
     """
 
     def partial(batches):
@@ -49,21 +50,22 @@ def _hinge_sums(data: DataFrame, tries: dict[int, tuple[np.ndarray, float]]) ->
         for batch in batches:
             x = batch.column("x").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
             x = np.column_stack([x, np.ones(len(x))]) * np.where(batch.column("y").to_numpy() > 0, 1.0, -1.0)[:, None]
-            for fit, (theta, width) in tries.items():
+            folds = batch.column("fold").to_numpy(zero_copy_only=False)
+            parts = {fold: x if fold is None else x[folds != fold] for fold in {fold for *_, fold in tries.values()}}
+            for fit, (theta, width, fold) in tries.items():
+                x = parts[fold]
                 short = 1 - x @ theta
                 near = np.abs(short) < width
                 smooth = np.where(near, (short + width) ** 2 / (4 * width), np.maximum(short, 0))
                 held = np.clip((short + width) / (2 * width), 0, 1)
                 curve = (x[near].T @ x[near] / (2 * width)).ravel()
-                parts = [np.maximum(short, 0).sum()], [smooth.sum()], -held @ x, curve
-                totals[fit] = totals.get(fit, 0) + np.concatenate(parts)
-        for fit, total in totals.items():
-            columns = [pa.array([fit] * len(total), pa.int32()), pa.array(range(len(total)), pa.int32()), pa.array(total)]
-            yield pa.RecordBatch.from_arrays(columns, ["fit", "k", "v"])
+                total = [np.maximum(short, 0).sum()], [smooth.sum()], -held @ x, curve
+                totals[fit] = totals.get(fit, 0) + np.concatenate(total)
+        if totals:
+            yield pa.RecordBatch.from_arrays([pa.array(totals, pa.int32()), pa.array(list(totals.values()))], ["fit", "v"])
 
-    sums = data.mapInArrow(partial, "fit int, k int, v double").groupBy("fit", "k").agg(F.sum("v").alias("v"))
-    table = sums.toPandas().sort_values(["fit", "k"])
-    return {fit: part["v"].to_numpy() for fit, part in table.groupby("fit")}
+    sums = data.mapInArrow(partial, "fit int, v array<double>").select("fit", array_to_vector("v").alias("v"))
+    return {r["fit"]: r["v"].toArray() for r in sums.groupBy("fit").agg(Summarizer.sum(F.col("v")).alias("v")).collect()}
 
 
 # Shares of a Newton step that are tried in one pass.
@@ -100,21 +102,26 @@ def _newton(size: int, C: float, gap: float):
     raise RuntimeError("the support-vector fit did not reach its bound")
 
 
-def linear_svms(train: DataFrame, features: str, label: str, strengths: Sequence[float], gap: float = 1e-3) -> list[tuple[np.ndarray, float]]:
+def linear_svms(
+    train: DataFrame, features: str, label: str, strengths: Sequence[float], gap: float = 1e-3,
+    fold: str | None = None, held_out: Sequence[int | None] = (None,),
+) -> list[tuple[np.ndarray, float]]:
     """For each C, weights and intercept minimising 0.5 |w|^2 + C * sum max(0, 1 - s (w.x + b)).
 
     Newton steps on a smoothed hinge whose width shrinks until that improves the objective by no
-    more than the share ``gap``. A step is one pass over the rows for
-    all C together.
+    more than the share ``gap``. A step is one pass over the rows for all fits together. With ``fold``,
+    every C is fitted once per value of ``held_out``, without the rows of that fold.
     """
     checkpoint_root(train.sparkSession)
-    data = train.select(F.col(features).alias("x"), F.col(label).cast("double").alias("y")).checkpoint()
+    part = F.col(fold).cast("int") if fold else F.lit(-1)
+    data = train.select(F.col(features).alias("x"), F.col(label).cast("double").alias("y"), part.alias("fold")).checkpoint()
     size = len(data.first()["x"]) + 1
-    fits = {k: _newton(size, C, gap) for k, C in enumerate(strengths)}
+    cases = [(C, without) for C in strengths for without in held_out]
+    fits = {k: _newton(size, C, gap) for k, (C, _) in enumerate(cases)}
     tries, found = {k: next(fit) for k, fit in fits.items()}, {}
     with adaptive_off(train.sparkSession):
         while tries:
-            flat = {k * len(SHARES) + i: one for k, each in tries.items() for i, one in enumerate(each)}
+            flat = {k * len(SHARES) + i: (*one, cases[k][1]) for k, each in tries.items() for i, one in enumerate(each)}
             sums, after = _hinge_sums(data, flat), {}
             for k, each in tries.items():
                 try:
@@ -122,30 +129,7 @@ def linear_svms(train: DataFrame, features: str, label: str, strengths: Sequence
                 except StopIteration as done:
                     found[k] = done.value
             tries = after
-    return [(found[k][:-1], float(found[k][-1])) for k in range(len(strengths))]
-
-
-def training_vectors(train: DataFrame, features: str, label: str) -> DataFrame:
-    """(vector, label) rows written once as a flat checkpoint, so each optimiser pass reads them
-    directly instead of re-planning the lineage that produced them."""
-    checkpoint_root(train.sparkSession)
-    return _vec(train, features).select("_v", F.col(label).cast("double").alias(label)).checkpoint()
-
-
-def linear_svm(train: DataFrame, features: str, label: str, C: float, max_iter: int = 50) -> tuple[np.ndarray, float]:
-    """Approximate weights and intercept for many mapped features, by at most ``max_iter`` steps, for
-    0.5 |w|^2 + C * sum max(0, 1 - s (w.x + b)); ``linear_svms`` reaches the minimum on few features.
-
-    ``train`` may already be the output of ``training_vectors``.
-    """
-    data = train if "_v" in train.columns else training_vectors(train, features, label)
-    n = data.count()
-    svc = LinearSVC(
-        featuresCol="_v", labelCol=label, regParam=1.0 / (n * C), standardization=False,
-        fitIntercept=True, maxIter=max_iter, tol=1e-9,
-    )
-    model = svc.fit(data)
-    return np.array(model.coefficients.toArray()), float(model.intercept)
+    return [(found[k][:-1], float(found[k][-1])) for k in range(len(cases))]
 
 
 def margins(df: DataFrame, features: str, w: Sequence[float], b: float) -> DataFrame:
@@ -166,28 +150,28 @@ def hinge_objective(df: DataFrame, features: str, label: str, w: Sequence[float]
     return 0.5 * float(np.dot(w, w)) + C * float(loss)
 
 
-def random_fourier(df: DataFrame, features: str, dim: int, gamma: float, n_features: int, seed: int = 0) -> DataFrame:
-    """Map x to sqrt(2 / D) cos(W x + u) with W ~ N(0, 2 gamma), u ~ U[0, 2 pi) (Rahimi and Recht 2007).
+def kernel_features(df: DataFrame, features: str, landmarks: Sequence[Sequence[float]], gamma: float) -> DataFrame:
+    """Replace x by coordinates whose inner products are the kernel exp(-gamma |x - y|^2) as seen from ``landmarks``.
 
-    Inner products of mapped rows approximate the Gaussian kernel exp(-gamma |x - y|^2). W (D x d)
-    is model state drawn from the seed; rows are mapped per Arrow batch with one matrix product.
+    This is Nystroem's method: exact between landmarks, and the closest fit by them for all other rows.
+    Directions in which the landmarks hardly differ are left out.
     """
-    rng = np.random.default_rng(seed)
-    W = rng.normal(0.0, math.sqrt(2.0 * gamma), size=(n_features, dim))
-    u = rng.uniform(0.0, 2.0 * math.pi, size=n_features)
-    scale = math.sqrt(2.0 / n_features)
+    marks = np.unique(np.asarray(landmarks, dtype=np.float64), axis=0)
+
+    def kernel(x):
+        d2 = (x**2).sum(1)[:, None] + (marks**2).sum(1) - 2 * x @ marks.T
+        return np.exp(-gamma * np.maximum(d2, 0))
+
+    values, vectors = np.linalg.eigh(kernel(marks))
+    wide = values > 1e-9 * values[-1]
+    turn = vectors[:, wide] / np.sqrt(values[wide])
     keep = [c for c in df.columns if c != features]
     schema = T.StructType([df.schema[c] for c in keep] + [T.StructField(features, T.ArrayType(T.DoubleType()))])
 
     def run(batches):
         for pdf in batches:
-            out = pdf[keep].copy()
             if len(pdf):
-                x = np.stack(pdf[features].to_numpy()).astype(np.float64)
-                out[features] = list(scale * np.cos(x @ W.T + u))
-            else:
-                out[features] = []
-            yield out
+                yield pdf[keep].assign(**{features: list(kernel(np.stack(pdf[features].to_numpy())) @ turn)})
 
     return df.select(*keep, features).mapInPandas(run, schema)
 

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions import linalg
-from kestrel.operators import decomposition, metrics, models, selection
+from kestrel.operators import clustering, decomposition, metrics, models, selection
 from kestrel.operators import features as feat
 from kestrel.operators import neighbors as nb
-from kestrel.session import work_dir
+from kestrel.session import adaptive_off, work_dir
 from kestrel.sources.tables import BIOPSY_DIM, biopsies
 
 _OUT = ["biopsy_id", "features", "diagnosis"]
@@ -247,17 +247,21 @@ def pca_whiten(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("biopsy_id", (F.col("pc1") / F.lit(sd[0])).alias("pc1"), (F.col("pc2") / F.lit(sd[1])).alias("pc2"))
 
 
-def rbf_svm_approx(spark: SparkSession, data_dir: str, C: float = 1.0, n_features: int = 256) -> DataFrame:
-    """Gaussian-kernel SVM approximated by random Fourier features and a linear SVM.
+def _landmarks(train: DataFrame, n: int) -> list[list[float]]:
+    """A fixed number of different training rows, drawn in MD5 order."""
+    return clustering.first_distinct_vectors(train, "features", "biopsy_id", n)
+
+
+def rbf_svm_approx(spark: SparkSession, data_dir: str, C: float = 1.0, n_landmarks: int = 100) -> DataFrame:
+    """Gaussian-kernel SVM, fitted to its minimum on the kernel as seen from ``n_landmarks`` training rows.
 
     Features are standardised on the training part; gamma is 1 / d (the inverse feature count
     times the unit variance of standardised data). Returns every biopsy with its part, margin,
     predicted diagnosis, and whether it is a support row (training row with s * margin <= 1).
     """
     train, test = _standardised_parts(spark, data_dir)
-    both = train.unionByName(test)
-    mapped = models.random_fourier(both, "features", BIOPSY_DIM, 1.0 / BIOPSY_DIM, n_features).persist()
-    w, b = models.linear_svm(mapped.where(F.col("split") == "train"), "features", "diagnosis", C)
+    mapped = models.kernel_features(train.unionByName(test), "features", _landmarks(train, n_landmarks), 1.0 / BIOPSY_DIM).persist()
+    w, b = models.linear_svms(mapped.where(F.col("split") == "train"), "features", "diagnosis", [C])[0]
     scored = models.margins(mapped, "features", w, b)
     s = F.when(F.col("diagnosis") == 1, F.lit(1.0)).otherwise(F.lit(-1.0))
     return scored.select(
@@ -266,49 +270,34 @@ def rbf_svm_approx(spark: SparkSession, data_dir: str, C: float = 1.0, n_feature
     )
 
 
-def svm_grid_search(spark: SparkSession, data_dir: str, n_folds: int = 5, n_features: int = 128) -> DataFrame:
-    """Grid search of a Gaussian-kernel classifier over C and gamma with five stratified folds.
+def svm_grid_search(spark: SparkSession, data_dir: str, n_folds: int = 5, n_landmarks: int = 40) -> DataFrame:
+    """Grid search of a Gaussian-kernel SVM over C and gamma with five stratified folds.
 
-    The kernel is approximated by random Fourier features and the classifier is the
-    least-squares SVM (squared slack, C per row), whose fits for every fold and C come from one
-    pass of per-fold moments per gamma. Returns one row per (C, gamma) with the mean CV
-    accuracy, the best setting marked, and the refit model's test accuracy on that row.
+    For each gamma, one run fits every C without each fold and on all folds. Returns one row per
+    (C, gamma) with the mean CV accuracy, the best setting marked, and the refit model's test
+    accuracy on that row.
     """
     train, test = _standardised_parts(spark, data_dir)
     folded = selection.kfold(train, "biopsy_id", n_folds, 0, group=["diagnosis"])
     both = folded.unionByName(test.withColumn("fold", F.lit(-1))).withColumn(
         "_y", F.when(F.col("diagnosis") == 1, F.lit(1.0)).otherwise(F.lit(-1.0))
-    )
-    rows = []
-    best = None
-    for gamma in GRID:
-        mapped = models.random_fourier(both, "features", BIOPSY_DIM, gamma, n_features).persist()
-        per = {k[0]: m for k, m in linalg.moments(mapped, "features", n_features, "_y", ["fold"]).items()}
-        folds = [f for f in per if f >= 0]
-        models_by = {}
-        for C in GRID:
-            for f in folds:
-                tm = _sum([per[g] for g in folds if g != f])
-                models_by[(C, f)] = linalg.ridge_solve(tm, 1.0 / C)
-            models_by[(C, "all")] = linalg.ridge_solve(_sum([per[g] for g in folds]), 1.0 / C)
-        acc = models.grid_accuracy(mapped, "features", "_y", "fold", models_by, GRID, folds)
-        for C in GRID:
-            cv = float(np.mean([acc[(C, f)] for f in folds]))
-            rows.append([C, gamma, cv, False, acc[(C, "test")]])
-            if best is None or cv > best[0]:
-                best = (cv, len(rows) - 1)
-        mapped.unpersist()
-    for i, r in enumerate(rows):
-        r[3] = i == best[1]
-        r[4] = r[4] if i == best[1] else None
-    return spark.createDataFrame([tuple(r) for r in rows], "C double, gamma double, mean_cv_accuracy double, best boolean, test_accuracy double")
-
-
-def _sum(ms):
-    out = ms[0]
-    for m in ms[1:]:
-        out = out + m
-    return out
+    ).select("features", "fold", "_y").persist()
+    landmarks = _landmarks(train, n_landmarks)
+    folds = list(range(n_folds))
+
+    def scores(gamma):
+        mapped = models.kernel_features(both, "features", landmarks, gamma).persist()
+        fits = iter(models.linear_svms(mapped.where("fold >= 0"), "features", "_y", GRID, 1e-2, "fold", [*folds, None]))
+        fitted = {(C, fold): next(fits) for C in GRID for fold in [*folds, "all"]}
+        return models.grid_accuracy(mapped, "features", "_y", "fold", fitted, GRID, folds)
+
+    # The runs are independent, so their passes share the cores.
+    with adaptive_off(spark), ThreadPoolExecutor(max_workers=len(GRID)) as pool:
+        found = dict(zip(GRID, pool.map(scores, GRID)))
+    mean = {(C, gamma): float(np.mean([acc[(C, f)] for f in folds if (C, f) in acc])) for gamma, acc in found.items() for C in GRID}
+    best = max(mean, key=mean.get)
+    rows = [(*at, cv, at == best, found[at[1]].get((at[0], "test")) if at == best else None) for at, cv in mean.items()]
+    return spark.createDataFrame(rows, "C double, gamma double, mean_cv_accuracy double, best boolean, test_accuracy double")
 
 
 # Regularisation strengths of the linear SVMs, and the C / gamma values of the kernel grid.

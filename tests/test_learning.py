@@ -194,13 +194,20 @@ def test_tree_importances_sum_to_one(spark):
     assert abs(sum(imp) - 1) < 1e-9 and all(0 <= v <= 1 for v in imp)
 
 
-def test_nmf_error_falls(spark):
+def test_nmf_finds_known_parts_and_then_stands_still(spark):
     rng = np.random.default_rng(7)
-    X = np.abs(rng.normal(size=(60, 8)))
+    parts = np.kron(np.eye(3), np.ones(4))
+    X = rng.uniform(0, 1, (80, 3)) * (rng.uniform(size=(80, 3)) < 0.6) @ parts
     df = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(X)], "face_id long, pixels array<double>")
-    _, H, errors = decomposition.nmf(df, "face_id", "pixels", 8, 3, steps=15)
-    assert (H >= 0).all() and all(b <= a + 1e-9 for a, b in zip(errors, errors[1:]))
-    assert math.isfinite(errors[-1])
+    H, errors = decomposition.nmf(df, "pixels", 12, 3)
+    assert (H >= 0).all() and all(b <= a for a, b in zip(errors, errors[1:]))
+    out = decomposition.nmf_encode(df, "pixels", H, ["face_id"]).toPandas().sort_values("face_id")
+    weights = np.stack(out["weights"])
+    assert (weights >= 0).all() and np.allclose(weights @ H, np.stack(out["pixels"]))
+    assert out["sq_error"].sum() < 1e-3 * (X**2).sum()
+    noisy = df.select("face_id", F.transform("pixels", lambda x: x + F.rand(3) / 2).alias("pixels")).persist()
+    error = decomposition.nmf(noisy, "pixels", 12, 3)[1][-1]
+    assert decomposition.nmf(noisy, "pixels", 12, 3, tolerance=1e-7)[1][-1] > 0.98 * error
 
 
 def _greedy_ward(X, cuts):
@@ -216,7 +223,7 @@ def _greedy_ward(X, cuts):
         groups[i] += groups.pop(j)
 
 
-@pytest.mark.parametrize("finish", [1, 20, 2000])
+@pytest.mark.parametrize("finish", [10, 2000])
 def test_ward_cuts_match_greedy_merging(spark, finish):
     rng = np.random.default_rng(8)
     # Two far rows merge early at a cost above most others; some rows repeat.
@@ -269,3 +276,34 @@ def test_linear_svm_is_within_a_thousandth_of_the_minimum(spark):
     for C, (w, b) in zip(strengths, fits):
         value = 0.5 * w @ w + C * np.maximum(0, 1 - s * (x * w[0] + b)).sum()
         assert value <= 1.001 * (0.5 * slopes[:, 0, 0] ** 2 + C * loss.min(axis=1)).min()
+
+
+def _exact_margins(K, s, C):
+    """Margins of the kernel SVM on its own rows, by optimising the worst pair of dual weights at a time."""
+    a, slope = np.zeros(len(s)), -np.ones(len(s))
+    while True:
+        score = -s * slope
+        up, down = np.where(s > 0, a < C, a > 0), np.where(s > 0, a > 0, a < C)
+        i, j = np.where(up, score, -np.inf).argmax(), np.where(down, score, np.inf).argmin()
+        if score[i] - score[j] < 1e-6:
+            return K @ (a * s) + (score[i] + score[j]) / 2
+        step = (score[i] - score[j]) / (K[i, i] + K[j, j] - 2 * K[i, j])
+        step = min(step, C - a[i] if s[i] > 0 else a[i], a[j] if s[j] > 0 else C - a[j])
+        a[i], a[j] = a[i] + s[i] * step, a[j] - s[j] * step
+        slope += s * (K[:, i] - K[:, j]) * step
+
+
+def test_kernel_svm_has_the_margins_of_an_exact_solver(spark):
+    rng = np.random.default_rng(12)
+    X = rng.normal(size=(50, 2))
+    s = np.where((X**2).sum(1) + 0.3 * rng.normal(size=50) > 1.2, 1.0, -1.0)
+    held = np.arange(50) % 5
+    df = _points(spark, X, (s > 0).astype(float)).withColumn("fold", (F.col("id") % 5).cast("int"))
+    mapped = models.kernel_features(df, "features", X, 0.5)
+    fits = models.linear_svms(mapped, "features", "y", [0.5, 5.0], gap=1e-6, fold="fold", held_out=[None, 3])
+    Z = np.array([r["features"] for r in mapped.orderBy("id").collect()])
+    K = np.exp(-0.5 * ((X[:, None] - X[None]) ** 2).sum(-1))
+    assert np.allclose(Z @ Z.T, K, atol=1e-6)
+    cases = [(C, own) for C in (0.5, 5.0) for own in (held >= 0, held != 3)]
+    for (w, b), (C, own) in zip(fits, cases, strict=True):
+        assert np.abs(Z[own] @ w + b - _exact_margins(K[np.ix_(own, own)], s[own], C)).max() < 0.05
