@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.session import checkpoint_root
+from kestrel.session import checkpoint_root, packed
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,22 +21,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.where("a > b").distinct().checkpoint()
     before = None
     while (now := _fingerprint(edges)) != before:
-        before = now
-        both = edges.union(edges.select("b", "a"))
-        edges = _star(both, F.col("a") > F.col("node"))
-        edges = _star(edges, F.lit(True)).checkpoint()
+        before, n = now, 2 * now[0]
+        both = packed(edges.union(edges.select("b", "a")), n)
+        edges = _star(both, F.col("a") > F.col("node"), n)
+        edges = _star(edges, F.lit(True), n).checkpoint()
     roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
 
 
-def _star(pairs: DataFrame, keep) -> DataFrame:
-    """Link the neighbours ``b`` of every node ``a``, and the node, to the smallest of them all."""
+def _star(pairs: DataFrame, keep, n: int) -> DataFrame:
+    """Link the neighbours ``b`` of every node ``a``, and the node, to the smallest of them all; about ``n`` rows."""
     lowest = pairs.groupBy("a").agg(F.min("b").alias("low"))
     lowest = lowest.select(F.col("a").alias("node"), F.least("a", "low").alias("low"))
     linked = pairs.select(F.col("a").alias("node"), F.col("b").alias("a")).join(lowest, "node").where(keep)
     linked = linked.select("a", F.col("low").alias("b"))
     own = lowest.select(F.col("node").alias("a"), F.col("low").alias("b"))
-    return linked.union(own).where("a > b").distinct()
+    return packed(packed(linked.union(own).where("a > b"), n).distinct(), n)
 
 
 def _fingerprint(edges: DataFrame) -> tuple:

@@ -114,3 +114,11 @@ def spread(df):
     if df.rdd.getNumPartitions() < want:
         return df.repartition(want)
     return df
+
+
+def packed(df: DataFrame, rows: int, per_task: int = 200_000) -> DataFrame:
+    """``df``, which has about ``rows`` narrow rows, in no more partitions than these rows and the cores need.
+
+    Every task of a shuffle writes files of its own, which outweigh the rows of a small table. No rows move.
+    """
+    return df.coalesce(max(df.sparkSession.sparkContext.defaultParallelism, rows // per_task))
