@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from kestrel.llm.bpe import pieces
 from kestrel.operators.components import connected_components
-from kestrel.session import checkpoint_root
+from kestrel.session import checkpoint_root, packed
 
 # Hashes kept per text.
 SKETCH = 64
@@ -131,11 +131,13 @@ def _link_crowded(lists: DataFrame, links: DataFrame, nodes: DataFrame, sets: Da
     room = lambda left, n: (100 + percent) * left >= percent * n
     least = lists.groupBy("value").agg(F.min("n").alias("least"))
     live = lists.join(least, "value").where(room(F.col("left"), F.col("n") + F.col("least"))).drop("least")
-    live = live.withColumn("component", F.col("node")).checkpoint()
+    n = lists.count()
+    live = packed(live.withColumn("component", F.col("node")), n).checkpoint()
     groups, hubs = nodes.select("node", F.col("node").alias("component")), 1
     while True:
         central = Window.partitionBy("value").orderBy(F.col("n") - F.col("left"), "node")
-        chosen = live.withColumn("place", F.row_number().over(central)).where(F.col("place") <= hubs).drop("place").checkpoint()
+        chosen = live.withColumn("place", F.row_number().over(central)).where(F.col("place") <= hubs).drop("place")
+        chosen = packed(chosen, n).checkpoint()
         apart = F.col("x.component") != F.col("y.component")
         enough = room(F.least("x.left", "y.left"), F.col("x.n") + F.col("y.n"))
         links = links.union(_similar(_pairs(chosen, live, percent, apart, enough), sets, percent)).checkpoint()
@@ -146,10 +148,10 @@ def _link_crowded(lists: DataFrame, links: DataFrame, nodes: DataFrame, sets: Da
             joined = connected_components(links.select(F.col("of_a").alias("a"), F.col("of_b").alias("b")))
             joined = joined.select(F.col("node").alias("component"), F.col("component").alias("wider"))
             groups = groups.join(joined, "component", "left").select("node", F.coalesce("wider", "component").alias("component"))
-            groups = groups.checkpoint()
+            groups = packed(groups, n).checkpoint()
         live = live.join(chosen.select("value", "node"), ["value", "node"], "left_anti").drop("component").join(groups, "node")
         several = live.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        live = live.join(several.select("value"), "value").checkpoint()
+        live = packed(live.join(several.select("value"), "value"), n).checkpoint()
         if live.isEmpty():
             return groups
         links, hubs = links.select("a", "b").limit(0), hubs * 64
