@@ -62,6 +62,13 @@ class Moments:
         return Moments(self.n, sz, szz, self.sy, szy, self.syy)
 
 
+    def mapped(self, a: np.ndarray, c: np.ndarray) -> "Moments":
+        """Moments of z = a x + c, derived without touching the rows again."""
+        ax = a @ self.sx
+        szz = a @ self.sxx @ a.T + np.outer(ax, c) + np.outer(c, ax) + self.n * np.outer(c, c)
+        return Moments(self.n, ax + self.n * c, szz, self.sy, a @ self.sxy + c * self.sy, self.syy)
+
+
 def _partial_schema(group: Sequence[str], df: DataFrame) -> T.StructType:
     fields = [df.schema[g] for g in group]
     return T.StructType(fields + [T.StructField("_flat", T.ArrayType(T.DoubleType()), False)])

@@ -205,6 +205,51 @@ def kernel_density(
     return queries.select(id_col, "features").join(dens, "features").select(id_col, class_col, "log_density")
 
 
+def density_range(
+    points: DataFrame, id_col: str, class_col: str, bandwidth: float, side: int = 48
+) -> DataFrame:
+    """(class, inside, outside): lowest log density of each class at its own points, highest at those of all others.
+
+    Points have two coordinates. They are first counted in ``side`` x ``side`` equal blocks, however many they are.
+    Distances between blocks bound the density of a class everywhere in a block from both sides, so exact
+    densities are only needed in blocks that can hold the lowest or highest one.
+    """
+    (x0, y0), (x1, y1) = _bounds(points, 2)
+    width = [max(hi - lo, 1e-300) / side for lo, hi in ((x0, x1), (y0, y1))]
+    at = lambda j, lo: F.least(F.floor((F.get("features", F.lit(j)) - F.lit(lo)) / F.lit(width[j])), F.lit(side - 1)).cast("int")
+    placed = points.withColumn("block", at(0, x0) * side + at(1, y0))
+    counts = placed.groupBy(class_col, "block").count().toPandas()
+    blocks = np.unique(counts["block"])
+    across = [np.abs(np.subtract.outer(k, k)) for k in (blocks // side, blocks % side)]
+    near, far = (sum((np.maximum(gap + step, 0) * w) ** 2 for gap, w in zip(across, width)) for step in (-1, 1))
+    wanted = []
+    for name, own in counts.groupby(class_col):
+        weight = np.zeros(len(blocks))
+        weight[np.searchsorted(blocks, own["block"])] = own["count"]
+        # Log densities up to a constant, with a margin for rounding.
+        low, high = (_log_sum(np.log(weight, where=weight > 0, out=np.full(len(weight), -np.inf)) - d2 / (2 * bandwidth**2)) for d2 in (far, near))
+        others = np.isin(blocks, counts["block"][counts[class_col] != name])
+        inside = (weight > 0) & (low <= high[weight > 0].min() + 1e-6)
+        outside = others & (high >= low[others].max(initial=-np.inf) - 1e-6)
+        wanted += [(name, int(block)) for block in blocks[inside | outside]]
+    # At most one row per block and class.
+    kind = points.schema[class_col].dataType.simpleString()
+    wanted = points.sparkSession.createDataFrame(wanted, f"of {kind}, block int")
+    asked = placed.join(F.broadcast(wanted.select("block").distinct()), "block", "left_semi").persist()
+    density = kernel_density(asked, points, id_col, class_col, 2, bandwidth).withColumnRenamed(class_col, "of")
+    density = density.join(asked.select(id_col, class_col, "block"), id_col).join(F.broadcast(wanted), ["of", "block"], "left_semi")
+    own = F.col("of") == F.col(class_col)
+    return density.groupBy(F.col("of").alias(class_col)).agg(
+        F.min(F.when(own, F.col("log_density"))).alias("inside"), F.max(F.when(~own, F.col("log_density"))).alias("outside")
+    )
+
+
+def _log_sum(z: np.ndarray) -> np.ndarray:
+    """Logarithm of the sum of exponentials in each row."""
+    top = z.max(axis=1)
+    return top + np.log(np.exp(z - top[:, None]).sum(axis=1))
+
+
 # Up to this many clusters left, Ward merging ends on the driver.
 WARD_FINISH = 2000
 

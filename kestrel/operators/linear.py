@@ -27,7 +27,8 @@ def top_coefficients(coefs: DataFrame, n: int) -> DataFrame:
     return lo.unionByName(hi).select("side", F.col("rank").cast("int"), "term", "coefficient")
 
 
-def _sum(ms) -> linalg.Moments:
+def total(ms) -> linalg.Moments:
+    """Moments of several sets of rows together."""
     ms = list(ms)
     out = ms[0]
     for m in ms[1:]:
@@ -35,10 +36,26 @@ def _sum(ms) -> linalg.Moments:
     return out
 
 
+def rescaled_products(lo: np.ndarray, hi: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(a, c) such that a e + c are the degree-2 features of z = (x - lo) / (hi - lo), for e those of x.
+
+    Degree-2 features are the values, then every product of two in order. A value with hi = lo becomes 0.
+    """
+    d = len(lo)
+    scale = np.array([0.0 if h == l else 1 / (h - l) for l, h in zip(lo, hi)])
+    first, second = np.triu_indices(d)
+    both = scale[first] * scale[second]
+    a, c = np.diag(np.concatenate([scale, both])), np.concatenate([-lo * scale, lo[first] * lo[second] * both])
+    rows = d + np.arange(len(first))
+    np.add.at(a, (rows, first), -lo[second] * both)
+    np.add.at(a, (rows, second), -lo[first] * both)
+    return a, c
+
+
 def cv_ridge_r2(per_fold: dict[int, linalg.Moments], held: int, alpha: float, standardize: bool = False) -> float | None:
     """R^2 on fold ``held`` of ridge fitted on the other folds (optionally standardised with
     the training folds' means and population deviations, zero deviation as 1)."""
-    train = _sum(m for f, m in per_fold.items() if f != held)
+    train = total(m for f, m in per_fold.items() if f != held)
     test = per_fold[held]
     if standardize:
         mu = train.mean
@@ -85,7 +102,7 @@ def learning_curve(df: DataFrame, id_col: str, dim: int, k: int, n_sizes: int, s
                 parts = [per[(f, b)] for b in range(bi + 1) if (f, b) in per]
                 if not parts or f not in held:
                     continue
-                tm = _sum(parts)
+                tm = total(parts)
                 w, b0 = linalg.ridge_solve(tm, alpha)
                 tr_scores.append(linalg.r2_from_moments(tm, w, b0))
                 te_scores.append(linalg.r2_from_moments(held[f], w, b0))

@@ -6,8 +6,11 @@ Per-row sums are built as balanced trees of ``+`` so the expression depth stays
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -104,6 +107,31 @@ def survey_summary(df: DataFrame, id_col: str = "tucaseid") -> DataFrame:
     )
 
 
+def activity_profile(df: DataFrame, id_col: str = "tucaseid") -> DataFrame:
+    """(activity, working, n_people, participation, mean_minutes) for every activity column and working status.
+
+    Activities are the columns named ``t`` and six digits. Shares and means are weighted by ``tufinlwgt`` and
+    null where a group's weights sum to 0. All sums of a respondent travel as one vector, so the work on a row
+    grows with the columns but no row is multiplied.
+    """
+    names = [c for c in df.columns if re.fullmatch(r"t[0-9]{6}", c)]
+    kept = df.where("telfs <= 4 and tufinlwgt is not null").dropDuplicates([id_col])
+    minutes = F.array(*[F.coalesce(F.col(c), F.lit(0.0)) for c in names]).cast("array<double>")
+    rows = kept.select(working_label(F.col("telfs")).alias("working"), F.col("tufinlwgt").alias("w"), minutes.alias("m"))
+    does = lambda value: F.transform("m", lambda x: F.when(x > 0, value).otherwise(0.0))
+    sums = F.concat(F.array("w"), does(F.lit(1.0)), does(F.col("w")), F.transform("m", lambda x: x * F.col("w")))
+    total = rows.groupBy("working").agg(Summarizer.sum(array_to_vector(sums)).alias("s"))
+    total = total.select("working", vector_to_array("s").alias("s"))
+    each = total.select("working", "s", F.posexplode(F.array(*[F.lit(c) for c in names]).cast("array<string>")).alias("k", "activity"))
+    part = lambda block: F.get("s", F.col("k") + 1 + block * len(names))
+    weights = F.get("s", F.lit(0))
+    return each.select(
+        "activity", "working", part(0).cast("long").alias("n_people"),
+        F.when(weights != 0, part(1) / weights).alias("participation"),
+        F.when(weights != 0, part(2) / weights).alias("mean_minutes"),
+    )
+
+
 def survey_grouped(summary: DataFrame) -> DataFrame:
     """Mean hours by (working, sex, age), rounded half up to one decimal, sorted by key."""
     return (

@@ -153,3 +153,22 @@ def approx_distinct_titles(articles: DataFrame, vocab: Sequence[str], rsd: float
     """Per term, a HyperLogLog++ estimate of the distinct titles of mentioning articles."""
     pairs = articles.select("title", F.explode(mentioned_terms("text", vocab)).alias("term"))
     return pairs.groupBy("term").agg(F.approx_count_distinct("title", rsd).cast("double").alias("approx_titles"))
+
+
+def keywords(articles: DataFrame, counts: DataFrame, n: int = 10, id_col: str = "line_id") -> DataFrame:
+    """(id, rank, word, weight): the ``n`` words that set each article apart most, by n ln(N / d).
+
+    ``counts`` holds (id, word, n) as from ``word_frequencies``; pass it from a stored table, so that adaptive
+    execution can split the rows of a word that most articles contain. Words that all articles contain are left out.
+    """
+    total = articles.count()
+    spread = counts.groupBy("word").agg(F.count("*").alias("d")).where(F.col("d") < total)
+    weighted = counts.join(spread, "word").withColumn("weight", F.col("n") * F.log(F.lit(float(total)) / F.col("d")))
+    order = Window.partitionBy(id_col).orderBy(F.round("weight", 9).desc(), "word")
+    return weighted.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n).select(id_col, "rank", "word", "weight")
+
+
+def word_frequencies(articles: DataFrame, id_col: str = "line_id") -> DataFrame:
+    """(id, word, n): how often each article holds each of its non-empty tokens."""
+    words = articles.select(id_col, F.explode(tokens("text")).alias("word")).where("word <> ''")
+    return words.groupBy(id_col, "word").agg(F.count("*").alias("n"))

@@ -107,3 +107,25 @@ def score_sum_max(postings: DataFrame) -> DataFrame:
         )
     )
     return grouped.unionByName(empty)
+
+
+def answer_quality(postings: DataFrame, vocab: Sequence[str] = LANGUAGES) -> DataFrame:
+    """(language, n_questions, n_answered, n_accepted, n_accepted_best) for every language.
+
+    Answers are reduced per question, and per question and answer, before they meet the questions, so a
+    question with very many answers is one row on either side.
+    """
+    asked = postings.where(F.col("posting_type") == QUESTION).groupBy("id").agg(
+        F.count(F.lit(1)).alias("k"), F.first("tags").alias("language"), F.first("accepted_answer").alias("accepted")
+    )
+    asked = asked.where((F.col("k") == 1) & F.col("language").isin(*vocab)).select("id", "language", "accepted")
+    given = answers(postings)
+    best = given.groupBy(F.col("parent_id").alias("id")).agg(F.max("score").alias("best"))
+    own = given.groupBy(F.col("parent_id").alias("id"), F.col("answer_id").alias("accepted")).agg(F.max("score").alias("own"))
+    joined = asked.join(best, "id", "left").join(own, ["id", "accepted"], "left")
+    counts = joined.groupBy("language").agg(
+        F.count("*").alias("n_questions"), F.count("best").alias("n_answered"), F.count("own").alias("n_accepted"),
+        F.count_if(F.col("own") == F.col("best")).alias("n_accepted_best"),
+    )
+    every = postings.sparkSession.createDataFrame([(t,) for t in vocab], "language string")
+    return every.join(counts, "language", "left").na.fill(0)

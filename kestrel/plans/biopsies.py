@@ -239,6 +239,26 @@ def pca_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return decomposition.project(scaled, "features", model, ["pc1", "pc2"]).select("biopsy_id", "pc1", "pc2")
 
 
+def score_grid(spark: SparkSession, data_dir: str, side: int = 100) -> DataFrame:
+    """Margin and probability of a logistic diagnosis model on a grid over the first two principal components.
+
+    The grid reaches half a deviation beyond the scores. Biopsies of one diagnosis only raise an error.
+    """
+    scaled, model = _pca(spark, data_dir, 0)
+    points = decomposition.project(scaled, "features", model, ["pc1", "pc2"]).select(F.array("pc1", "pc2").alias("point"), "diagnosis")
+    both = F.explode(F.col("point")).alias("value")
+    margin = points.select(both).agg(F.stddev_pop("value")).first()[0]
+    ends = points.agg(F.countDistinct("diagnosis"), *[f(F.get("point", F.lit(j))) for j in (0, 1) for f in (F.min, F.max)]).first()
+    if ends[0] < 2:
+        raise ValueError("a diagnosis model needs biopsies of both diagnoses")
+    w, b = models.logistic(points, "point", "diagnosis")
+    place = lambda g, lo, hi: F.lit(lo - margin / 2) + F.col(g) * F.lit(hi - lo + margin) / (side - 1)
+    cells = spark.range(side * side).select((F.col("id") / side).cast("int").alias("gx"), (F.col("id") % side).cast("int").alias("gy"))
+    cells = cells.withColumns({"x": place("gx", *ends[1:3]), "y": place("gy", *ends[3:5])})
+    cells = cells.withColumn("margin", F.lit(float(w[0])) * F.col("x") + F.lit(float(w[1])) * F.col("y") + F.lit(b))
+    return cells.withColumn("probability", 1 / (1 + F.exp(-F.col("margin"))))
+
+
 def pca_whiten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-component scores divided by their sample deviations (unit variance)."""
     scaled, model = _pca(spark, data_dir, 1)

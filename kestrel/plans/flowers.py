@@ -198,6 +198,16 @@ def kernel_density(spark: SparkSession, data_dir: str, bandwidth: float = 0.5) -
     )
 
 
+def density_boundary(spark: SparkSession, data_dir: str, bandwidth: float = 0.5) -> DataFrame:
+    """The density level that outlines each species on the petal measurements, from a fifth of the way between its own
+    sparsest flower and the densest flower of any other species. Species with a single flower have no row."""
+    rows = flowers(spark, data_dir).where("petal_length is not null and petal_width is not null and species is not null")
+    rows = rows.select("flower_id", "species", F.array("petal_length", "petal_width").cast("array<double>").alias("features")).persist()
+    several = rows.groupBy("species").count().where("count > 1").select("species")
+    found = clustering.density_range(rows, "flower_id", "species", bandwidth).join(several, "species", "left_semi")
+    return found.withColumn("level", 0.8 * F.col("inside") + 0.2 * F.col("outside"))
+
+
 _KNN_BASE = f"""
 f AS (SELECT *, [sepal_length, sepal_width, petal_length, petal_width] AS v FROM flowers WHERE {_LABELLED}),
 r AS (SELECT *, row_number() OVER (ORDER BY md5('0:' || flower_id::VARCHAR), flower_id) - 1 AS rk, count(*) OVER () AS n FROM f),
@@ -368,3 +378,18 @@ e AS (SELECT x.feature AS fx, y.feature AS fy, s.species AS s, u.i AS cx, v.i AS
 SELECT e.fx AS feature_x, e.fy AS feature_y, e.s AS species, CAST(e.cx AS INTEGER) AS bin_x, CAST(e.cy AS INTEGER) AS bin_y, coalesce(n, 0) AS n
 FROM e LEFT JOIN c ON e.fx = c.fx AND e.fy = c.fy AND e.s IS NOT DISTINCT FROM c.s AND e.cx = c.cx AND e.cy = c.cy
 """
+
+DENSITY_BOUNDARY_SQL = """
+WITH f AS (
+  SELECT flower_id, species, petal_length AS x, petal_width AS y FROM flowers
+  WHERE petal_length IS NOT NULL AND petal_width IS NOT NULL AND species IS NOT NULL
+),
+z AS (SELECT s.species, q.flower_id, q.species = s.species AS own, -((q.x - s.x) ^ 2 + (q.y - s.y) ^ 2) / 0.5 AS z FROM f q, f s),
+m AS (SELECT *, max(z) OVER (PARTITION BY species, flower_id) AS top FROM z),
+d AS (
+  SELECT species, flower_id, own, any_value(top) + ln(sum(exp(z - top)) / count(*) / (0.5 * pi())) AS density, count(*) AS n
+  FROM m GROUP BY species, flower_id, own
+),
+r AS (SELECT species, min(density) FILTER (own) AS inside, max(density) FILTER (NOT own) AS outside FROM d WHERE n > 1 GROUP BY species)
+SELECT species, inside, outside, 0.8 * inside + 0.2 * outside AS level FROM r
+"""

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions import linalg
-from kestrel.functions.vectors import as_vector
+from kestrel.functions.vectors import as_vector, const_vector, dot
 from kestrel.operators import features as feat
 from kestrel.operators import linear, metrics, selection
 from kestrel.operators import neighbors as nb
+from kestrel.session import work_dir
 from kestrel.sources.tables import HOUSE_FEATURES, complete_houses
 
 
@@ -141,6 +145,47 @@ def ridge_score_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "alpha double, degree_1 double, degree_2 double")
 
 
+def house_valuation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole job: choose the ridge strength by cross-validation, then price every house by a model that never saw it.
+
+    Each model scales the features by the houses it is fitted on. That only maps the degree-2 features linearly,
+    so all models come from one pass of sums per fold. Writes the mean R^2 of every strength and the valuation.
+    Houses need sales in at least two folds.
+    """
+    houses = extended_houses(spark, data_dir)
+    sold, d = selection.kfold(houses.where("price is not null"), "house_id", 5, 0), len(HOUSE_FEATURES)
+    at = lambda j: F.get("features", F.lit(j))
+    ends = sold.groupBy("fold").agg(F.array(*[F.min(at(j)) for j in range(d)]).alias("lo"), F.array(*[F.max(at(j)) for j in range(d)]).alias("hi"))
+    ends = {r["fold"]: (np.array(r["lo"]), np.array(r["hi"])) for r in ends.collect()}
+    sums = {key[0]: m for key, m in linalg.moments(sold, "features", N_EXTENDED, "price", ["fold"]).items()}
+    if len(sums) < 2:
+        raise ValueError("a valuation needs sold houses in at least two folds")
+
+    def fits(held: int | None) -> dict[float, tuple[np.ndarray, float]]:
+        """Weights and intercept on the given features, for every strength, of the model without a fold."""
+        own = [f for f in sums if f != held]
+        a, c = linear.rescaled_products(np.min([ends[f][0] for f in own], axis=0), np.max([ends[f][1] for f in own], axis=0))
+        train = linear.total(sums[f] for f in own).mapped(a, c)
+        solved = {alpha: linalg.ridge_solve(train, alpha) for alpha in ALPHAS}
+        return {alpha: (a.T @ w, b + float(c @ w)) for alpha, (w, b) in solved.items()}
+
+    models = {f: fits(f) for f in sorted(sums)}
+    score = {alpha: _mean([linalg.r2_from_moments(sums[f], *models[f][alpha]) for f in models]) for alpha in ALPHAS}
+    best = max(ALPHAS, key=lambda alpha: (-math.inf if score[alpha] is None else score[alpha], alpha))
+    out = work_dir(spark, "house_valuation_job")
+    report = [(alpha, score[alpha], alpha == best) for alpha in ALPHAS]
+    spark.createDataFrame(report, "alpha double, mean_r2 double, chosen boolean").write.parquet(f"{out}/scores")
+    price = lambda model: dot("features", const_vector(model[0])) + F.lit(model[1])
+    unseen = F.lit(None).cast("double")
+    for fold, model in models.items():
+        unseen = F.when(F.col("fold") == fold, price(model[best])).otherwise(unseen)
+    unsold = houses.where("price is null").withColumn("predicted", price(fits(None)[best]))
+    columns = ["house_id", "price", "predicted"]
+    valued = sold.withColumn("predicted", unseen).select(columns).unionByName(unsold.select(columns))
+    valued.write.parquet(f"{out}/valuation")
+    return spark.read.parquet(f"{out}/valuation")
+
+
 def ridge_learning_curve(spark: SparkSession, data_dir: str, k: int = 20, n_sizes: int = 20) -> DataFrame:
     """Mean training and held-out R^2 of ridge and least squares for 20 training sizes over 20 folds."""
     ext = extended_houses(spark, data_dir).where(F.col("price").isNotNull())

@@ -64,6 +64,19 @@ def language_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectors
 
 
+def language_answer_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole job: per language, questions answered, with an accepted answer, and with one that scored best.
+
+    Malformed lines and the parsed postings are written beside the report.
+    """
+    postings, quarantine = parse_postings(read_lines(spark, data_dir))
+    out = work_dir(spark, "language_answer_job")
+    quarantine.write.parquet(f"{out}/quarantine")
+    postings.write.parquet(f"{out}/postings")
+    threads.answer_quality(spark.read.parquet(f"{out}/postings")).write.parquet(f"{out}/report")
+    return spark.read.parquet(f"{out}/report")
+
+
 def score_sum_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per posting type: count, score sum and score maximum."""
     return threads.score_sum_max(_postings(spark, data_dir))
@@ -257,3 +270,19 @@ SELECT posting_type, CAST(count(*) AS BIGINT) AS n_postings, CAST(coalesce(sum(s
        max(score) AS score_max
 FROM p GROUP BY posting_type
 """
+
+LANGUAGE_ANSWERS_SQL = f"""
+WITH p AS ({POSTINGS_SQL}),
+q AS (
+  SELECT id, min(tags) AS language, min(accepted_answer) AS accepted FROM p WHERE posting_type = 1 GROUP BY id HAVING count(*) = 1
+),
+a AS (SELECT parent_id, id, score, max(score) OVER (PARTITION BY parent_id) AS best FROM p WHERE posting_type = 2 AND parent_id IS NOT NULL),
+s AS (
+  SELECT q.id, q.language, count(a.id) > 0 AS answered, coalesce(bool_or(a.id = q.accepted), false) AS accepted,
+         coalesce(bool_or(a.id = q.accepted AND a.score = a.best), false) AS accepted_best
+  FROM q LEFT JOIN a ON a.parent_id = q.id GROUP BY q.id, q.language
+)
+SELECT v.term AS language, count(s.id) AS n_questions, count(*) FILTER (answered) AS n_answered,
+       count(*) FILTER (s.accepted) AS n_accepted, count(*) FILTER (accepted_best) AS n_accepted_best
+FROM (VALUES {_VOCAB_VALUES}) v(pos, term) LEFT JOIN s ON s.language = v.term GROUP BY v.term
+"""

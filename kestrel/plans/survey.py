@@ -35,6 +35,13 @@ def survey_grouped_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.survey_grouped_typed(ops.survey_summary(read_survey(spark, data_dir)))
 
 
+def activity_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole job: who does each surveyed activity and for how long, by working status; written as a table."""
+    out = work_dir(spark, "activity_profile_job")
+    ops.activity_profile(read_survey(spark, data_dir)).write.parquet(f"{out}/profile")
+    return spark.read.parquet(f"{out}/profile")
+
+
 # Per-respondent summary in DuckDB; columns are classified by prefix regexes (first match wins).
 SURVEY_SUMMARY_SQL = """
 SELECT DISTINCT tucaseid,
@@ -52,3 +59,16 @@ SELECT working, sex, age, round(avg(primaryNeeds), 1) AS primaryNeeds, round(avg
        round(avg(other), 1) AS other
 FROM ({SURVEY_SUMMARY_SQL}) s GROUP BY working, sex, age ORDER BY working, sex, age
 """
+
+ACTIVITY_PROFILE_SQL = """
+WITH r AS (
+  SELECT DISTINCT tucaseid, CASE WHEN telfs >= 1 AND telfs < 3 THEN 'working' ELSE 'not working' END AS working, tufinlwgt AS w,
+         COLUMNS('^t[0-9]{6}$')
+  FROM survey_responses WHERE telfs <= 4 AND tufinlwgt IS NOT NULL
+),
+u AS (FROM r UNPIVOT INCLUDE NULLS (m FOR activity IN (COLUMNS('^t[0-9]{6}$'))))
+SELECT activity, working, count(*) FILTER (m > 0) AS n_people,
+       coalesce(sum(w) FILTER (m > 0), 0) / nullif(sum(w), 0) AS participation,
+       sum(w * coalesce(m, 0)) / nullif(sum(w), 0) AS mean_minutes
+FROM u GROUP BY activity, working
+"""

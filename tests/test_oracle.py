@@ -63,6 +63,12 @@ CASES = {
     "topic_top_terms": (articles.topic_top_terms, articles.TOPIC_TOP_TERMS_SQL),
     "feature_pair_histograms": (flowers.feature_pair_histograms, flowers.FEATURE_PAIR_HISTOGRAMS_SQL),
     "trip_station_stream": (trip_stream.trip_station_stream, trip_stream.TRIP_STATION_COUNTS_SQL),
+    "station_balance_job": (trips.station_balance_job, trips.STATION_BALANCE_SQL),
+    "density_boundary": (flowers.density_boundary, flowers.DENSITY_BOUNDARY_SQL),
+    "fleet_size_job": (trips.fleet_size_job, trips.FLEET_SIZE_SQL),
+    "activity_profile_job": (survey.activity_profile_job, survey.ACTIVITY_PROFILE_SQL),
+    "language_answer_job": (postings.language_answer_job, postings.LANGUAGE_ANSWERS_SQL),
+    "article_keywords_job": (articles.article_keywords_job, articles.ARTICLE_KEYWORDS_SQL),
     "trip_count_stream": (trip_stream.trip_count_stream, trip_stream.TRIP_COUNTS_SQL),
 }
 

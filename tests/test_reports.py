@@ -7,8 +7,8 @@ import numpy as np
 
 from kestrel.functions.vectors import as_vector
 from kestrel.operators import topics
-from kestrel.plans import biopsies, flowers, trips
-from kestrel.sources.tables import FLOWER_FEATURES
+from kestrel.plans import biopsies, flowers, houses, trips
+from kestrel.sources.tables import FLOWER_FEATURES, HOUSE_FEATURES
 
 
 def test_topics_of_made_up_articles_are_found(spark):
@@ -61,3 +61,48 @@ def test_logistic_confusion_counts_the_test_part(spark, sf0001):
     at_zero = biopsies.threshold_counts(spark, sf0001).where("kind = 'margin' AND threshold = 0").first()
     assert (at_zero.tn, at_zero.fp, at_zero.fn, at_zero.tp) == (counts[0, 0], counts[0, 1], counts[1, 0], counts[1, 1])
     assert counts[0, 0] + counts[1, 1] > 0.9 * sum(counts.values())
+
+
+def test_valuation_equals_models_fitted_directly(spark, sf0001):
+    sold = houses.kfold_assign(spark, sf0001).toPandas().set_index("house_id").fold
+    data = duckdb.sql(f"SELECT * FROM '{sf0001}/houses.parquet'").df().dropna(subset=HOUSE_FEATURES).set_index("house_id")
+    x, fold = data[HOUSE_FEATURES].to_numpy(float), sold.reindex(data.index).to_numpy()
+    first, second = np.triu_indices(x.shape[1])
+
+    def predict(train, alpha):
+        lo, hi = x[train].min(axis=0), x[train].max(axis=0)
+        z = (x - lo) / np.where(hi == lo, np.inf, hi - lo)
+        z = np.hstack([z, z[:, first] * z[:, second]])
+        mean, y = z[train].mean(axis=0), data.price[train]
+        c = z[train] - mean
+        return y.mean() + (z - mean) @ np.linalg.solve(c.T @ c + alpha * np.eye(c.shape[1]), c.T @ (y - y.mean()))
+
+    def r2(alpha):
+        scores = []
+        for f in range(5):
+            held = fold == f
+            y = data.price[held]
+            scores.append(1 - ((y - predict((fold != f) & ~np.isnan(fold), alpha)[held]) ** 2).sum() / ((y - y.mean()) ** 2).sum())
+        return np.mean(scores)
+
+    best = max(houses.ALPHAS, key=r2)
+    want = predict(~np.isnan(fold), best)
+    for f in range(5):
+        want[fold == f] = predict((fold != f) & ~np.isnan(fold), best)[fold == f]
+    got = houses.house_valuation_job(spark, sf0001).toPandas().set_index("house_id").loc[data.index]
+    assert len(got) == len(data) and np.allclose(got.predicted, want, rtol=1e-6, atol=1e-6)
+    assert got.price.equals(data.price)
+
+
+def test_score_grid_shows_the_best_model(spark, sf0001):
+    scores = biopsies.pca_scores(spark, sf0001).join(biopsies.stratified_split(spark, sf0001), "biopsy_id").toPandas()
+    x, y = scores[["pc1", "pc2"]].to_numpy(), np.where(scores.diagnosis == 1, 1.0, -1.0)
+    grid = biopsies.score_grid(spark, sf0001).toPandas().sort_values(["gx", "gy"])
+    assert len(grid) == 10_000 and np.allclose(grid.probability, 1 / (1 + np.exp(-grid.margin)))
+    for axis, column in enumerate("xy"):
+        assert np.isclose(grid[column].min(), x[:, axis].min() - x.std() / 2) and np.isclose(grid[column].max(), x[:, axis].max() + x.std() / 2)
+    # The margin is linear, so three cells give the model back; at its minimum the objective has no slope.
+    a = np.column_stack([grid.x, grid.y, np.ones(len(grid))])
+    w = np.linalg.lstsq(a, grid.margin, rcond=None)[0]
+    pull = -y / (1 + np.exp(y * (x @ w[:2] + w[2])))
+    assert np.allclose([*(w[:2] + pull @ x), pull.sum()], 0, atol=1e-3)
