@@ -4,7 +4,7 @@ An encoding is the right one exactly when every token encodes to itself and ever
 neighbouring tokens are what merging gives for their joined bytes. So each prefix of a word has
 one last token, found from the prefixes before it. The transducer reads a word byte by byte and
 keeps only the bytes whose tokens a later byte can still change; that pending part is never longer
-than the longest token. States are built when first reached and shared by all words.
+than the longest token. States are built when a step is needed for the second time, and shared by all words.
 """
 
 from __future__ import annotations
@@ -32,6 +32,9 @@ WIDE_SPACE = regex.compile(r"\p{White_Space}{2,}")
 # States and words kept per process; older ones are dropped and rebuilt as needed.
 MAX_STATES = 200_000
 MAX_WORDS = 300_000
+MAX_PAIRS = 600_000
+# Bytes from which on a word builds its states at once, since it repeats them itself.
+LONG_WORD = 64
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -87,10 +90,13 @@ class Transducer:
                     self.ends.append(None)
                     self.grows.append(False)
             self.ends[node] = rank
+        self.pairs: dict[tuple[int | None, int], bool] = {}
         self.reset()
 
     def reset(self) -> None:
-        self.pairs: dict[tuple[int | None, int], bool] = {}
+        # What is known of token pairs outlives the states, up to a limit of its own.
+        if len(self.pairs) > MAX_PAIRS:
+            self.pairs.clear()
         self.states: dict[tuple[int | None, bytes], _State] = {}
         self.start = self._state(b"", (None,), (1,), ((0, 0),))
 
@@ -166,6 +172,32 @@ class Transducer:
         found = state[byte] = self._state(text, last, cuts, starts), out
         return found
 
+    def _finish(self, state: _State, data: bytes) -> list[int]:
+        """Tokens of the state's pending bytes and ``data``, the rest of a word, without building states."""
+        arcs, ends, grows, pairs = self.arcs, self.ends, self.grows, self.pairs
+        last, starts = list(state.last), state.open
+        for byte in data:
+            newest, going = None, []
+            for start, node in starts:
+                node = arcs.get(node << 8 | byte)
+                if node is None:
+                    continue
+                if newest is None and (token := ends[node]) is not None:
+                    pair = last[start], token
+                    follows = pairs.get(pair)
+                    if follows is None:
+                        follows = pairs[pair] = self._follows(*pair)
+                    if follows:
+                        newest = token
+                if grows[node]:
+                    going.append((start, node))
+            if newest is None:
+                raise ValueError("the vocabulary lacks a single byte")
+            going.append((len(last), 0))
+            last.append(newest)
+            starts = going
+        return list(self._tokens(last, len(last) - 1))
+
     def _tokens(self, last: tuple[int | None, ...], end: int) -> tuple[int, ...]:
         out = []
         while end:
@@ -184,8 +216,15 @@ class Transducer:
         if len(self.states) > MAX_STATES:
             self.reset()
         state, ids = self.start, []
-        for byte in data:
-            state, out = state.get(byte) or self._step(state, byte)
+        for place, byte in enumerate(data):
+            step = state.get(byte)
+            if step is None:
+                # Most steps are needed once. So the first time only leaves a mark, the second builds a state.
+                if byte not in state and len(data) <= LONG_WORD:
+                    state[byte] = None
+                    return ids + self._finish(state, data[place:])
+                step = self._step(state, byte)
+            state, out = step
             if out:
                 ids += out
         ids += self._tokens(state.last, len(state.pending))

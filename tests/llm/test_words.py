@@ -51,6 +51,21 @@ def test_encoding_equals_the_library_and_decodes(docs):
         assert "".join(bpe.codec(path).decode_stream(ids)) == (text or "")
 
 
+def test_encoding_does_not_depend_on_earlier_words():
+    path = queries.tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    ranks = bpe.read_ranks(path)
+    library = tiktoken.Encoding("own", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
+    random = np.random.default_rng(5)
+    # Made-up words over few letters share their openings; the long ones repeat themselves.
+    words = ["".join(random.choice(list("aeinrst"), size)) * times for size in range(1, 14) for times in (1, 2, 9) for _ in range(20)]
+    machine = bpe.Transducer(ranks)
+    for _ in range(3):
+        for word in words:
+            assert machine.word(word.encode()) == library.encode_ordinary(word), word
+    machine.reset()
+    assert machine.word(words[-1].encode()) == library.encode_ordinary(words[-1])
+
+
 def test_token_counts_equal_the_library(docs):
     path = queries.tokenizer_file("word_bpe_49k.json")
     library, got = Tokenizer.from_file(path), by_id(token_count.count_tokens(docs, path))
