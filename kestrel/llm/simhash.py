@@ -72,6 +72,9 @@ def near_links(marks: DataFrame) -> DataFrame:
     Three differing bits leave at most one in the lower or the middle 31 bits. So within one of
     these two windows both fingerprints lie close to a common codeword: one is filed under the
     codeword within the covering radius (1), the other under all within radius plus threshold (2).
+
+    Estimated sizes ignore that a fingerprint is filed many times, so the sides are told to be
+    shuffled: neither may be sent whole to every task.
     """
     mask = F.lit((1 << 31) - 1)
     lower, middle = (F.shiftright("fingerprint", k).bitwiseAND(mask) for k in (0, 31))
@@ -85,7 +88,7 @@ def near_links(marks: DataFrame) -> DataFrame:
         )
 
     differ = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
-    pairs = filed(1, "a").join(filed(2, "b"), "anchor").where((F.col("a") < F.col("b")) & (differ <= 3))
+    pairs = filed(1, "a").join(filed(2, "b").hint("merge"), "anchor").where((F.col("a") < F.col("b")) & (differ <= 3))
     return pairs.select(F.col("a_rep").alias("a"), F.col("b_rep").alias("b"))
 
 
@@ -101,7 +104,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     marks = fingerprints(docs, id_col, text_col, shingle).checkpoint()
     reps = marks.groupBy("fingerprint").agg(F.min("id").alias("rep"))
     groups = connected_components(near_links(reps))
-    named = reps.join(groups, reps.rep == groups.node, "left").select(
+    named = reps.join(groups.hint("merge"), reps.rep == groups.node, "left").select(
         "fingerprint", F.coalesce("component", "rep").alias("component_id")
     )
-    return marks.join(named, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
+    return marks.join(named.hint("merge"), "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from kestrel.session import checkpoint_root, packed
 
+# Up to this many links, a side of a join may be broadcast.
+SMALL = 200_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` (smallest node reachable) for every node of ``edges`` (``a``, ``b``).
@@ -30,9 +33,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _star(pairs: DataFrame, keep, n: int) -> DataFrame:
-    """Link the neighbours ``b`` of every node ``a``, and the node, to the smallest of them all; about ``n`` rows."""
+    """Link the neighbours ``b`` of every node ``a``, and the node, to the smallest of them all; about ``n`` rows.
+
+    Sizes estimated for links are too low, so only tables known to be small may be sent to every task.
+    """
     lowest = pairs.groupBy("a").agg(F.min("b").alias("low"))
     lowest = lowest.select(F.col("a").alias("node"), F.least("a", "low").alias("low"))
+    if n > SMALL:
+        lowest = lowest.hint("merge")
     linked = pairs.select(F.col("a").alias("node"), F.col("b").alias("a")).join(lowest, "node").where(keep)
     linked = linked.select("a", F.col("low").alias("b"))
     own = lowest.select(F.col("node").alias("a"), F.col("low").alias("b"))

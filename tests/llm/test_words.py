@@ -132,6 +132,13 @@ def test_links_find_every_pair_within_three_bits(spark):
     assert found == want and want
 
 
+def test_filed_fingerprints_are_never_broadcast(spark):
+    # A fingerprint is filed over thirty times, which estimated sizes of a short table ignore.
+    marks = spark.range(100).select(F.col("id").alias("fingerprint"), F.col("id").alias("rep"))
+    plan = simhash.near_links(marks)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_mix_reaches_targets_and_limits(spark):
     rows = [(i, "w " * (1 + i % 7), ["a", "b", "c", None][min(3, i * i % 11)]) for i in range(2000)]
     df = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
