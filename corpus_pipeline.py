@@ -44,7 +44,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """The document with the smallest id of each near-duplicate group."""
     rows, key = with_row_key(spark, docs)
     first = simhash.near_duplicates(rows, key).where(F.col(key) == F.col("component_id")).select(key)
-    return rows.join(first, key, "left_semi").select(docs.columns)
+    return rows.join(first.hint("merge"), key, "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     rows, key = with_row_key(spark, docs)
     times = unused_name(rows, "times")
     mix = mixing.mix_sources(rows, key).where("times > 0").select(key, F.col("times").alias(times))
-    joined = rows.join(mix, key)
+    joined = rows.join(mix.hint("merge"), key)
     return joined.withColumn(times, F.explode(F.sequence(F.lit(1), times))).select(docs.columns)
 
 
