@@ -1,11 +1,12 @@
 """Exact nearest-neighbour and radius joins without cross joins.
 
-Training rows are hashed into grid cells over the ``p`` widest coordinates. A query looks only
-in the 3^p cells around its own (an equi-join on the cell), computes full distances and keeps
-its ``k`` best by (distance rounded to 9 decimals, id). Any row outside those cells differs by
-more than the cell side in one coordinate, so a query whose k-th distance is at most the side
-is final. The others retry on a coarser level whose side covers their k-th distance (sides
-double per level), so every round still reads only 3^p cells per query and the result is exact.
+The nearest-neighbour join cuts the training rows into blocks of nearby rows. A query is compared
+with the block nearest to it and then with the blocks that reach into the distance of its ``k``-th
+best; neighbours are ordered by (distance rounded to 9 decimals, id). A block is compared by matrix
+products, so that candidates never become rows of a join.
+
+The radius join hashes training rows into grid cells over the ``p`` widest coordinates. A query
+looks only in the 3^p cells around its own, on a level whose cells are at least as wide as its radius.
 """
 
 from __future__ import annotations
@@ -14,9 +15,12 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kestrel.functions.vectors import squared_distance
 from kestrel.session import checkpoint_root
@@ -25,6 +29,9 @@ from kestrel.session import checkpoint_root
 ROUND_SLACK = 1e-9
 # Up to this many dimensions, distances are written out per coordinate (compiled code).
 UNROLL_DIMS = 128
+# Distances held at once, and queries compared at once with a block of training rows.
+CELLS = 1 << 22
+QUERIES = 1 << 13
 
 
 def sq_dist(a: str, b: str, dim: int) -> F.Column:
@@ -38,11 +45,6 @@ def sq_dist(a: str, b: str, dim: int) -> F.Column:
     return out
 
 
-def dist9(a: str, b: str, dim: int) -> F.Column:
-    """Euclidean distance rounded to 9 decimals, so equal distances tie exactly."""
-    return F.round(F.sqrt(sq_dist(a, b, dim)), 9)
-
-
 def lowest_ids_per_location(train: DataFrame, features: str, t_id: str, k: int, keys: Sequence[str]) -> DataFrame:
     """Keep the k smallest ids of every (key, location): rows at one location tie on distance,
     so no query can need more than the k smallest of them."""
@@ -109,17 +111,169 @@ def _cube(df: DataFrame, grid: Grid, level: int, radius_cells: F.Column | None =
     return out.withColumn("_key", key).drop(*[f"_o{i}" for i in range(len(grid.dims))], "_cell", "_ring")
 
 
-def _outside_box(grid: Grid, level: int) -> F.Column:
-    """True when the 3^p cube of the query's cell at ``level`` covers every training cell."""
-    side = grid.side(level)
-    conds, cell = [], grid.cell("_qv", level)
-    for i in range(len(grid.dims)):
-        c = F.get(cell, i)
-        conds.append((c - F.lit(math.floor(grid.lo[i] / side)) <= 1) & (F.lit(math.floor(grid.hi[i] / side)) - c <= 1))
-    out = F.lit(True)
-    for c in conds:
-        out = out & c
-    return out
+def _matrix(column, dim: int) -> np.ndarray:
+    """An Arrow column of arrays as rows of doubles; missing values become NaN, which is near nothing."""
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False).reshape(-1, dim)
+
+
+class Cuts:
+    """Halves space again and again at the median of the widest coordinate of some points."""
+
+    def __init__(self, points: np.ndarray, depth: int):
+        self.depth = depth
+        self.axis, self.at = np.zeros(2**depth - 1, int), np.zeros(2**depth - 1)
+        parts = [points]
+        for node in range(2**depth - 1):
+            part = parts[node]
+            if len(part):
+                j = int(np.argmax(part.max(axis=0) - part.min(axis=0)))
+                self.axis[node], self.at[node] = j, np.median(part[:, j])
+            right = part[:, self.axis[node]] > self.at[node]
+            parts += [part[~right], part[right]]
+
+    def block(self, x: np.ndarray) -> np.ndarray:
+        """Number of the part of space that holds each row."""
+        node = np.zeros(len(x), int)
+        for _ in range(self.depth):
+            node = 2 * node + 1 + (x[np.arange(len(x)), self.axis[node]] > self.at[node])
+        return node - (2**self.depth - 1)
+
+
+@dataclass
+class Boxes:
+    """The blocks of one part of the training rows: number, row count and bounds of each."""
+
+    block: np.ndarray
+    rows: np.ndarray
+    lo: np.ndarray
+    hi: np.ndarray
+
+    def gaps(self, x: np.ndarray) -> np.ndarray:
+        """Least distance of every row to every block."""
+        out = np.empty((len(x), len(self.block)))
+        for i, (lo, hi) in enumerate(zip(self.lo, self.hi)):
+            out[:, i] = np.sqrt((np.maximum(np.maximum(lo - x, x - hi), 0) ** 2).sum(axis=1))
+        return out
+
+    def first(self, x: np.ndarray, k: int) -> list[list[int]]:
+        """The nearest block with ``k`` rows for every row; without such a block, all of them."""
+        full = self.rows >= k
+        if not full.any():
+            return [self.block.tolist()] * len(x)
+        return self.block[full][np.argmin(self.gaps(x)[:, full], axis=1)].reshape(-1, 1).tolist()
+
+    def within(self, x: np.ndarray, reach: np.ndarray) -> list[list[int]]:
+        """The blocks that may hold rows within ``reach`` of every row."""
+        near = self.gaps(x) * (1 - 1e-12) <= (reach + 2 * ROUND_SLACK)[:, None]
+        return [self.block[row].tolist() for row in near]
+
+
+def _fit_blocks(t: DataFrame, dim: int, keys: Sequence[str]) -> tuple[DataFrame, dict]:
+    """``t`` with the ``_block`` of every row, and the Boxes of every part (of None without parts).
+
+    The cuts are placed by some 64 rows a block; every row is then put into its block and bounds it.
+    """
+    size = min(max(512 * dim, 4096), 32768)
+    depth = max(0, math.ceil(math.log2(max(t.count(), 1) / size)))
+    points = _matrix(t.select("_tv").sample(min(1.0, 64 / size), seed=0).toArrow()["_tv"], dim) if depth else np.empty((0, dim))
+    cuts = Cuts(points[np.isfinite(points).all(axis=1)], depth)
+
+    @F.arrow_udf("int")
+    def block(vectors: pa.Array) -> pa.Array:
+        return pa.array(cuts.block(_matrix(vectors, dim)), pa.int32())
+
+    placed = t.withColumn("_block", block("_tv"))
+
+    at = lambda j: F.nanvl(F.get("_tv", F.lit(j)), F.lit(None).cast("double"))
+    bounds = [F.array(*[f(at(j)) for j in range(dim)]).alias(name) for f, name in ((F.min, "lo"), (F.max, "hi"))]
+    found: dict = {}
+    for row in placed.groupBy(*keys, "_block").agg(F.count(F.lit(1)).alias("n"), *bounds).collect():
+        found.setdefault(row[keys[0]] if keys else None, []).append((row["_block"], row["n"], row["lo"], row["hi"]))
+    return placed, {part: Boxes(*(np.array(column, kind) for column, kind in zip(zip(*rows), (int, int, float, float)))) for part, rows in found.items()}
+
+
+def _per_part(pick, boxes: dict, vectors: pa.Array, part: pa.Array | None, dim: int, *more: np.ndarray) -> pa.Array:
+    """The blocks that ``pick`` names for every row, among those of the row's own part."""
+    x = _matrix(vectors, dim)
+    own = np.array(part.to_pylist() if part is not None else [None] * len(x), object)
+    out: list[list[int]] = [[]] * len(x)
+    for name in set(own.tolist()) & set(boxes):
+        rows = np.flatnonzero(own == name)
+        for row, blocks in zip(rows, pick(boxes[name], x[rows], *(m[rows] for m in more))):
+            out[row] = blocks
+    return pa.array(out, pa.list_(pa.int32()))
+
+
+def _search(k: int, dim: int, carry: Sequence[str]):
+    """Compares the queries and the training rows of one block.
+
+    Products of matrices give distances that are right but for rounding. They rule out all rows but
+    the ``k`` nearest, or those within ``_reach`` where it is known, and ties; for these the squared
+    distance is summed coordinate by coordinate.
+    """
+
+    def search(queries: pa.Table, train: pa.Table) -> pa.Table:
+        q, t = _matrix(queries["_qv"], dim), _matrix(train["_tv"], dim)
+        reach = queries["_reach"].to_numpy()
+        near, far, d2 = [np.empty(0, int)], [np.empty(0, int)], [np.empty(0)]
+        centre = np.nan_to_num(np.nanmean(t, axis=0)) if len(t) and len(q) else 0.0
+        moved, norms = t - centre, ((t - centre) ** 2).sum(axis=1)
+        step = max(1, CELLS // max(len(t), 1))
+        for i in range(0, len(q) if len(t) else 0, step):
+            x = q[i : i + step] - centre
+            own = (x**2).sum(axis=1)
+            rough = own[:, None] + norms - 2 * (x @ moved.T)
+            slack = 8 * (dim + 4) * np.finfo(float).eps * (own + np.nanmax(norms, initial=0.0))
+            limit = reach[i : i + step].copy()
+            if len(t) > k and not np.isfinite(limit).all():
+                kth = np.partition(rough, k - 1, axis=1)[:, k - 1]
+                limit = np.fmin(limit, np.sqrt(np.maximum(kth, 0) + slack))
+            rows, cols = np.nonzero(rough <= ((limit + 2 * ROUND_SLACK) ** 2 + slack)[:, None])
+            exact = np.zeros(len(rows))
+            for j in range(dim):
+                gap = q[i + rows, j] - t[cols, j]
+                exact += gap * gap
+            order = np.lexsort((exact, rows))
+            rows, cols, exact = rows[order], cols[order], exact[order]
+            start = np.searchsorted(rows, rows)
+            last = np.minimum(start + k, np.searchsorted(rows, rows, "right")) - 1
+            keep = exact <= (np.sqrt(exact[last]) + 2 * ROUND_SLACK) ** 2
+            near.append(i + rows[keep]), far.append(cols[keep]), d2.append(exact[keep])
+        rows, cols = np.concatenate(near), np.concatenate(far)
+        out = {"query_id": queries["query_id"].take(rows)}
+        out |= {name: train[name].take(cols) for name in ("neighbour_id", *carry)}
+        return pa.table(out | {"d2": pa.array(np.concatenate(d2))})
+
+    return search
+
+
+def _compare(visits: DataFrame, t: DataFrame, k: int, dim: int, keys: Sequence[str], carry: Sequence[str]) -> DataFrame:
+    """The ``k`` nearest rows found for every query in the blocks that it visits, as a column array ``_blocks``.
+
+    A block with many queries is dealt over several groups, each with all its training rows.
+    """
+    visits = visits.withColumn("_block", F.explode("_blocks")).drop("_blocks", "_seen")
+    counts = visits.groupBy("_block", *keys).agg(F.count(F.lit(1)).alias("n")).groupBy("_block").agg(F.max("n"), F.count("n")).collect()
+    groups = {block: -(-n // QUERIES) for block, n, _ in counts}
+    shares = F.array(*[F.lit(groups.get(b, 1)) for b in range(max(groups, default=0) + 1)])
+    share = F.get(shares, F.col("_block"))
+    visits = visits.withColumn("_share", F.pmod(F.xxhash64("query_id"), share).cast("int"))
+    t = t.where(F.col("_block").isin(list(groups))).withColumn("_share", F.explode(F.sequence(F.lit(0), share - 1)))
+    context = t.sparkSession.sparkContext
+    total = sum(groups[block] * parts for block, _, parts in counts)
+    tasks = max(1, min(total, max(4 * context.defaultParallelism, int(t.sparkSession.conf.get("spark.sql.shuffle.partitions")))))
+    on = [*keys, "_block", "_share"]
+    left, right = (df.repartition(tasks, *on).groupBy(*on) for df in (visits, t))
+    fields = [visits.schema["query_id"], *(t.schema[name] for name in ("neighbour_id", *carry))]
+    schema = T.StructType([*(T.StructField(f.name, f.dataType) for f in fields), T.StructField("d2", T.DoubleType())])
+    found = left.cogroup(right).applyInArrow(_search(k, dim, carry), schema)
+    return _best(found.withColumn("distance", F.round(F.sqrt("d2"), 9)).drop("d2"), k)
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    order = Window.partitionBy("query_id").orderBy("distance", "neighbour_id")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
 def knn_join(
@@ -131,71 +285,45 @@ def knn_join(
     t_id: str,
     features: str = "features",
     part: str | None = None,
-    grid: Grid | None = None,
     carry: Sequence[str] = (),
 ) -> DataFrame:
     """(query_id, rank, neighbour_id, distance, *carry) for the k nearest training rows.
 
+    Training rows are put into blocks of space. A query first searches the block nearest to it,
+    then every other block that may hold a row nearer than the k-th found, so the result is exact.
+
     ``part``, when given, is a column of both sides; a query only sees training rows with the
     same value (e.g. the training folds of a held-out fold). ``carry`` names training columns
     (such as the label) returned with each neighbour.
     """
     checkpoint_root(queries.sparkSession)
-    grid = grid or fit_grid(train, features, dim, k)
     keys = [part] if part else []
+    vector = F.col(features).cast("array<double>")
     t = lowest_ids_per_location(train.select(t_id, features, *keys, *carry), features, t_id, k, keys)
-    t = t.select(F.col(t_id).alias("neighbour_id"), F.col(features).alias("_tv"), *keys, *carry).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    pending = queries.select(F.col(q_id).alias("query_id"), F.col(features).alias("_qv"), *keys).withColumn(
-        "_level", F.lit(0)
-    )
-    top_level = grid.top_level()
-    done: list[DataFrame] = []
-    level = 0
-    while level <= top_level:
-        here = pending.where(F.col("_level") == level)
-        later = pending.where(F.col("_level") > level)
-        side = grid.side(level)
-        cube = _cube(here, grid, level)
-        tk = t.withColumn("_key", grid.cell("_tv", level))
-        cand = cube.join(tk, ["_key", *keys], "inner").select(
-            "query_id", "neighbour_id", dist9("_qv", "_tv", dim).alias("distance"), *carry
-        )
-        w = Window.partitionBy("query_id").orderBy("distance", "neighbour_id")
-        top = cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
-        summary = top.groupBy("query_id").agg(F.count(F.lit(1)).alias("_found"), F.max("distance").alias("_dk"))
-        state = here.join(summary, "query_id", "left").withColumn("_found", F.coalesce("_found", F.lit(0)))
-        final = (
-            F.lit(level >= top_level)
-            | _outside_box(grid, level)
-            | ((F.col("_found") >= k) & (F.col("_dk") + F.lit(ROUND_SLACK) <= F.lit(side)))
-        )
-        state = state.withColumn("_final", final).checkpoint()
-        # Reads only the persisted top-k and the checkpointed state, so its lineage stays flat.
-        done.append(top.join(state.where("_final").select("query_id"), "query_id", "left_semi"))
-        need = F.ceil(F.log2((F.col("_dk") + F.lit(ROUND_SLACK)) / F.lit(grid.size)))
-        retry = state.where(~F.col("_final")).select(
-            "query_id",
-            "_qv",
-            *keys,
-            F.when(F.col("_found") >= k, F.least(F.greatest(need, F.lit(level + 1)), F.lit(top_level)))
-            .otherwise(F.lit(level + 1))
-            .cast("int")
-            .alias("_level"),
-        )
-        # Checkpointing cuts the lineage: both branches above read the previous round.
-        pending = later.unionByName(retry).checkpoint()
-        nxt = pending.agg(F.min("_level")).collect()[0][0]
-        if nxt is None:
-            break
-        level = int(nxt)
-    out = done[0]
-    for d in done[1:]:
-        out = out.unionByName(d)
-    return out.select("query_id", F.col("rank").cast("int").alias("rank"), "neighbour_id", "distance", *carry)
+    t = t.select(F.col(t_id).alias("neighbour_id"), vector.alias("_tv"), *keys, *carry).persist(StorageLevel.MEMORY_AND_DISK)
+    t, boxes = _fit_blocks(t, dim, keys)
+
+    @F.arrow_udf("array<int>")
+    def first(vectors: pa.Array, parts: pa.Array) -> pa.Array:
+        return _per_part(lambda b, x: b.first(x, k), boxes, vectors, parts if keys else None, dim)
+
+    @F.arrow_udf("array<int>")
+    def within(vectors: pa.Array, parts: pa.Array, reach: pa.Array) -> pa.Array:
+        return _per_part(Boxes.within, boxes, vectors, parts if keys else None, dim, reach.to_numpy())
+
+    own = F.col(part) if part else F.lit(0)
+    q = queries.select(F.col(q_id).alias("query_id"), vector.alias("_qv"), *keys)
+    q = q.withColumn("_blocks", first("_qv", own))
+    columns = ["query_id", F.col("rank").cast("int").alias("rank"), "neighbour_id", "distance", *carry]
+    found = _compare(q.withColumn("_reach", F.lit(math.inf)), t, k, dim, keys, carry).checkpoint()
+    if max((len(b.block) for b in boxes.values()), default=0) > 1:
+        kth = found.where(F.col("rank") == k).select("query_id", F.col("distance").alias("_reach"))
+        rest = q.withColumnRenamed("_blocks", "_seen").join(kth.hint("merge"), "query_id", "left").fillna(math.inf, "_reach")
+        rest = rest.withColumn("_blocks", F.array_except(within("_qv", own, "_reach"), "_seen")).where(F.size("_blocks") > 0)
+        more = _compare(rest.persist(StorageLevel.MEMORY_AND_DISK), t, k, dim, keys, carry)
+        found = _best(found.drop("rank").unionByName(more.drop("rank")), k).checkpoint()
+        rest.unpersist()
+    return found.select(columns)
 
 
 def radius_join(

@@ -36,6 +36,25 @@ def test_knn_matches_brute_force_with_ties(spark):
     assert got == sorted(want)
 
 
+def test_knn_across_blocks_of_space(spark):
+    rng = np.random.default_rng(4)
+    X = np.round(np.r_[rng.normal(size=(9000, 2)), rng.normal(size=(9000, 2)) * 30 + 100], 1)
+    Q = np.round(np.r_[rng.normal(size=(20, 2)) * 60, [[1e5, 0]]], 1)
+    part = np.arange(len(X)) % 3 % 2
+    train = _points(spark, X).withColumn("part", (F.col("id") % 3 % 2).cast("int"))
+    blocks = nb._fit_blocks(train.withColumnRenamed("features", "_tv"), 2, [])[1][None]
+    assert len(blocks.block) > 1 and blocks.rows.sum() == len(X)
+    queries = _points(spark, Q).withColumn("part", (F.col("id") % 2).cast("int"))
+    for name in (None, "part"):
+        got = nb.knn_join(queries, train, 5, 2, "id", "id", part=name).collect()
+        want = []
+        for i, q in enumerate(Q):
+            d = np.round(np.sqrt(((X - q) ** 2).sum(1)), 9)
+            d[(part != i % 2) & (name is not None)] = np.inf
+            want += [(i, r + 1, int(j)) for r, j in enumerate(np.lexsort((np.arange(len(X)), d))[:5])]
+        assert sorted((r["query_id"], r["rank"], r["neighbour_id"]) for r in got) == want
+
+
 def test_knn_within_parts(spark):
     X = np.arange(20, dtype=float).reshape(-1, 1)
     train = _points(spark, X).withColumn("part", (F.col("id") % 2).cast("int"))
@@ -161,6 +180,14 @@ def test_folds_disjoint_complete_and_groups_whole(spark):
     assert folds == {1: 0, 0: 1, 3: 2, 2: 1}
 
 
+def test_rows_meet_their_positions_without_a_broadcast(spark):
+    # Both sides look small here, as arrays and copied rows do in estimates of large tables.
+    rows = spark.range(100).withColumn("features", F.array_repeat(F.lit(1.0), 1000))
+    for df in (selection.kfold(rows, "id", 5), selection.shuffle_splits(rows, "id")):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_deterministic_after_repartition(spark):
     d = os.path.join(data_root(), "sf0.001")
     a = sorted(tuple(r) for r in flowers.train_test_split(spark, d).collect())
