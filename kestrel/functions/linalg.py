@@ -107,9 +107,11 @@ def moments(
     parts = df.select(*cols).mapInPandas(partial, _partial_schema(group, df))
     summed = parts.groupBy(*group).agg(Summarizer.sum(array_to_vector(F.col("_flat"))).alias("_s"))
     out: dict[tuple, Moments] = {}
-    for r in summed.select(*group, vector_to_array("_s").alias("_s")).collect():
-        v = np.asarray(r["_s"], dtype=np.float64)
-        key = tuple(r[g] for g in group)
+    # As Arrow columns, wide sums take a quarter of the memory that lists of numbers do.
+    sums = summed.select(*group, vector_to_array("_s").alias("_s")).toArrow()
+    keys = zip(*(sums[g].to_pylist() for g in group)) if group else [()] * len(sums)
+    for key, flat in zip(keys, sums["_s"]):
+        v = flat.values.to_numpy(zero_copy_only=False)
         o = 1
         sx = v[o : o + d]
         o += d
