@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,30 +71,35 @@ def learning_curve(df: DataFrame, id_col: str, dim: int, k: int, n_sizes: int, s
     """Mean training and held-out R^2 of ridge (alpha 1) and least squares per training size.
 
     Folds are consecutive runs of the MD5 order; the training rows of fold f are taken in
-    ascending id order and the first m of them are used. Each row is copied once per fold it
-    trains, ranked within that fold's training set, and tagged with the smallest size that
-    includes it; per (fold, size bucket) moments are then accumulated over buckets.
+    ascending id order and the first m of them are used. Only ids are ranked within each fold's
+    training set; the id at every size then tells, for a row and each fold that it trains, the
+    smallest size that includes it. Rows are sorted by id first, so that a task holds the sums of
+    few sizes, and per (fold, size bucket) moments are accumulated over buckets.
     """
     spark = df.sparkSession
-    folds = md5_rank(df, str(seed), id_col)
-    folds = folds.withColumn("fold", consecutive_fold(F.col("_rank"), F.col("_n"), k)).drop("_rank", "_n")
+    folds = md5_rank(df.select(id_col), str(seed), id_col)
+    folds = folds.select(id_col, consecutive_fold(F.col("_rank"), F.col("_n"), k).alias("fold")).persist()
     sizes_n = folds.groupBy("fold").count().collect()
     n = sum(r["count"] for r in sizes_n)
     m_max = n - max(r["count"] for r in sizes_n)
     sizes = sorted({math.floor((0.1 + 0.9 * s / (n_sizes - 1)) * m_max) for s in range(n_sizes)})
     sizes = [m for m in sizes if m > 0]
-    copies = folds.select(
-        "*", F.explode(F.filter(F.sequence(F.lit(0), F.lit(k - 1)), lambda f: f != F.col("fold"))).alias("train_of")
-    )
+    others = F.filter(F.sequence(F.lit(0), F.lit(k - 1)), lambda f: f != F.col("fold"))
+    copies = folds.select(id_col, F.explode(others).alias("train_of"))
     bounds = folds.agg(F.min(id_col), F.max(id_col)).collect()[0]
     ranked = exact_rank(
         copies, [F.col(id_col)], numeric_bucket(F.col(id_col), bounds[0], bounds[1]), group=["train_of"]
     )
-    size_arr = F.array(*[F.lit(m) for m in sizes])
-    bucket = F.aggregate(size_arr, F.lit(0), lambda acc, m: acc + (F.col("_rank") >= m).cast("int"))
-    tagged = ranked.withColumn("_b", bucket).where(F.col("_b") < len(sizes))
+    ends: dict[int, list] = {f: [] for f in range(k)}
+    for r in ranked.where(F.col("_rank").isin(sizes)).select("train_of", id_col).collect():
+        ends[r["train_of"]].append(r[id_col])
+    rows = df.join(folds.hint("merge"), id_col).repartitionByRange(id_col).persist(StorageLevel.DISK_ONLY)
+    # Ids from which on a row belongs to the next size, for every fold.
+    starts = F.array(*[F.array(*[F.lit(i) for i in sorted(ends[f])]).cast("array<bigint>") for f in range(k)])
+    bucket = F.size(F.filter(F.get(starts, F.col("train_of")), lambda i: i <= F.col(id_col)))
+    tagged = rows.withColumn("train_of", F.explode(others)).withColumn("_b", bucket).where(F.col("_b") < len(sizes))
     per = linalg.moments(tagged, "features", dim, "price", ["train_of", "_b"])
-    held = {key[0]: m for key, m in linalg.moments(folds, "features", dim, "price", ["fold"]).items()}
+    held = {key[0]: m for key, m in linalg.moments(rows, "features", dim, "price", ["fold"]).items()}
     rows = []
     for model, alpha in (("ridge", 1.0), ("linear", 0.0)):
         for bi, m in enumerate(sizes):
