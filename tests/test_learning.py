@@ -2,6 +2,7 @@
 
 import math
 import os
+import uuid
 
 import numpy as np
 import pytest
@@ -19,6 +20,22 @@ def _points(spark, X, y=None):
     return spark.createDataFrame(rows, "id long, features array<double>, y double")
 
 
+def _tasks_of_last_step(spark, work) -> int:
+    """Runs ``work`` with 40 shuffle partitions; the most tasks of a stage in the last job that it started."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    context, group = spark.sparkContext, str(uuid.uuid4())
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    context.setJobGroup(group, group)
+    try:
+        work()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    last = max(tracker.getJobIdsForGroup(group))
+    return max(tracker.getStageInfo(stage).numTasks for stage in tracker.getJobInfo(last).stageIds)
+
+
 def test_knn_matches_brute_force_with_ties(spark):
     rng = np.random.default_rng(1)
     # Coarse values so that distances tie often, plus repeated points.
@@ -334,3 +351,9 @@ def test_kernel_svm_has_the_margins_of_an_exact_solver(spark):
     cases = [(C, own) for C in (0.5, 5.0) for own in (held >= 0, held != 3)]
     for (w, b), (C, own) in zip(fits, cases, strict=True):
         assert np.abs(Z[own] @ w + b - _exact_margins(K[np.ix_(own, own)], s[own], C)).max() < 0.05
+
+
+def test_a_step_of_k_means_sends_few_sums(spark):
+    X = np.random.default_rng(21).normal(size=(300, 5))
+    df = _points(spark, X)
+    assert _tasks_of_last_step(spark, lambda: clustering.lloyd(df, "features", 5, X[:3].tolist())) <= 8
