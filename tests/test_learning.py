@@ -357,3 +357,9 @@ def test_a_step_of_k_means_sends_few_sums(spark):
     X = np.random.default_rng(21).normal(size=(300, 5))
     df = _points(spark, X)
     assert _tasks_of_last_step(spark, lambda: clustering.lloyd(df, "features", 5, X[:3].tolist())) <= 8
+
+
+def test_a_step_of_the_svm_reads_few_partitions(spark):
+    X = np.random.default_rng(22).normal(size=(200, 3))
+    df = _points(spark, X, (X[:, 0] > 0.1).astype(float)).repartition(40).persist()
+    assert _tasks_of_last_step(spark, lambda: models.linear_svms(df, "features", "y", [1.0])) <= 8
