@@ -363,3 +363,9 @@ def test_a_step_of_the_svm_reads_few_partitions(spark):
     X = np.random.default_rng(22).normal(size=(200, 3))
     df = _points(spark, X, (X[:, 0] > 0.1).astype(float)).repartition(40).persist()
     assert _tasks_of_last_step(spark, lambda: models.linear_svms(df, "features", "y", [1.0])) <= 8
+
+
+def test_a_step_of_the_factorisation_reads_few_partitions(spark):
+    X = np.random.default_rng(23).uniform(size=(200, 6))
+    df = _points(spark, X).repartition(40).persist()
+    assert _tasks_of_last_step(spark, lambda: decomposition.nmf(df, "features", 6, 2)) <= 8
