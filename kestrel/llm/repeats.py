@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.llm.bpe import pieces
@@ -21,6 +22,8 @@ SLAB_BITS = 22
 # Upper limit of a sketch row's counters, as a power of two: 2**30 is 128 MB per row on each worker.
 MAX_BITS = 30
 FLUSH = 2_000_000
+# Characters of text for each group of windows that one worker compares at once.
+GROUP_CHARS = 1 << 24
 
 
 def _rolled(words: np.ndarray, base: int) -> np.ndarray:
@@ -56,15 +59,28 @@ def _counters(keys: tuple[np.ndarray, ...], bits: int) -> list[np.ndarray]:
     return [(key * np.uint64(BASES[0])) >> np.uint64(64 - bits) for key in keys]
 
 
+def _unary(ascending: np.ndarray) -> bytes:
+    """Ascending numbers as a row of bits: one set bit each, after as many clear ones as it exceeds the number before."""
+    at = ascending + np.arange(len(ascending))
+    bits = np.zeros(at[-1] + 1, bool)
+    bits[at] = True
+    return np.packbits(bits).tobytes()
+
+
+def _from_unary(packed: bytes) -> np.ndarray:
+    at = np.flatnonzero(np.unpackbits(np.frombuffer(packed, np.uint8)))
+    return at - np.arange(len(at))
+
+
 def repeated_sketch(rows: DataFrame, bits: int) -> list[np.ndarray]:
     """Two packed bit rows: whether a counter was reached by two or more windows.
 
-    Every task sends its counters sorted and without their high bits; they are merged slab by slab.
+    Every task sends its counters sorted; they are merged slab by slab.
     """
     slab_bits = min(bits, SLAB_BITS)
 
     def send(held: list[tuple[np.ndarray, ...]]):
-        slabs, counts, lows = [], [], []
+        slabs, highs, lows = [], [], []
         for k in (0, 1):
             found = np.sort(np.concatenate([part[k] for part in held]))
             # Two of a kind already tell that a counter repeats.
@@ -75,12 +91,11 @@ def repeated_sketch(rows: DataFrame, bits: int) -> list[np.ndarray]:
             for slab, (a, b) in enumerate(zip(edges, edges[1:])):
                 if a < b:
                     own = found[a:b] & np.uint64((1 << slab_bits) - 1)
-                    blocks = np.bincount((own >> np.uint64(8)).astype(np.int64), minlength=max(1, 1 << slab_bits >> 8))
                     slabs.append(slab * 2 + k)
-                    counts.append(blocks.astype("<u2").tobytes())
+                    highs.append(_unary((own >> np.uint64(8)).astype(np.int64)))
                     lows.append(own.astype(np.uint8).tobytes())
         return pa.RecordBatch.from_arrays(
-            [pa.array(slabs, pa.int32()), pa.array(counts, pa.binary()), pa.array(lows, pa.binary())], ["slab", "counts", "lows"]
+            [pa.array(slabs, pa.int32()), pa.array(highs, pa.binary()), pa.array(lows, pa.binary())], ["slab", "highs", "lows"]
         )
 
     def sketch(batches):
@@ -107,15 +122,14 @@ def repeated_sketch(rows: DataFrame, bits: int) -> list[np.ndarray]:
                     if slab is not None:
                         yield packed()
                     slab, once, twice = one["slab"], np.zeros(1 << slab_bits, bool), np.zeros(1 << slab_bits, bool)
-                blocks = np.frombuffer(one["counts"], "<u2")
-                found = np.repeat(np.arange(len(blocks)) << 8, blocks) | np.frombuffer(one["lows"], np.uint8)
+                found = _from_unary(one["highs"]) << 8 | np.frombuffer(one["lows"], np.uint8)
                 twice[found[once[found]]] = True
                 twice[found[1:][found[1:] == found[:-1]]] = True
                 once[found] = True
         if slab is not None:
             yield packed()
 
-    parts = rows.select("text").mapInArrow(sketch, "slab int, counts binary, lows binary")
+    parts = rows.select("text").mapInArrow(sketch, "slab int, highs binary, lows binary")
     slabs = parts.repartition("slab").sortWithinPartitions("slab").mapInArrow(merge, "slab int, repeated binary")
     bytes_each = (1 << slab_bits) // 8
     out = [np.zeros((1 << bits) // 8, np.uint8) for _ in range(2)]
@@ -132,27 +146,52 @@ def _maybe_repeated(sketch: list[np.ndarray], keys: tuple[np.ndarray, ...], bits
     return hit
 
 
-def _settle(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-    """One task's windows: those that an earlier document of the task holds are settled at once.
-
-    So at most one document per task and word sequence stays open, however common it is.
-    """
-    a, b, ids, first = (np.concatenate(x) for x in zip(*held))
+def _later(a: np.ndarray, b: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Whether a smaller id has the same key (a, b)."""
     order = np.lexsort((ids, b, a))
-    a, b, ids, first = a[order], b[order], ids[order], first[order]
+    a, b = a[order], b[order]
     new = np.ones(len(a), bool)
     new[1:] = (a[1:] != a[:-1]) | (b[1:] != b[:-1])
     starts = np.flatnonzero(new)
-    lowest = np.repeat(ids[starts], np.diff(np.append(starts, len(a))))
-    settled = ids > lowest
-    # Settled windows need no partner, so a key of their own spreads them over all tasks.
-    a = np.where(settled, (ids.astype(np.uint64) << np.uint64(20)) + first.astype(np.uint64), a)
-    columns = [a.view(np.int64), b.view(np.int64), ids, first.astype(np.int32), settled]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "id", "first", "settled"])
+    later = np.empty(len(a), bool)
+    later[order] = ids[order] > np.repeat(ids[order][starts], np.diff(np.append(starts, len(a))))
+    return later
+
+
+def _planes(numbers: np.ndarray) -> bytes:
+    """The numbers' lowest bytes, then their next ones, and so on: high bytes are alike and compress to little."""
+    return numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+
+
+def _from_planes(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
-def repeated_windows(rows: DataFrame, sketch: list[np.ndarray], bits: int) -> DataFrame:
-    """``id`` and ``first`` word of every window that also starts in a row with a smaller id."""
+def _grouped(held: list[tuple[np.ndarray, ...]], bits: int) -> pa.RecordBatch:
+    """One task's windows, a row per group of keys; ``bits`` gives the number of groups as a power of two.
+
+    Windows that an earlier document of the task holds are settled at once and travel without a key,
+    spread over the groups. So at most one document per task and word sequence stays open, however common it is.
+    96 bits of a key are sent.
+    """
+    a, b, ids, first = (np.concatenate(x) for x in zip(*held))
+    later = _later(a, b, ids)
+    group = np.where(later, ids.astype(np.uint64) & np.uint64((1 << bits) - 1), _counters((a,), bits)[0]).astype(np.int64) * 2 + later
+    order = np.argsort(group, kind="stable")
+    found, starts = np.unique(group[order], return_index=True)
+    rows = []
+    for one, own in zip(found.tolist(), np.split(order, starts[1:])):
+        keys = (None, None) if one & 1 else (a[own].tobytes(), b[own].astype(np.uint32).tobytes())
+        rows.append((one >> 1, *keys, _planes(ids[own]), _planes(first[own].astype(np.int32))))
+    kinds = (pa.int32(), *(pa.binary(),) * 4)
+    return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], ["group", "a", "b", "ids", "first"])
+
+
+def repeated_windows(rows: DataFrame, sketch: list[np.ndarray], bits: int, groups: int) -> DataFrame:
+    """``id`` and ``first`` word of every window that also starts in a row with a smaller id.
+
+    Windows are compared in ``2**groups`` groups of keys.
+    """
     shared = rows.sparkSession.sparkContext.broadcast(sketch)
 
     def candidates(batches):
@@ -165,22 +204,36 @@ def repeated_windows(rows: DataFrame, sketch: list[np.ndarray], bits: int) -> Da
                 held.append((a[hit], b[hit], ids[row[hit]], first[hit]))
                 n += int(hit.sum())
                 if n >= FLUSH:
-                    yield _settle(held)
+                    yield _grouped(held, groups)
                     held, n = [], 0
-        if held:
-            yield _settle(held)
-
-    found = rows.mapInArrow(candidates, "a bigint, b bigint, id bigint, first int, settled boolean")
-    earliest = F.min(F.when(~F.col("settled"), F.col("id"))).over(Window.partitionBy("a", "b"))
-    return found.withColumn("earliest", earliest).where("settled or earliest < id").select("id", "first")
-
-
-def sketch_bits(rows: DataFrame) -> int:
+        if n:
+            yield _grouped(held, groups)
+
+    def compare(batches):
+        sent = (row for batch in batches for part in pieces(batch, 1) for row in part.to_pylist())
+        for _, own in groupby(sent, lambda row: row["group"]):
+            settled, unsettled = [], []
+            for row in own:
+                ids, first = _from_planes(row["ids"], np.int64), _from_planes(row["first"], np.int32)
+                if row["a"] is None:
+                    settled.append((ids, first))
+                else:
+                    unsettled.append((np.frombuffer(row["a"], np.uint64), np.frombuffer(row["b"], np.uint32), ids, first))
+            if unsettled:
+                a, b, ids, first = (np.concatenate(x) for x in zip(*unsettled))
+                later = _later(a, b, ids)
+                settled.append((ids[later], first[later]))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*settled)], ["id", "first"])
+
+    found = rows.mapInArrow(candidates, "group int, a binary, b binary, ids binary, first binary")
+    return found.repartition("group").sortWithinPartitions("group").mapInArrow(compare, "id bigint, first int")
+
+
+def sketch_bits(size: int) -> int:
     """Counters per sketch row, as a power of two: at least half the characters, up to ``MAX_BITS``.
 
     Beyond that limit more windows are grouped that turn out to be unique; the result is the same.
     """
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     return min(MAX_BITS, max(12, math.ceil(math.log2(size / 2 + 1))))
 
 
@@ -188,8 +241,9 @@ def _repeat_starts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``marked`` id and ``starts``: the first words of its windows that earlier rows hold."""
     checkpoint_root(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    bits = sketch_bits(rows)
-    marks = repeated_windows(rows, repeated_sketch(rows, bits), bits)
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits, groups = sketch_bits(size), max(1, math.ceil(math.log2(size / GROUP_CHARS + 1)))
+    marks = repeated_windows(rows, repeated_sketch(rows, bits), bits, groups)
     return marks.groupBy(F.col("id").alias("marked")).agg(F.collect_list("first").alias("starts"))
 
 

@@ -2,6 +2,7 @@
 
 import os
 import re
+import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -236,3 +237,17 @@ def test_languages_are_learned_from_whole_texts(spark):
     found = language.identify_languages(held, language.learn_languages(opened)).join(held.select("doc_id", "lang"), "doc_id")
     right, n = found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int")), F.count("*")).first()
     assert n > 50 and right > 0.97
+
+
+def test_windows_travel_in_few_bytes():
+    rng = np.random.default_rng(0)
+    n = 200_000
+    a, b = (rng.integers(0, 1 << 63, n, dtype=np.uint64) for _ in range(2))
+    ids, first = np.sort(rng.integers(0, 2000, n)), rng.integers(0, 5000, n)
+    sent = repeats._grouped([(a, b, ids, first)], 3).to_pylist()
+    assert sum(len(zlib.compress(b"".join(row[name] for name in ("a", "b", "ids", "first")), 1)) for row in sent) < 16 * n
+    got = {(i, f) for row in sent for i, f in zip(repeats._from_planes(row["ids"], np.int64), repeats._from_planes(row["first"], np.int32))}
+    assert got == set(zip(ids.tolist(), first.tolist()))
+    counters = np.sort(rng.integers(0, 1 << 14, 5000))
+    packed = repeats._unary(counters)
+    assert len(packed) < 5000 * 5 / 8 and (repeats._from_unary(packed) == counters).all()
