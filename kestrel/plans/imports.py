@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.session import work_dir
+from kestrel.session import shuffle_width, work_dir
 from kestrel.sources.postings import LINE_KINDS, line_kind, parse_fields, read_line_files, split_fields
 from kestrel.sources.survey import read_survey_csv
 from kestrel.sources.trips import read_trips_csv
@@ -37,12 +37,14 @@ def import_postings(spark: SparkSession, folder: str, out: str | None = None) ->
     Copies are counted before anything else, so no task meets all lines of a kind.
     """
     out = out or work_dir(spark, "posting_import")
-    lines = read_line_files(spark, folder).groupBy("line").agg(F.count("*").alias("copies"))
+    read = read_line_files(spark, folder)
+    lines = read.groupBy("line").agg(F.count("*").alias("copies"))
     fields = lines.withColumn("fields", split_fields(F.col("line")))
     status = line_kind(F.col("line"), F.col("fields")).alias("status")
     posting = F.when(F.col("status").isin(*LINE_KINDS[3:]), parse_fields(F.col("fields")).dropFields("ok")).alias("posting")
     parsed = fields.select("*", status).select("status", "line", "copies", posting).select("status", "line", "copies", "posting.*")
-    parsed.write.partitionBy("status").parquet(f"{out}/lines")
+    with shuffle_width(read):
+        parsed.write.partitionBy("status").parquet(f"{out}/lines")
     stored = spark.read.schema(parsed.schema).parquet(f"{out}/lines")
     counts = stored.groupBy("status").agg(F.sum("copies").alias("n_lines"), F.count("*").alias("n_distinct"))
     kinds = spark.createDataFrame([(kind,) for kind in LINE_KINDS], "status string")

@@ -1,6 +1,7 @@
 """Text files brought into tables: broken records, odd fields and counts worked out by hand."""
 
 import datetime
+import glob
 import tempfile
 
 import pytest
@@ -63,3 +64,20 @@ def test_every_line_has_one_kind(spark):
     }
     stored = {r.line: r for r in spark.read.parquet(f"{out}/lines").collect()}
     assert stored["+2,3,,1,-4"].score == -4 and stored["1,2,,,5,Java"].copies == 2 and stored[" 1,2,,,5"].score is None
+
+
+def test_a_larger_dump_is_counted_in_more_tasks(spark):
+    # Made-up postings that all differ, read in some twenty parts.
+    folder, out = folder_of("".join(f"1,{i},,,{i % 7},Java\n" for i in range(20_000))), tempfile.mkdtemp(prefix="import-") + "/out"
+    settings = {"spark.sql.files.maxPartitionBytes": "16384", "spark.sql.files.openCostInBytes": "0", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in (*settings, "spark.sql.shuffle.partitions")}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = imports.import_postings(spark, folder, out)
+        assert {r.status: r.n_distinct for r in found.collect()}["question"] == 20_000
+        assert spark.conf.get("spark.sql.shuffle.partitions") == before["spark.sql.shuffle.partitions"]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(glob.glob(f"{out}/lines/status=question/*.parquet")) > 20
