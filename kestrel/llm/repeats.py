@@ -22,6 +22,8 @@ SLAB_BITS = 22
 # Upper limit of a sketch row's counters, as a power of two: 2**30 is 128 MB per row on each worker.
 MAX_BITS = 30
 FLUSH = 2_000_000
+# Shares in which these windows are grouped, as a power of two: grouping takes several times the memory of its windows.
+SHARE_BITS = 2
 # Characters of text for each group of windows that one worker compares at once.
 GROUP_CHARS = 1 << 24
 
@@ -187,6 +189,15 @@ def _grouped(held: list[tuple[np.ndarray, ...]], bits: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], ["group", "a", "b", "ids", "first"])
 
 
+def _grouped_in_shares(held: list[tuple[np.ndarray, ...]], bits: int):
+    """The rows of ``_grouped``, for one share of the keys after the other."""
+    shares = [_counters(part[:1], SHARE_BITS)[0].astype(np.uint8) for part in held]
+    for share in range(1 << SHARE_BITS):
+        own = [tuple(column[at == share] for column in part) for part, at in zip(held, shares)]
+        if any(len(part[0]) for part in own):
+            yield _grouped(own, bits)
+
+
 def repeated_windows(rows: DataFrame, sketch: list[np.ndarray], bits: int, groups: int) -> DataFrame:
     """``id`` and ``first`` word of every window that also starts in a row with a smaller id.
 
@@ -201,13 +212,14 @@ def repeated_windows(rows: DataFrame, sketch: list[np.ndarray], bits: int, group
                 ids = part.column("id").to_numpy()
                 row, first, a, b = _windows(part.column("text").to_pylist())
                 hit = _maybe_repeated(shared.value, (a, b), bits)
-                held.append((a[hit], b[hit], ids[row[hit]], first[hit]))
+                # Of the second half of a key, 32 bits are sent.
+                held.append((a[hit], b[hit].astype(np.uint32), ids[row[hit]], first[hit].astype(np.int32)))
                 n += int(hit.sum())
                 if n >= FLUSH:
-                    yield _grouped(held, groups)
+                    yield from _grouped_in_shares(held, groups)
                     held, n = [], 0
         if n:
-            yield _grouped(held, groups)
+            yield from _grouped_in_shares(held, groups)
 
     def compare(batches):
         sent = (row for batch in batches for part in pieces(batch, 1) for row in part.to_pylist())

@@ -1,12 +1,13 @@
 """Prefix trees, similar texts and periodic runs, compared with brute force on small made-up rows."""
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from kestrel.llm import conversations, minhash, periodic
+from kestrel.llm import conversations, minhash, periodic, repeats
 
 
 def brute_runs(words):
@@ -124,3 +125,19 @@ def test_similar_texts_of_odd_rows(spark):
 def test_shingles_are_told_apart_by_order_and_number():
     sets = [minhash.shingle_set(text, 3) for text in ("a b", "b a", "a b a", "a a b", "A B")]
     assert len({own.tobytes() for own in sets[:4]}) == 4 and np.array_equal(sets[0], sets[4])
+
+
+def test_grouping_windows_takes_little_more_memory_than_they_do():
+    rng = np.random.default_rng(4)
+    n = 400_000
+    a, b = (np.tile(rng.integers(0, 2**32, n // 2, dtype=np.uint64) * np.uint64(2**31 + 1), 2) for _ in range(2))
+    held = [(a, b.astype(np.uint32), np.arange(n), np.arange(n, dtype=np.int32))]
+    tracemalloc.start()
+    sent = [0, 0]
+    for batch in repeats._grouped_in_shares(held, 5):
+        for row in batch.select(["a", "first"]).to_pylist():
+            sent[row["a"] is None] += len(row["first"]) // 4
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sent == [n // 2, n // 2]
+    assert peak < 2 * sum(column.nbytes for column in held[0])
