@@ -2,6 +2,7 @@
 
 import math
 import os
+import tracemalloc
 import uuid
 
 import numpy as np
@@ -286,6 +287,18 @@ def test_ward_cuts_of_few_or_no_rows(spark):
     assert clustering.ward_cuts(points.limit(0), "id", 1, 4).count() == 0
 
 
+def test_ward_merging_holds_few_costs_at_once():
+    n = 3000
+    points = np.random.default_rng(5).normal(size=(n, 4))
+    tracemalloc.start()
+    merges, left, *_ = clustering._merge_clusters(np.arange(n), points, np.ones(n), np.zeros(n))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(merges) == n - 1 and left.tolist() == [0]
+    # A table of the costs of all pairs is larger.
+    assert peak < n * n * 8
+
+
 def test_ward_query_labels_every_flower(spark):
     d = os.path.join(data_root(), "sf0.001")
     out = flowers.ward_clusters(spark, d).toPandas()
